@@ -13,11 +13,13 @@ def ipv4_to_long(ip: Column | str) -> Column:
     """Dotted-quad text to its unsigned 32-bit value as a long.
 
     Null for null text, any other shape (spaces, IPv6, five groups) or a group above 255.
+    The groups are split once and folded, so the expression stays small wherever it
+    is inlined.
     """
     ip = F.col(ip) if isinstance(ip, str) else ip
-    groups = [F.regexp_extract(ip, IPV4_PATTERN, i).try_cast("long") for i in range(1, 5)]
-    in_range = F.greatest(*groups) <= 255
-    value = (groups[0] * 16777216) + (groups[1] * 65536) + (groups[2] * 256) + groups[3]
+    groups = F.split(ip, r"\.")
+    in_range = F.forall(groups, lambda g: g.cast("int") <= 255)
+    value = F.aggregate(groups, F.lit(0).cast("long"), lambda acc, g: acc * 256 + g.cast("long"))
     return F.when(ip.rlike(IPV4_PATTERN) & in_range, value)
 
 

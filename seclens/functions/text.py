@@ -58,30 +58,18 @@ def ua_platform(ua: Column | str) -> Column:
 def char_entropy(text: Column | str) -> Column:
     """Shannon entropy, in bits, of the code-point distribution of the text.
 
-    The code points are sorted and folded once to get run lengths, so the whole
-    computation stays in one JVM expression per row: H = log2 N - sum(n log2 n) / N.
-    Empty text gives 0 and null gives null.
+    H = log2 N - sum(n_c log2 n_c) / N over the distinct code points c of the text.
+    Each distinct code point is counted with one native ``replace`` over the text, so
+    the per-row work is linear in the text per distinct character and the only
+    lambda steps run over the (small) set of distinct characters, never over every
+    character. Empty text gives 0 and null gives null.
     """
-    chars = F.array_sort(F.regexp_extract_all(_c(text), F.lit("(?s)."), 0))
-    n = F.size(chars)
-
-    def nlogn(run: Column) -> Column:
-        return F.when(run > 1, run * F.log2(run)).otherwise(F.lit(0.0))
-
-    init = F.struct(F.lit(None).cast("string").alias("prev"),
-                    F.lit(0).cast("long").alias("run"),
-                    F.lit(0.0).alias("acc"))
-
-    def step(state: Column, ch: Column) -> Column:
-        same = F.coalesce(ch == state["prev"], F.lit(False))
-        return F.when(same, F.struct(state["prev"].alias("prev"), (state["run"] + 1).alias("run"),
-                                     state["acc"].alias("acc"))
-                      ).otherwise(F.struct(ch.alias("prev"), F.lit(1).cast("long").alias("run"),
-                                           (state["acc"] + nlogn(state["run"])).alias("acc")))
-
-    total = F.aggregate(chars, init, step, lambda s: s["acc"] + nlogn(s["run"]))
-    return F.when(_c(text).isNull(), F.lit(None).cast("double")).when(n == 0, F.lit(0.0)).otherwise(
-        F.log2(n) - total / n)
+    t = _c(text)
+    n = F.length(t)
+    distinct = F.array_distinct(F.regexp_extract_all(t, F.lit("(?s)."), 0))
+    counts = F.transform(distinct, lambda ch: (n - F.length(F.replace(t, ch, F.lit("")))).cast("double"))
+    nlogn = F.aggregate(counts, F.lit(0.0), lambda acc, c: acc + c * F.log2(c))
+    return F.when(n == 0, F.lit(0.0)).otherwise(F.log2(n) - nlogn / n)
 
 
 def filler_hits(text: Column | str, markers: list[str] | None = None) -> Column:
@@ -97,10 +85,8 @@ def filler_hits(text: Column | str, markers: list[str] | None = None) -> Column:
 def trigrams(text: Column | str) -> Column:
     """All overlapping three-character substrings of the lower-cased text, in order.
 
-    Text shorter than three characters gives an empty array; null gives null.
+    One regex pass: a zero-width lookahead at every position captures the next three
+    code points. Text shorter than three characters gives an empty array; null gives
+    null.
     """
-    low = F.lower(_c(text))
-    n = F.length(low)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-                        lambda i: low.substr(i, F.lit(3)))
-    return F.when(n >= 3, grams).when(low.isNotNull(), F.array().cast("array<string>"))
+    return F.regexp_extract_all(F.lower(_c(text)), F.lit(r"(?s)(?=(.{3}))"), 1)
