@@ -37,3 +37,11 @@ def cidr_bounds(network: Column | str) -> tuple[Column, Column]:
     first = F.when(ok, addr - F.pmod(addr, size))
     last = F.when(ok, first + size - 1)
     return first, last
+
+
+def ipv4_to_long_sql(ip: str) -> str:
+    """The same IPv4 parse as :func:`ipv4_to_long`, as DuckDB SQL (for reference queries)."""
+    parts = [f"TRY_CAST(split_part({ip}, '.', {i}) AS BIGINT)" for i in range(1, 5)]
+    return (f"CASE WHEN regexp_full_match({ip}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}') "
+            f"AND greatest({', '.join(parts)}) <= 255 "
+            f"THEN {parts[0]} * 16777216 + {parts[1]} * 65536 + {parts[2]} * 256 + {parts[3]} END")

@@ -90,3 +90,13 @@ def trigrams(text: Column | str) -> Column:
     null.
     """
     return F.regexp_extract_all(F.lower(_c(text)), F.lit(r"(?s)(?=(.{3}))"), 1)
+
+
+def city_part_sql(location: str = "geo_location") -> str:
+    """:func:`city_part` as DuckDB SQL (for reference queries)."""
+    return f"split_part({location}, ', ', 1)"
+
+
+def state_part_sql(location: str = "geo_location") -> str:
+    """:func:`state_part` as DuckDB SQL (for reference queries)."""
+    return f"string_split({location}, ', ')[2]"

@@ -34,3 +34,9 @@ def with_event_time_parts(df, ts: str = "ts", prefix: str = "event_"):
         f"{prefix}date": F.to_date(t),
         f"{prefix}time_of_day": time_of_day(t),
     })
+
+
+def event_time_sql(ts: str = "ts") -> str:
+    """The same strict parse as :func:`event_time`, as DuckDB SQL (for reference queries)."""
+    return (f"CASE WHEN regexp_full_match({ts}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({ts}, '%Y-%m-%d %H:%M:%S') END")

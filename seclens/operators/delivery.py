@@ -26,3 +26,17 @@ def first_delivery(events: DataFrame, key: str = "event_id", order: str = "recei
 def latest_delivery(events: DataFrame, key: str = "event_id", order: str = "received_at") -> DataFrame:
     """The latest-received row of each event."""
     return _one_per_key(events, key, order, F.max_by)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same result; the tests
+# compare the query with it.
+
+FIRST_DELIVERY_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rk FROM attack_events)
+WHERE rk = 1"""
+
+LATEST_DELIVERY_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at DESC) AS rk FROM attack_events)
+WHERE rk = 1"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from seclens.functions.encoders import (ONE_HOT_GROUPS, SEVERITY_CODES, ephemeral_port,
                                         indicator_columns, one_hot, ordinal)
-from seclens.functions.text import city_part, state_part
-from seclens.functions.times import event_time, time_of_day
+from seclens.functions.text import city_part, city_part_sql, state_part, state_part_sql
+from seclens.functions.times import event_time, event_time_sql, time_of_day
 
 DROPPED_COLUMNS = ["user_info"]
 
@@ -51,3 +51,60 @@ def split_timestamp(events: DataFrame, ts: str = "ts") -> DataFrame:
 
 def split_location(events: DataFrame, col: str = "geo_location") -> DataFrame:
     return events.select("event_id", col, city_part(col).alias("city"), state_part(col).alias("state"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each query with it.
+
+_EVENT_COLUMNS_NO_USER = (
+    "event_id, received_at, source_file, ts, src_ip, dst_ip, src_port, dst_port, protocol, packet_length, "
+    "packet_type, traffic_type, payload, malware_indicators, anomaly_score, alert, attack_type, "
+    "attack_signature, action_taken, severity, device_info, network_segment, geo_location, proxy_ip, "
+    "firewall_logs, ids_alerts, log_source")
+
+NORMALIZE_COLUMNS_SQL = f"SELECT {_EVENT_COLUMNS_NO_USER} FROM attack_events"
+
+
+def _eq01(col: str, value: str) -> str:
+    return f"CASE WHEN {col} = '{value}' THEN 1 ELSE 0 END"
+
+
+ENCODE_INDICATOR_SQL = f"""
+SELECT event_id,
+       {_eq01('packet_type', 'Control')} AS packet_type_control,
+       {_eq01('attack_signature', 'Known Pattern A')} AS attack_signature_pata,
+       {_eq01('log_source', 'Firewall')} AS log_source_firewall,
+       {_eq01('malware_indicators', 'IoC Detected')} AS malware_indicators,
+       {_eq01('alert', 'Alert Triggered')} AS alert_trigger,
+       {_eq01('firewall_logs', 'Log Data')} AS firewall_logs,
+       {_eq01('ids_alerts', 'Alert Data')} AS ids_alerts
+FROM attack_events"""
+
+ENCODE_ONE_HOT_SQL = f"""
+SELECT event_id,
+       protocol, {_eq01('protocol', 'UDP')} AS protocol_udp, {_eq01('protocol', 'TCP')} AS protocol_tcp,
+       traffic_type, {_eq01('traffic_type', 'DNS')} AS traffic_type_dns,
+       {_eq01('traffic_type', 'HTTP')} AS traffic_type_http,
+       action_taken, {_eq01('action_taken', 'Logged')} AS action_taken_logged,
+       {_eq01('action_taken', 'Blocked')} AS action_taken_blocked,
+       network_segment, {_eq01('network_segment', 'Segment A')} AS network_segment_sega,
+       {_eq01('network_segment', 'Segment B')} AS network_segment_segb
+FROM attack_events"""
+
+ENCODE_EPHEMERAL_PORT_SQL = """
+SELECT event_id,
+       CASE WHEN src_port > 49151 THEN 1 ELSE 0 END AS src_port_ephemeral,
+       CASE WHEN dst_port > 49151 THEN 1 ELSE 0 END AS dst_port_ephemeral
+FROM attack_events"""
+
+SEVERITY_CODE_SQL = "CASE severity WHEN 'Low' THEN -1 WHEN 'Medium' THEN 0 WHEN 'High' THEN 1 END"
+
+ENCODE_ORDINAL_SQL = f"SELECT event_id, severity, {SEVERITY_CODE_SQL} AS severity_code FROM attack_events"
+
+SPLIT_TIMESTAMP_SQL = f"""
+SELECT event_id, ts, t AS event_time, CAST(t AS DATE) AS event_date,
+       strftime(t, '%H:%M:%S.%f') AS event_time_of_day
+FROM (SELECT event_id, ts, {event_time_sql()} AS t FROM attack_events)"""
+
+SPLIT_LOCATION_SQL = f"""
+SELECT event_id, geo_location, {city_part_sql()} AS city, {state_part_sql()} AS state FROM attack_events"""

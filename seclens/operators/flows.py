@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seclens.functions.encoders import ephemeral_port, indicator, ordinal, SEVERITY_CODES
 from seclens.operators.common import ranked_within
+from seclens.operators.iplocate import located_events_sql
 
 COUNTRY_COLUMNS = ["src_country", "dst_country", "proxy_country"]
 
@@ -198,3 +199,107 @@ def geo_point_layers(located: DataFrame, by: str = "attack_type",
     stacked = located.select(F.col(by).alias(by), F.inline(points)).dropna(subset=[by, "lat", "lon"])
     return stacked.groupBy("role", by, "lat", "lon").agg(F.count(F.lit(1)).alias("n")).select(
         "role", by, "lat", "lon", "n")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each query with it.
+
+def _fold_sql(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} IN (SELECT value FROM top WHERE column_name = '{col}') "
+            f"THEN {col} ELSE 'other' END AS {col}")
+
+
+FOLDED_CTE_SQL = located_events_sql() + ",\n" + """
+cnt AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM located WHERE {c} IS NOT NULL GROUP BY 2"
+    for c in COUNTRY_COLUMNS) + """),
+top AS (SELECT column_name, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM cnt) WHERE rk <= 10),
+folded AS (SELECT * REPLACE (""" + ", ".join(_fold_sql(c) for c in COUNTRY_COLUMNS) + """) FROM located)"""
+
+TOP_N_OTHER_SQL = FOLDED_CTE_SQL + "\nSELECT event_id, src_country, proxy_country, dst_country FROM folded"
+
+_PATHS_SQL = """SELECT src_country, proxy_country, dst_country, count(*) AS n FROM folded
+WHERE src_country IS NOT NULL AND proxy_country IS NOT NULL AND dst_country IS NOT NULL GROUP BY 1, 2, 3"""
+
+FLOW_PATHS_SQL = FOLDED_CTE_SQL + "\n" + _PATHS_SQL
+
+_NODES_CTE_SQL = f""",
+paths AS ({_PATHS_SQL}),
+stage_values AS (
+  SELECT DISTINCT 0 AS pos, 'SIP' AS stage, src_country AS value FROM paths
+  UNION SELECT DISTINCT 1, 'PIP', proxy_country FROM paths
+  UNION SELECT DISTINCT 2, 'DIP', dst_country FROM paths),
+nodes AS (SELECT CAST(row_number() OVER (ORDER BY pos, value) - 1 AS INTEGER) AS node_id, stage, value,
+                 stage || ' ' || value AS label FROM stage_values)"""
+
+FLOW_NODES_SQL = FOLDED_CTE_SQL + _NODES_CTE_SQL + "\nSELECT node_id, stage, value, label FROM nodes"
+
+FLOW_EDGES_SQL = FOLDED_CTE_SQL + _NODES_CTE_SQL + """,
+links AS (
+  SELECT 'SIP ' || src_country AS source, 'PIP ' || proxy_country AS target, n FROM paths
+  UNION ALL SELECT 'PIP ' || proxy_country, 'DIP ' || dst_country, n FROM paths)
+SELECT l.source, l.target, s.node_id AS source_id, t.node_id AS target_id, sum(l.n) AS value
+FROM links l JOIN nodes s ON s.label = l.source JOIN nodes t ON t.label = l.target
+GROUP BY 1, 2, 3, 4 HAVING sum(l.n) > 0"""
+
+_DIMENSION_SQL = {
+    "src_country": "src_country",
+    "dst_country": "dst_country",
+    "src_port_ephemeral": "CASE WHEN src_port > 49151 THEN 1 ELSE 0 END",
+    "dst_port_ephemeral": "CASE WHEN dst_port > 49151 THEN 1 ELSE 0 END",
+    "protocol": "protocol",
+    "packet_type_control": "CASE WHEN packet_type = 'Control' THEN 1 ELSE 0 END",
+    "traffic_type": "traffic_type",
+    "malware_indicators": "CASE WHEN malware_indicators = 'IoC Detected' THEN 1 ELSE 0 END",
+    "alert_trigger": "CASE WHEN alert = 'Alert Triggered' THEN 1 ELSE 0 END",
+    "attack_signature_pata": "CASE WHEN attack_signature = 'Known Pattern A' THEN 1 ELSE 0 END",
+    "action_taken": "action_taken",
+    "severity_code": "CASE severity WHEN 'Low' THEN -1 WHEN 'Medium' THEN 0 WHEN 'High' THEN 1 END",
+    "network_segment": "network_segment",
+    "firewall_logs": "CASE WHEN firewall_logs = 'Log Data' THEN 1 ELSE 0 END",
+    "ids_alerts": "CASE WHEN ids_alerts = 'Alert Data' THEN 1 ELSE 0 END",
+    "log_source_firewall": "CASE WHEN log_source = 'Firewall' THEN 1 ELSE 0 END",
+}
+
+_DIMS_CTE_SQL = ",\ndims AS (SELECT " + ", ".join(f"{expr} AS {name}" for name, expr in _DIMENSION_SQL.items()) + \
+    ", attack_type FROM folded),\ncombos AS (SELECT *, count(*) AS n FROM dims WHERE " + \
+    " AND ".join(f"{c} IS NOT NULL" for c in DIMENSIONS + [TARGET]) + " GROUP BY ALL)"
+
+CROSSTAB_MULTI_SQL = FOLDED_CTE_SQL + _DIMS_CTE_SQL + "\nSELECT * FROM combos"
+
+FLOW_EDGES_TO_TARGET_SQL = FOLDED_CTE_SQL + _DIMS_CTE_SQL + "\nSELECT source, target, sum(n) AS value FROM (\n" + \
+    "\n  UNION ALL ".join(
+        f"SELECT '{a} ' || CAST({a} AS VARCHAR) AS source, '{b} ' || CAST({b} AS VARCHAR) AS target, n FROM combos"
+        for a, b in zip(DIMENSIONS + [TARGET], (DIMENSIONS + [TARGET])[1:])) + \
+    "\n) GROUP BY source, target HAVING sum(n) > 0"
+
+
+def _grid_sql(rows_sql: str) -> str:
+    """Percent grid over (row_value, col_value) pairs given by ``rows_sql``."""
+    return f"""
+  SELECT r.row_value, c.col_value,
+         100.0 * coalesce(k.cnt, 0) / (SELECT count(*) FROM ({rows_sql})) AS pct
+  FROM (SELECT DISTINCT row_value FROM ({rows_sql})) r
+  JOIN (SELECT DISTINCT col_value FROM ({rows_sql})) c ON true
+  LEFT JOIN (SELECT row_value, col_value, count(*) AS cnt FROM ({rows_sql}) GROUP BY 1, 2) k
+    ON k.row_value = r.row_value AND k.col_value = c.col_value"""
+
+
+CROSSTAB_PERCENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r}' AS row_dim, '{c}' AS col_dim, * FROM (" + _grid_sql(
+        f"SELECT CAST({_DIMENSION_SQL.get(r, r)} AS VARCHAR) AS row_value, "
+        f"CAST({_DIMENSION_SQL.get(c, c)} AS VARCHAR) AS col_value FROM attack_events "
+        f"WHERE ({_DIMENSION_SQL.get(r, r)}) IS NOT NULL AND ({_DIMENSION_SQL.get(c, c)}) IS NOT NULL") + ")"
+    for r, c in CROSSTAB_PAIRS)
+
+SOURCE_COUNTRY_ATTACK_SHARE_SQL = FOLDED_CTE_SQL + ",\ng AS (" + _grid_sql(
+    "SELECT src_country AS row_value, attack_type AS col_value FROM folded "
+    "WHERE src_country IS NOT NULL AND attack_type IS NOT NULL") + """)
+SELECT row_value AS src_country, col_value AS attack_type, pct FROM g"""
+
+GEO_POINT_LAYERS_SQL = located_events_sql({"src_": "src_ip", "dst_": "dst_ip"}) + """
+SELECT role, attack_type, lat, lon, count(*) AS n FROM (
+  SELECT 'src' AS role, attack_type, src_lat AS lat, src_lon AS lon FROM located
+  UNION ALL SELECT 'dst', attack_type, dst_lat, dst_lon FROM located)
+WHERE attack_type IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3, 4"""

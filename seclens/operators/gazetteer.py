@@ -151,3 +151,86 @@ def geocode_lookup(places: DataFrame, regions: DataFrame, aliases: DataFrame) ->
     """The combined name-and-alias lookup used to geocode event locations."""
     cleaned = clean_gazetteer(places, regions)
     return lookup_priority_union(name_lookup(cleaned), alias_lookup(aliases, cleaned))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each query with it.
+
+FILTER_ADMIN_REGIONS_SQL = """
+SELECT code, substr(code, instr(code, '.') + 1) AS region_key, state, state_ascii, geonameid
+FROM regions WHERE starts_with(code, 'IN.')"""
+
+JOIN_PLACE_STATE_SQL = f"""
+SELECT p.geonameid, p.name, p.lat, p.lon, p.admin1_code, p.population, r.state
+FROM places p LEFT JOIN ({FILTER_ADMIN_REGIONS_SQL}) r ON p.admin1_code = r.region_key"""
+
+FILTER_POPULATION_SQL = "SELECT * FROM places WHERE population IS NOT NULL AND population <> 0 AND population <= 30000000"
+
+DEDUPE_KEEP_BEST_SQL = """
+SELECT geonameid, name, admin1_code, population FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, admin1_code
+                               ORDER BY population DESC NULLS LAST, geonameid) AS rk FROM places)
+WHERE rk = 1"""
+
+CLEAN_GAZETTEER_SQL = f"""
+SELECT geonameid, name, lat, lon, admin1_code, population, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, state ORDER BY population DESC, geonameid) AS rk
+  FROM ({JOIN_PLACE_STATE_SQL})
+  WHERE population IS NOT NULL AND population <> 0 AND population <= 30000000)
+WHERE rk = 1"""
+
+DESCRIBE_BY_GROUP_SQL = f"""
+SELECT state IS NOT NULL AS has_state, count(*) AS n, count(population) AS count,
+       avg(population) AS mean, stddev_samp(population) AS std, CAST(min(population) AS DOUBLE) AS min,
+       quantile_cont(population, 0.25) AS q25, quantile_cont(population, 0.5) AS q50,
+       quantile_cont(population, 0.75) AS q75, CAST(max(population) AS DOUBLE) AS max
+FROM ({JOIN_PLACE_STATE_SQL}) GROUP BY 1"""
+
+TOP_PLACES_SQL = f"""
+WITH j AS ({JOIN_PLACE_STATE_SQL}),
+g AS (
+  SELECT 'with_state' AS grp, * FROM j WHERE state IS NOT NULL AND population IS NOT NULL
+  UNION ALL SELECT 'without_state', * FROM j WHERE state IS NULL AND population IS NOT NULL
+  UNION ALL SELECT 'plausible', * FROM j
+            WHERE population IS NOT NULL AND population <> 0 AND population <= 30000000)
+SELECT grp, CAST(rk AS INTEGER) AS rank, geonameid, name, state, population FROM (
+  SELECT *, row_number() OVER (PARTITION BY grp ORDER BY population DESC, geonameid) AS rk FROM g)
+WHERE rk <= CASE WHEN grp = 'plausible' THEN 10 ELSE 20 END"""
+
+GAZETTEER_DROP_AUDIT_SQL = f"""
+WITH rules(rule) AS (VALUES ('zero_population_no_state'), ('zero_population'), ('above_cap'),
+                            ('null_population'), ('kept')),
+tagged AS (
+  SELECT CASE WHEN population = 0 AND state IS NULL THEN 'zero_population_no_state'
+              WHEN population = 0 THEN 'zero_population'
+              WHEN population > 30000000 THEN 'above_cap'
+              WHEN population IS NULL THEN 'null_population' ELSE 'kept' END AS rule
+  FROM ({JOIN_PLACE_STATE_SQL}))
+SELECT rules.rule, count(tagged.rule) AS n FROM rules LEFT JOIN tagged USING (rule) GROUP BY rules.rule"""
+
+HISTORIC_ALIAS_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE is_historic = '1') AS n_historic, count(*) AS n_aliases FROM place_aliases"""
+
+SEMI_JOIN_ALIASES_SQL = f"""
+SELECT alternate_name_id, geonameid, iso_language, alternate_name, is_historic FROM place_aliases
+WHERE geonameid IN (SELECT geonameid FROM ({CLEAN_GAZETTEER_SQL}))"""
+
+NAME_LOOKUP_SQL = f"""
+SELECT name, geonameid, lat, lon, population FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY population DESC, geonameid) AS rk
+  FROM ({CLEAN_GAZETTEER_SQL}))
+WHERE rk = 1"""
+
+ALIAS_LOOKUP_SQL = f"""
+SELECT alternate_name, geonameid, lat, lon, population FROM (
+  SELECT a.alternate_name, g.geonameid, g.lat, g.lon, g.population,
+         row_number() OVER (PARTITION BY a.alternate_name ORDER BY g.population DESC, g.geonameid) AS rk
+  FROM place_aliases a JOIN ({CLEAN_GAZETTEER_SQL}) g ON a.geonameid = g.geonameid)
+WHERE rk = 1"""
+
+LOOKUP_PRIORITY_UNION_SQL = f"""
+WITH n AS ({NAME_LOOKUP_SQL}), a AS ({ALIAS_LOOKUP_SQL})
+SELECT name AS key, geonameid, lat, lon, population, 'name' AS source FROM n
+UNION ALL
+SELECT alternate_name, geonameid, lat, lon, population, 'alias' FROM a
+WHERE alternate_name NOT IN (SELECT name FROM n)"""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclens.functions.text import city_part, state_part
+from seclens.functions.text import city_part, city_part_sql, state_part, state_part_sql
 from seclens.operators.common import ranked_within
+from seclens.operators.gazetteer import CLEAN_GAZETTEER_SQL, LOOKUP_PRIORITY_UNION_SQL, NAME_LOOKUP_SQL
 from seclens.runtime import bounded_broadcast
 
 
@@ -106,3 +107,49 @@ def top_unresolved(unresolved: DataFrame, k: int = 30) -> DataFrame:
               .groupBy("basis", "value").agg(F.count(F.lit(1)).alias("n")))
     return ranked_within(counts, "basis", k, [F.col("n").desc(), F.col("value").asc()]).select(
         "basis", "rank", "value", "n")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each query with it.
+
+GEOCODE_BY_CITY_SQL = f"""
+SELECT e.event_id, e.geo_location, n.lat, n.lon
+FROM attack_events e LEFT JOIN ({NAME_LOOKUP_SQL}) n ON {city_part_sql('e.geo_location')} = n.name"""
+
+GEOCODE_WITH_ALIASES_SQL = f"""
+SELECT e.event_id, e.geo_location, u.lat, u.lon, u.source AS match_source
+FROM attack_events e LEFT JOIN ({LOOKUP_PRIORITY_UNION_SQL}) u ON {city_part_sql('e.geo_location')} = u.key"""
+
+GEOCODE_CITY_STATE_SQL = f"""
+WITH g AS ({CLEAN_GAZETTEER_SQL}),
+e AS (SELECT event_id, geo_location, {city_part_sql()} AS city, {state_part_sql()} AS st FROM attack_events)
+SELECT e.event_id, e.geo_location, coalesce(d.lat, s.lat) AS lat, coalesce(d.lon, s.lon) AS lon,
+       coalesce(d.geonameid, s.geonameid) AS geonameid,
+       CASE WHEN d.geonameid IS NOT NULL THEN 'direct' WHEN s.geonameid IS NOT NULL THEN 'swapped' END
+         AS match_order
+FROM e LEFT JOIN g d ON d.name = e.city AND d.state = e.st
+       LEFT JOIN g s ON s.name = e.st AND s.state = e.city"""
+
+GEOCODE_UNRESOLVED_SQL = f"""
+SELECT event_id, geo_location, {city_part_sql()} AS city FROM ({GEOCODE_WITH_ALIASES_SQL}) WHERE lat IS NULL"""
+
+GEOCODE_COVERAGE_SQL = f"""
+SELECT 'name' AS tier, count(*) FILTER (WHERE lat IS NULL) AS missing, count(*) AS total,
+       100.0 * count(*) FILTER (WHERE lat IS NULL) / count(*) AS missing_pct,
+       count(DISTINCT CASE WHEN lat IS NULL THEN {city_part_sql()} END) AS unresolved_cities
+FROM ({GEOCODE_BY_CITY_SQL})
+UNION ALL
+SELECT 'name_or_alias', count(*) FILTER (WHERE lat IS NULL), count(*),
+       100.0 * count(*) FILTER (WHERE lat IS NULL) / count(*),
+       count(DISTINCT CASE WHEN lat IS NULL THEN {city_part_sql()} END)
+FROM ({GEOCODE_WITH_ALIASES_SQL})"""
+
+TOP_UNRESOLVED_SQL = f"""
+WITH u AS ({GEOCODE_UNRESOLVED_SQL}),
+c AS (SELECT 'location' AS basis, geo_location AS value, count(*) AS n FROM u
+      WHERE geo_location IS NOT NULL GROUP BY 2
+      UNION ALL
+      SELECT 'city', city, count(*) FROM u WHERE city IS NOT NULL GROUP BY 2)
+SELECT basis, CAST(rk AS INTEGER) AS rank, value, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY basis ORDER BY n DESC, value) AS rk FROM c)
+WHERE rk <= 30"""

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclens.functions.network import cidr_bounds, ipv4_to_long
+from seclens.functions.network import cidr_bounds, ipv4_to_long, ipv4_to_long_sql
 from seclens.operators.common import keep_best
 from seclens.runtime import bounded_broadcast
 
@@ -145,3 +145,52 @@ def block_problems(blocks: DataFrame) -> DataFrame:
 def clean_blocks(blocks: DataFrame, problems: DataFrame) -> DataFrame:
     """The block table without any flagged block."""
     return blocks.join(problems.select("block_id").distinct(), "block_id", "left_anti")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each query with it. Event rows are numbered so repeated rows stay apart.
+
+def _best_block_sql(role: str, ip: str) -> str:
+    return f"""{role} AS (
+  SELECT rid, lat, lon, country, city FROM (
+    SELECT e.rid, b.lat, b.lon, b.country, b.city,
+           row_number() OVER (PARTITION BY e.rid ORDER BY b.ip_end - b.ip_start, b.block_id) AS rk
+    FROM (SELECT rid, {ipv4_to_long_sql(ip)} AS v FROM ev) e
+    JOIN ip_blocks b ON e.v BETWEEN b.ip_start AND b.ip_end)
+  WHERE rk = 1)"""
+
+
+def located_events_sql(roles: dict[str, str] | None = None) -> str:
+    """CTE list ending in ``located``: every event row with its role location columns."""
+    roles = roles or ROLES
+    ctes = ["ev AS (SELECT row_number() OVER () AS rid, * FROM attack_events)"]
+    ctes += [_best_block_sql(p.rstrip("_") + "_m", col) for p, col in roles.items()]
+    cols = ", ".join(f"{p.rstrip('_')}_m.{c} AS {p}{c}" for p in roles for c in LOCATION_COLUMNS)
+    joins = " ".join(f"LEFT JOIN {p.rstrip('_')}_m USING (rid)" for p in roles)
+    ctes.append(f"located AS (SELECT ev.*, {cols} FROM ev {joins})")
+    return "WITH " + ",\n".join(ctes)
+
+
+IP_GEOLOCATE_SQL = located_events_sql({"src_": "src_ip"}) + """
+SELECT event_id, src_ip, src_lat AS lat, src_lon AS lon, src_country AS country, src_city AS city FROM located"""
+
+IP_GEOLOCATE_ROLES_SQL = located_events_sql() + f"""
+SELECT event_id, {', '.join(role_columns())} FROM located"""
+
+VALIDATE_IP_BLOCKS_SQL = f"""
+WITH b AS (SELECT *, {ipv4_to_long_sql("split_part(network, '/', 1)")} AS addr,
+                  CASE WHEN regexp_full_match(network, '[0-9]{{1,3}}(\\.[0-9]{{1,3}}){{3}}/[0-9]{{1,2}}')
+                       THEN TRY_CAST(split_part(network, '/', 2) AS INTEGER) END AS pfx
+           FROM ip_blocks),
+c AS (SELECT *, addr - (addr % CAST(pow(2, 32 - pfx) AS BIGINT)) AS first_addr,
+             addr - (addr % CAST(pow(2, 32 - pfx) AS BIGINT)) + CAST(pow(2, 32 - pfx) AS BIGINT) - 1 AS last_addr
+      FROM b WHERE pfx BETWEEN 0 AND 32),
+u AS (SELECT block_id, greatest(ip_start, 0) AS s, least(ip_end, 4294967295) AS e FROM ip_blocks
+      WHERE greatest(ip_start, 0) <= least(ip_end, 4294967295))
+SELECT block_id, 'bad_range' AS reason FROM ip_blocks
+WHERE ip_start > ip_end OR ip_start < 0 OR ip_end > 4294967295 OR ip_start IS NULL OR ip_end IS NULL
+UNION ALL
+SELECT block_id, 'network_mismatch' FROM ip_blocks
+WHERE block_id NOT IN (SELECT block_id FROM c WHERE first_addr = ip_start AND last_addr = ip_end)
+UNION ALL
+SELECT DISTINCT x.block_id, 'overlap' FROM u x JOIN u y ON x.block_id <> y.block_id AND x.s <= y.e AND y.s <= x.e"""

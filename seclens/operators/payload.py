@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seclens.functions import packets as P
-from seclens.functions.text import (FILLER_MIN_HITS, char_entropy, filler_hits, ua_platform,
+from seclens.functions.text import (FILLER_MARKERS, FILLER_MIN_HITS, char_entropy, filler_hits, ua_platform,
                                     ua_product, ua_version)
 
 
@@ -75,3 +75,49 @@ def device_profile(events: DataFrame, col: str = "device_info") -> DataFrame:
     parts = ua.select(ua_product(col).alias("product"), ua_version(col).alias("version"),
                       ua_platform(col).alias("platform"))
     return parts.groupBy("product", "version", "platform").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each query with it.
+
+_LIMIT_LOW = "CASE protocol WHEN 'TCP' THEN 1402 WHEN 'UDP' THEN 1454 WHEN 'ICMP' THEN 1454 ELSE 0 END"
+_LIMIT_HIGH = "CASE protocol WHEN 'TCP' THEN 1442 WHEN 'UDP' THEN 1454 WHEN 'ICMP' THEN 1454 ELSE 0 END"
+_DIFF = "packet_length - (length(payload) + 38)"
+_VALID = (f"coalesce(CASE WHEN protocol = 'TCP' THEN {_DIFF} BETWEEN 20 AND 60 "
+          f"WHEN protocol IN ('UDP', 'ICMP') THEN {_DIFF} = 8 ELSE {_DIFF} = 0 END, false)")
+
+PAYLOAD_REPORT_SQL = f"""
+SELECT event_id, CAST(length(payload) AS INTEGER) AS payload_length, {_DIFF} AS header_diff,
+       {_VALID} AS valid_headers,
+       {_LIMIT_LOW} - length(payload) AS payload_min_diff, {_LIMIT_HIGH} - length(payload) AS payload_max_diff,
+       payload, packet_length, packet_type, protocol
+FROM attack_events"""
+
+PACKET_HEADER_CHECK_SQL = f"""
+SELECT event_id, protocol, CAST(length(payload) AS INTEGER) AS payload_length, {_DIFF} AS header_diff,
+       {_VALID} AS valid_headers
+FROM attack_events"""
+
+PAYLOAD_HEADROOM_SQL = f"""
+SELECT event_id, protocol, {_LIMIT_LOW} - length(payload) AS payload_min_diff,
+       {_LIMIT_HIGH} - length(payload) AS payload_max_diff
+FROM attack_events"""
+
+SPLIT_VALID_PACKETS_SQL = f"SELECT {_VALID} AS valid_headers, count(*) AS n FROM attack_events GROUP BY 1"
+
+_HITS = " + ".join(f"CASE WHEN contains(lower(payload), '{m}') THEN 1 ELSE 0 END" for m in FILLER_MARKERS)
+
+PAYLOAD_FILLER_FLAG_SQL = f"""
+SELECT event_id, CASE WHEN payload IS NULL THEN NULL ELSE {_HITS} END AS marker_hits,
+       CASE WHEN payload IS NULL THEN NULL ELSE ({_HITS}) >= {FILLER_MIN_HITS} END AS is_filler
+FROM attack_events"""
+
+DEVICE_PROFILE_SQL = """
+SELECT product, version, platform, count(*) AS n FROM (
+  SELECT CASE WHEN instr(d, '/') > 0 THEN substr(d, 1, instr(d, '/') - 1) ELSE split_part(d, ' ', 1) END AS product,
+         CASE WHEN instr(d, '/') > 0 THEN split_part(substr(d, instr(d, '/') + 1), ' ', 1) END AS version,
+         CASE WHEN instr(d, '(') > 0 AND instr(substr(d, instr(d, '(') + 1), ')') > 0
+              THEN string_split(substr(substr(d, instr(d, '(') + 1), 1,
+                                       instr(substr(d, instr(d, '(') + 1), ')') - 1), '; ') END AS platform
+  FROM (SELECT device_info AS d FROM attack_events WHERE device_info IS NOT NULL))
+GROUP BY product, version, platform"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclens.functions.times import event_time
+from seclens.functions.times import event_time, event_time_sql
 
 MAX_LAGS = 100
 
@@ -99,3 +99,31 @@ def series_pacf(daily: DataFrame, by: str = "attack_type", max_lags: int = MAX_L
     out = per_series.select(by, F.posexplode(values).alias("lag", "pacf"), constant.alias("_constant"))
     return out.select(by, F.col("lag").cast("int"),
                       F.when(~F.col("_constant"), F.col("pacf")).cast("double").alias("pacf"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each query with it.
+
+_DAILY_CTE_SQL = f"""
+WITH t AS (SELECT CAST({event_time_sql()} AS DATE) AS d, attack_type FROM attack_events),
+b AS (SELECT min(d) AS first_day, max(d) AS last_day FROM t WHERE d IS NOT NULL),
+s AS (SELECT DISTINCT attack_type FROM t WHERE d IS NOT NULL AND attack_type IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(first_day + 1, last_day - 1, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM b WHERE last_day - first_day >= 2),
+c AS (SELECT d, attack_type, count(*) AS n FROM t WHERE d IS NOT NULL AND attack_type IS NOT NULL GROUP BY 1, 2),
+daily AS (SELECT days.d AS event_date, s.attack_type, coalesce(c.n, 0) AS n
+          FROM days JOIN s ON true LEFT JOIN c ON c.d = days.d AND c.attack_type = s.attack_type)"""
+
+DAILY_COUNTS_SQL = _DAILY_CTE_SQL + "\nSELECT event_date, attack_type, n FROM daily"
+
+SERIES_ACF_SQL = _DAILY_CTE_SQL + """,
+x AS (SELECT attack_type, row_number() OVER (PARTITION BY attack_type ORDER BY event_date) - 1 AS t,
+             n - avg(n) OVER (PARTITION BY attack_type) AS y,
+             count(*) OVER (PARTITION BY attack_type) AS size FROM daily),
+lags AS (SELECT a.attack_type, b.t - a.t AS lag, sum(a.y * b.y) AS s
+         FROM x a JOIN x b ON a.attack_type = b.attack_type AND b.t >= a.t AND b.t - a.t <= 100
+         GROUP BY 1, 2)
+SELECT attack_type, CAST(lag AS INTEGER) AS lag,
+       CASE WHEN max(CASE WHEN lag = 0 THEN s END) OVER (PARTITION BY attack_type) <> 0
+            THEN s / max(CASE WHEN lag = 0 THEN s END) OVER (PARTITION BY attack_type) END AS acf
+FROM lags"""

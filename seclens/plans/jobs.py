@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from seclens.functions.encoders import (INDICATORS, ONE_HOT_GROUPS, SEVERITY_CODES, ephemeral_port,
                                         indicator_columns, one_hot, ordinal)
-from seclens.functions.text import city_part, state_part
-from seclens.functions.times import with_event_time_parts
+from seclens.functions.text import city_part, city_part_sql, state_part, state_part_sql
+from seclens.functions.times import event_time_sql, with_event_time_parts
 from seclens.operators import flows, gazetteer, geocode, iplocate, payload, profile, timeseries
+from seclens.operators.encode import SEVERITY_CODE_SQL
+from seclens.operators.gazetteer import LOOKUP_PRIORITY_UNION_SQL
+from seclens.operators.iplocate import located_events_sql
 from seclens.sources.storage import materialize, stage_folder
 from seclens.sources.tables import EVENT_COLUMNS
 
@@ -158,3 +161,26 @@ def attack_analysis_report(events: DataFrame, blocks: DataFrame, out: str, refre
         _long("pacf", timeseries.series_pacf(daily), ["attack_type", "lag"], ["pacf"]),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
+# compare each job's main table with it.
+
+FEATURE_TABLE_SQL = located_events_sql() + f"""
+SELECT event_id, t AS event_time, CAST(t AS DATE) AS event_date, strftime(t, '%H:%M:%S.%f') AS event_time_of_day,
+       {', '.join(iplocate.role_columns())},
+       CASE WHEN src_port > 49151 THEN 1 ELSE 0 END AS src_port_ephemeral,
+       CASE WHEN dst_port > 49151 THEN 1 ELSE 0 END AS dst_port_ephemeral,
+       {', '.join(f"CASE WHEN {src} = '{value}' THEN 1 ELSE 0 END AS {src}_{suffix}"
+                  for src, levels in ONE_HOT_GROUPS.items() for value, suffix in levels.items())},
+       {', '.join(f"CASE WHEN {src} = '{value}' THEN 1 ELSE 0 END AS {name}" for src, value, name in INDICATORS)},
+       {SEVERITY_CODE_SQL} AS severity_code,
+       {city_part_sql()} AS city, {state_part_sql()} AS state, attack_type, anomaly_score, packet_length
+FROM (SELECT *, {event_time_sql()} AS t FROM located)"""
+
+EVENT_ENRICHMENT_SQL = f"""
+SELECT e.* EXCLUDE (rid), u.lat, u.lon, u.source AS match_source,
+       {event_time_sql('e.ts')} AS event_time, CAST({event_time_sql('e.ts')} AS DATE) AS event_date,
+       strftime({event_time_sql('e.ts')}, '%H:%M:%S.%f') AS event_time_of_day
+FROM (SELECT row_number() OVER () AS rid, * FROM attack_events) e
+LEFT JOIN ({LOOKUP_PRIORITY_UNION_SQL}) u ON {city_part_sql('e.geo_location')} = u.key"""

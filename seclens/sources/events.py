@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seclens.functions.times import event_time
+from seclens.functions.times import event_time, event_time_sql
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -140,3 +140,18 @@ def read_events_csv(spark: SparkSession, path: str, headers: dict[str, str] | No
            .option("inferSchema", False).csv(path))
     renamed = raw.withColumnsRenamed({h: c for h, c in headers.items() if h in raw.columns})
     return typed_events(renamed, null_tokens=null_tokens)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same result; the tests
+# compare the query with it.
+
+def _clean_sql(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END AS {col}"
+
+
+INGEST_EVENTS_SQL = "SELECT *, " + event_time_sql() + " AS event_time FROM (SELECT " + ", ".join(
+    _clean_sql(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in EVENT_SCHEMA.fields
+) + " FROM attack_events)"
+
+STORED_EVENTS_SQL = "SELECT * FROM attack_events"

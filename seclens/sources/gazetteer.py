@@ -70,3 +70,11 @@ def ingest_gazetteer(places: DataFrame, regions: DataFrame, aliases: DataFrame,
     for name, frame in zip(names, frames):
         frame.write.mode("overwrite").parquet(f"{out}/{name}")
     return tuple(spark.read.parquet(f"{out}/{name}") for name in names)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same result; the tests
+# compare the query with it.
+
+INGEST_PLACES_SQL = """
+SELECT geonameid, nullif(name, '') AS name, lat, lon, nullif(admin1_code, '') AS admin1_code, population
+FROM places"""
