@@ -86,10 +86,16 @@ def trigrams(text: Column | str) -> Column:
     """All overlapping three-character substrings of the lower-cased text, in order.
 
     One regex pass: a zero-width lookahead at every position captures the next three
-    code points. Text shorter than three characters gives an empty array; null gives
-    null.
+    code points. A gram may not start with a low surrogate, which skips the positions
+    inside a surrogate pair (characters outside the basic plane) where the regex
+    engine would otherwise also stop. Text
+    shorter than three characters gives an empty array; null gives null.
     """
-    return F.regexp_extract_all(F.lower(_c(text)), F.lit(r"(?s)(?=(.{3}))"), 1)
+    return F.regexp_extract_all(F.lower(_c(text)), F.lit(TRIGRAM_PATTERN), 1)
+
+
+# Zero-width match at every code-point boundary, capturing the next three code points.
+TRIGRAM_PATTERN = r"(?s)(?=([^\x{DC00}-\x{DFFF}].{2}))"
 
 
 def city_part_sql(location: str = "geo_location") -> str:
