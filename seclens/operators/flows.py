@@ -22,29 +22,35 @@ COUNTRY_COLUMNS = ["src_country", "dst_country", "proxy_country"]
 FLOW_STAGES = [("SIP", "src_country"), ("PIP", "proxy_country"), ("DIP", "dst_country")]
 
 
-def top_n_other(df: DataFrame, cols: list[str] | None = None, n: int = 10,
-                other: str = "other") -> DataFrame:
-    """Keep the ``n`` most frequent values of each column, fold the rest into ``other``.
+def top_values(df: DataFrame, cols: list[str], n: int = 10) -> dict[str, list[str]]:
+    """The ``n`` most frequent non-null values of each column (ties: smaller value).
 
-    Each column is ranked on its own over all rows (ties: smaller value), nulls stay
-    null. The ranking is one aggregation over the stacked columns; the at most
-    ``n * len(cols)`` kept values are broadcast back, a bound fixed by ``n``.
+    One aggregation over the stacked columns; only the at most ``n * len(cols)``
+    winning values reach the driver, a bound fixed by ``n``.
     """
-    cols = cols or COUNTRY_COLUMNS
     stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                                            for c in cols]))).where(F.col("value").isNotNull())
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     keep = ranked_within(counts, "column_name", n, [F.col("n").desc(), F.col("value").asc()])
-    keep = F.broadcast(keep.select("column_name", "value"))
-    out = df
-    for c in cols:
-        kept = keep.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_{c}_kept"), F.lit(True).alias(f"_{c}_hit"))
-        out = out.join(kept, out[c] == kept[f"_{c}_kept"], "left")
-        out = out.withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("string"))
-                             .when(F.col(f"_{c}_hit"), F.col(c)).otherwise(F.lit(other))
-                             ).drop(f"_{c}_kept", f"_{c}_hit")
-    return out
+    top: dict[str, list[str]] = {c: [] for c in cols}
+    for row in keep.select("column_name", "value").collect():
+        top[row["column_name"]].append(row["value"])
+    return top
+
+
+def top_n_other(df: DataFrame, cols: list[str] | None = None, n: int = 10,
+                other: str = "other") -> DataFrame:
+    """Keep the ``n`` most frequent values of each column, fold the rest into ``other``.
+
+    Each column is ranked on its own over all rows before any row is dropped; nulls
+    stay null. The kept values become literal ``isin`` lists, so the fold is a plain
+    projection inside the scan's code-generated stage, with no join.
+    """
+    cols = cols or COUNTRY_COLUMNS
+    top = top_values(df, cols, n)
+    folded = {c: F.when(F.col(c).isNull(), F.lit(None).cast("string"))
+              .when(F.col(c).isin(top[c]), F.col(c)).otherwise(F.lit(other)) for c in cols}
+    return df.withColumns(folded)
 
 
 def flow_paths(folded: DataFrame) -> DataFrame:
@@ -55,9 +61,9 @@ def flow_paths(folded: DataFrame) -> DataFrame:
 
 
 def _stage_values(paths: DataFrame) -> DataFrame:
-    parts = [paths.select(F.lit(i).alias("stage_pos"), F.lit(stage).alias("stage"), F.col(col).alias("value"))
-             for i, (stage, col) in enumerate(FLOW_STAGES)]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    stages = F.array(*[F.struct(F.lit(i).alias("stage_pos"), F.lit(stage).alias("stage"), F.col(col).alias("value"))
+                       for i, (stage, col) in enumerate(FLOW_STAGES)])
+    return paths.select(F.inline(stages)).distinct()
 
 
 def flow_nodes(paths: DataFrame) -> DataFrame:
@@ -156,11 +162,13 @@ def percent_grid(df: DataFrame, row: Column, col: Column) -> DataFrame:
     everything = Window.partitionBy(F.lit(1))
     sized = counts.withColumns({"_total": F.sum("c").over(everything),
                                 "_cols": F.collect_set("col_value").over(everything)})
-    rows = sized.groupBy("row_value").agg(F.first("_total").alias("_total"), F.first("_cols").alias("_cols"))
-    grid = rows.select("row_value", "_total", F.explode("_cols").alias("col_value"))
-    return (grid.join(counts, ["row_value", "col_value"], "left")
-            .select("row_value", "col_value",
-                    (F.coalesce(F.col("c"), F.lit(0)) * 100.0 / F.col("_total")).alias("pct")))
+    rows = sized.groupBy("row_value").agg(
+        F.first("_total").alias("_total"), F.first("_cols").alias("_cols"),
+        F.map_from_entries(F.collect_list(F.struct("col_value", "c"))).alias("_seen"))
+    grid = rows.select("row_value", "_total", "_seen", F.explode("_cols").alias("col_value"))
+    return grid.select("row_value", "col_value",
+                       (F.coalesce(F.try_element_at("_seen", F.col("col_value")), F.lit(0)) * 100.0
+                        / F.col("_total")).alias("pct"))
 
 
 # (row dimension, column dimension) pairs cross-tabulated against each other.

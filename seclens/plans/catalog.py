@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seclens.operators import (delivery, encode, flows, gazetteer, geocode, iplocate, language, payload,
                                profile, timeseries)
 from seclens.plans import jobs
-from seclens.runtime import fresh_path
+from seclens.runtime import cut_lineage, fresh_path
 from seclens.sources import tables
 from seclens.sources.events import ingest_events as ingest_typed
 from seclens.sources.events import run_ingest
@@ -258,7 +258,7 @@ def flow_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_edges(spark: SparkSession, root: str) -> DataFrame:
-    paths = flow_paths(spark, root)
+    paths = cut_lineage(flow_paths(spark, root))
     return flows.flow_edges(paths, flows.flow_nodes(paths))
 
 

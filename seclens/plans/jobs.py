@@ -21,6 +21,7 @@ from seclens.operators import flows, gazetteer, geocode, iplocate, payload, prof
 from seclens.operators.encode import SEVERITY_CODE_SQL
 from seclens.operators.gazetteer import LOOKUP_PRIORITY_UNION_SQL
 from seclens.operators.iplocate import located_events_sql
+from seclens.runtime import cut_lineage
 from seclens.sources.storage import materialize, stage_folder
 from seclens.sources.tables import EVENT_COLUMNS
 
@@ -146,7 +147,7 @@ def attack_analysis_report(events: DataFrame, blocks: DataFrame, out: str, refre
         spark, stage_folder(out, "report_located", spark, [events, blocks], {}),
         lambda: iplocate.locate_roles(events, blocks), refresh)
     folded = flows.top_n_other(located)
-    paths = flows.flow_paths(folded)
+    paths = cut_lineage(flows.flow_paths(folded))
     nodes = flows.flow_nodes(paths)
     dims = flows.dimension_frame(folded)
     daily = timeseries.daily_counts(events)
