@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclens.operators import (delivery, encode, flows, gazetteer, geocode, iplocate, language, payload,
+from seclens.operators import (delivery, encode, flows, gazetteer, geocode, iplocate, language, model, payload,
                                profile, timeseries)
 from seclens.plans import jobs
 from seclens.runtime import cut_lineage, fresh_path
@@ -365,6 +365,11 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
                                   fresh_path(spark, "features"))
 
 
+def attack_type_model(spark: SparkSession, root: str) -> DataFrame:
+    features = feature_table(spark, root)
+    return model.score(model.train(features), features)
+
+
 def events_profile(spark: SparkSession, root: str) -> DataFrame:
     return jobs.events_profile(_events(spark, root), tables.ip_blocks(spark, root), fresh_path(spark, "profile"))
 
