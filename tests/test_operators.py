@@ -192,3 +192,20 @@ def test_first_and_latest_delivery(spark):
         (1, "2024-01-01 00:00:00", "a"), (2, "2024-01-02 00:00:00", "c")]
     assert sorted(tuple(r) for r in latest_delivery(df).collect()) == [
         (1, "2024-01-03 00:00:00", "b"), (2, "2024-01-02 00:00:00", "c")]
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
+    from seclens.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(50, 20, 6000), np.full(3000, 7.0), rng.integers(0, 100, 1000)])
+    rng.shuffle(values)
+    df = spark.createDataFrame([(float(v), None if i % 3 == 0 else int(v)) for i, v in enumerate(values)],
+                               "a double, b int")
+    ints = np.array([int(v) for i, v in enumerate(values) if i % 3])
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    for band_rows in [100_000, 50]:
+        got = exact_quantiles(df, ["a", "b"], probs, accuracy=200, band_rows=band_rows)
+        assert got["a"] == pytest.approx([np.quantile(values, p) for p in probs])
+        assert got["b"] == pytest.approx([np.quantile(ints, p) for p in probs])
+    empty = spark.createDataFrame([(None,)], "c double")
+    assert exact_quantiles(empty, ["c"], [0.5]) == {"c": [None]}
