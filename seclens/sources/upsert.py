@@ -1,35 +1,64 @@
 """Keyed upsert of delivered events into a stored table.
 
-The stored table is a series of complete versions (copy-on-write). Merging a batch
-reads the newest version, unions the batch and keeps, per ``event_id``, the row with
-the latest ``received_at`` in one ``max_by`` aggregation, then writes the next
-version. Because the choice depends only on the rows and not on their order,
-re-applying a batch changes nothing and batch boundaries do not matter.
+The stored table is partitioned by event day (the day of the parsed event time, or
+``unparsed``). Every delivery of one event carries the same event time, so an event
+always lives in one partition, and a batch of recent deliveries touches only a few
+partitions. Merging a batch reads just those partitions (partition pruning), unions
+the batch and keeps, per ``event_id``, the row with the latest ``received_at`` in one
+``max_by`` aggregation. The merged partitions are staged first and then swapped in
+with dynamic partition overwrite, so the table is never overwritten while the merge
+reads it. The choice depends only on the rows, not on their order: re-applying a
+batch changes nothing and batch boundaries do not matter, so a batch interrupted
+half-way is repaired by running it again.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from seclens.functions.times import event_time
 from seclens.operators.delivery import latest_delivery
-from seclens.sources.storage import latest_complete_version
+from seclens.sources.storage import _fs, exists
 
+PARTITION = "event_day"
+UNPARSED = "unparsed"
 
-def current(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The stored table's newest complete version, or an empty frame."""
-    found = latest_complete_version(spark, folder)
-    if found is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(found)
 
+def event_day(ts: str = "ts") -> Column:
+    """Partition value: the event's day as yyyy-MM-dd, or 'unparsed'."""
+    return F.coalesce(F.date_format(event_time(ts), "yyyy-MM-dd"), F.lit(UNPARSED))
 
-def merge_batch(folder: str, batch: DataFrame, key: str = "event_id", order: str = "received_at") -> str:
-    """Merge ``batch`` into the table at ``folder``; returns the new version path."""
+
+def merge_batch(table_path: str, batch: DataFrame, key: str = "event_id", order: str = "received_at") -> None:
+    """Merge ``batch`` into the keyed table at ``table_path`` (created if missing)."""
     spark = batch.sparkSession
-    stored = current(spark, folder, batch.schema)
-    merged = latest_delivery(stored.unionByName(batch.select(*stored.columns)), key, order)
-    version = f"{folder}/v={time.time_ns():020d}"
-    merged.write.mode("errorifexists").parquet(version)
-    return version
+    incoming = batch.withColumn(PARTITION, event_day())
+    # The batch's distinct days: at most the days a delivery batch spans.
+    touched = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
+    rows = incoming
+    if exists(spark, table_path):
+        # The declared schema keeps the partition column as text ('unparsed' is not a date).
+        stored = spark.read.schema(incoming.schema).parquet(table_path).where(F.col(PARTITION).isin(touched))
+        rows = stored.unionByName(incoming)
+    merged = latest_delivery(rows, key, order)
+    staging = f"{table_path}/_staging-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(incoming.schema).parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(table_path))
+    fs, path = _fs(spark, staging)
+    fs.delete(path, True)
+
+
+def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """The keyed table's rows, without the partition column. ``schema`` (the batch
+    schema) keeps column types exactly as delivered."""
+    reader = spark.read
+    if schema is not None:
+        fields = [f for f in schema.fields if f.name != PARTITION] + [T.StructField(PARTITION, T.StringType())]
+        reader = reader.schema(T.StructType(fields))
+    return reader.parquet(table_path).drop(PARTITION)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from seclens.sources import events as event_source
 from seclens.sources import gazetteer as gazetteer_source
 from seclens.sources import storage
-from seclens.sources.upsert import merge_batch
-from seclens.sources.storage import latest_complete_version
+from seclens.sources.upsert import merge_batch, read_table
 
 
 def test_csv_reader_keeps_quoted_newlines_and_nulls_tokens(spark, scratch):
@@ -76,17 +75,21 @@ def test_materialize_reuses_complete_and_ignores_incomplete(spark, scratch):
 
 
 def test_upsert_is_idempotent_and_boundary_free(spark, scratch):
-    schema = "event_id long, received_at timestamp_ntz, v string"
-    rows = [(1, dt.datetime(2024, 1, 1), "a"), (2, dt.datetime(2024, 1, 2), "b"),
-            (1, dt.datetime(2024, 1, 5), "a2"), (3, dt.datetime(2024, 1, 6), "c"),
-            (3, dt.datetime(2024, 1, 6), "c")]
+    schema = "event_id long, received_at timestamp_ntz, ts string, v string"
+    rows = [(1, dt.datetime(2024, 1, 1), "2024-01-01 00:00:00", "a"),
+            (2, dt.datetime(2024, 1, 2), "2024-01-02 00:00:00", "b"),
+            (1, dt.datetime(2024, 1, 5), "2024-01-01 00:00:00", "a2"),
+            (3, dt.datetime(2024, 1, 6), "garbled", "c"),
+            (3, dt.datetime(2024, 1, 6), "garbled", "c")]
     df = spark.createDataFrame(rows, schema)
     first, second = df.where(F.col("received_at") < "2024-01-03"), df.where(F.col("received_at") >= "2024-01-03")
     merge_batch(f"{scratch}/a", first)
     merge_batch(f"{scratch}/a", second)
     merge_batch(f"{scratch}/a", second)
     merge_batch(f"{scratch}/b", df)
-    a = sorted(tuple(r) for r in spark.read.parquet(latest_complete_version(spark, f"{scratch}/a")).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(latest_complete_version(spark, f"{scratch}/b")).collect())
-    assert a == b == [(1, dt.datetime(2024, 1, 5), "a2"), (2, dt.datetime(2024, 1, 2), "b"),
-                      (3, dt.datetime(2024, 1, 6), "c")]
+    a = sorted(tuple(r) for r in read_table(spark, f"{scratch}/a").select(*df.columns).collect())
+    b = sorted(tuple(r) for r in read_table(spark, f"{scratch}/b").select(*df.columns).collect())
+    assert a == b == [(1, dt.datetime(2024, 1, 5), "2024-01-01 00:00:00", "a2"),
+                      (2, dt.datetime(2024, 1, 2), "2024-01-02 00:00:00", "b"),
+                      (3, dt.datetime(2024, 1, 6), "garbled", "c")]
+    assert not [p for p in os.listdir(f"{scratch}/a") if p.startswith("_staging")]
