@@ -169,7 +169,7 @@ def ingest_gazetteer(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_snapshot_reuse(spark: SparkSession, root: str) -> DataFrame:
     places, regions = tables.places(spark, root), tables.regions(spark, root)
-    folder = stage_folder(fresh_path(spark, "stages"), "clean_gazetteer", spark, [places, regions], {})
+    folder = stage_folder(fresh_path(spark, "stages"), "clean_gazetteer", [places, regions], {})
     return materialize(spark, folder, lambda: gazetteer.clean_gazetteer(places, regions))
 
 
@@ -224,8 +224,9 @@ def ip_geolocate_roles(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_ip_blocks(spark: SparkSession, root: str) -> DataFrame:
     blocks = tables.ip_blocks(spark, root)
-    problems = iplocate.block_problems(blocks)
-    iplocate.clean_blocks(blocks, problems).write.mode("overwrite").parquet(fresh_path(spark, "ip_blocks_clean"))
+    base = fresh_path(spark, "ip_blocks")
+    problems = roundtrip(iplocate.block_problems(blocks), f"{base}/problems")
+    iplocate.clean_blocks(blocks, problems).write.mode("overwrite").parquet(f"{base}/clean")
     return problems
 
 

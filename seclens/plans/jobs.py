@@ -91,12 +91,12 @@ def enrichment_pipeline(events: DataFrame, places: DataFrame, regions: DataFrame
         lookup = gazetteer.geocode_lookup(places, regions, aliases)
         return geocode.geocode_with_aliases(events, lookup, keep=EVENT_COLUMNS)
 
-    geocoded = materialize(spark, stage_folder(out, "geocoded", spark, inputs, {}), geocoded_stage, refresh)
-    timed = materialize(spark, stage_folder(out, "timed", spark, inputs, {}),
+    geocoded = materialize(spark, stage_folder(out, "geocoded", inputs, {}), geocoded_stage, refresh)
+    timed = materialize(spark, stage_folder(out, "timed", inputs, {}),
                         lambda: with_event_time_parts(geocoded), refresh)
-    report = materialize(spark, stage_folder(out, "payload_report", spark, [events], {}),
+    report = materialize(spark, stage_folder(out, "payload_report", [events], {}),
                          lambda: payload.payload_report(events), refresh)
-    unresolved = materialize(spark, stage_folder(out, "unresolved", spark, inputs, {}),
+    unresolved = materialize(spark, stage_folder(out, "unresolved", inputs, {}),
                              lambda: geocode.geocode_unresolved(geocoded), refresh)
     return Enrichment(timed, report, unresolved)
 
@@ -117,7 +117,7 @@ def events_profile(events: DataFrame, blocks: DataFrame, out: str, refresh: bool
     """
     spark = events.sparkSession
     located = materialize(
-        spark, stage_folder(out, "located", spark, [events, blocks], {}),
+        spark, stage_folder(out, "located", [events, blocks], {}),
         lambda: iplocate.locate_roles(events.select("event_id", "attack_type", "src_ip", "dst_ip", "proxy_ip"),
                                       blocks), refresh)
     t = profile.time_range(events).select(F.unix_timestamp(F.col("earliest").cast("timestamp")).alias("earliest"),
@@ -144,7 +144,7 @@ def attack_analysis_report(events: DataFrame, blocks: DataFrame, out: str, refre
     """
     spark = events.sparkSession
     located = materialize(
-        spark, stage_folder(out, "report_located", spark, [events, blocks], {}),
+        spark, stage_folder(out, "report_located", [events, blocks], {}),
         lambda: iplocate.locate_roles(events, blocks), refresh)
     folded = flows.top_n_other(located)
     paths = cut_lineage(flows.flow_paths(folded))

@@ -54,14 +54,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def input_fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) -> str:
-    """Hash of the input files (path, size, modification time) and the parameters."""
+def input_fingerprint(frames: list[DataFrame], params: dict) -> str:
+    """Hash of the input file paths and the parameters.
+
+    Spark writers give every new file a new name, so a changed input shows up as a
+    changed path list; the paths come from the frames' file indexes, so no extra
+    request per file is made.
+    """
     parts = [repr(sorted(params.items()))]
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            fs, p = _fs(spark, f)
-            st = fs.getFileStatus(p)
-            parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+        parts.extend(sorted(df.inputFiles()))
+        parts.append("|")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
@@ -88,6 +91,6 @@ def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame]
     return spark.read.parquet(version)
 
 
-def stage_folder(root: str, stage: str, spark: SparkSession, inputs: list[DataFrame], params: dict) -> str:
+def stage_folder(root: str, stage: str, inputs: list[DataFrame], params: dict) -> str:
     """Folder for one stage's snapshots under ``root``, keyed by inputs and parameters."""
-    return f"{root.rstrip('/')}/{stage}-{input_fingerprint(spark, inputs, params)}"
+    return f"{root.rstrip('/')}/{stage}-{input_fingerprint(inputs, params)}"
