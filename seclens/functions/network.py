@@ -13,13 +13,15 @@ def ipv4_to_long(ip: Column | str) -> Column:
     """Dotted-quad text to its unsigned 32-bit value as a long.
 
     Null for null text, any other shape (spaces, IPv6, five groups) or a group above 255.
-    The groups are split once and folded, so the expression stays small wherever it
-    is inlined.
+    The text is split once (repeated uses of the split are shared by subexpression
+    elimination) and read with plain array access, so the whole parse compiles into
+    the stage's generated code.
     """
     ip = F.col(ip) if isinstance(ip, str) else ip
     groups = F.split(ip, r"\.")
-    in_range = F.forall(groups, lambda g: g.cast("int") <= 255)
-    value = F.aggregate(groups, F.lit(0).cast("long"), lambda acc, g: acc * 256 + g.cast("long"))
+    g = [F.get(groups, i).try_cast("long") for i in range(4)]
+    in_range = (g[0] <= 255) & (g[1] <= 255) & (g[2] <= 255) & (g[3] <= 255)
+    value = g[0] * 16777216 + g[1] * 65536 + g[2] * 256 + g[3]
     return F.when(ip.rlike(IPV4_PATTERN) & in_range, value)
 
 
