@@ -13,7 +13,8 @@ selection instead:
    the new band (about ``6 / accuracy`` of the old one); a bracket of one repeated
    value answers the target at once; a bracket that misses keeps the old band.
 3. The remaining bands (each at most ``band_rows`` values, or a missed bracket's
-   wider band) are ranked with one window partitioned by target.
+   wider band) are ranked with one window partitioned by band; targets sharing a
+   band (such as both neighbours of one interpolated quartile) share its ranking.
 
 All passes read only the needed columns and aggregate partially on each partition;
 only the final bands are sorted, so no task ever sees a whole column.
@@ -79,16 +80,28 @@ def _narrow(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
 
 
 def _pick(df: DataFrame, targets: list[_Target]) -> None:
+    """Rank every distinct remaining band once (targets of one column often share a
+    band) and read each target's value at its position."""
     pending = [t for t in targets if t.value is None]
     if not pending:
         return
-    members = [F.when(t.in_band(), F.struct(F.lit(t.idx).alias("target"), t.x().alias("x"),
-                                            F.lit(t.k - t.below).alias("pos"))) for t in pending]
-    bands = df.select(F.explode(F.array_compact(F.array(*members))).alias("m")).select("m.*")
-    ranked = bands.withColumn("r", F.row_number().over(Window.partitionBy("target").orderBy("x")) - 1)
-    found = {r["target"]: r["x"] for r in ranked.where(F.col("r") == F.col("pos")).select("target", "x").collect()}
+    bands: dict[tuple, list[_Target]] = {}
     for t in pending:
-        t.value = found.get(t.idx)
+        bands.setdefault((t.col, t.lo, t.hi), []).append(t)
+    members, wanted = [], []
+    for b, ((col, lo, hi), group) in enumerate(bands.items()):
+        t0 = group[0]
+        members.append(F.when(t0.in_band(), F.struct(F.lit(b).alias("band"), t0.x().alias("x"))))
+        wanted.append((F.col("band") == b) & F.col("r").isin(sorted({t.k - t.below for t in group})))
+    rows = df.select(F.explode(F.array_compact(F.array(*members))).alias("m")).select("m.*")
+    ranked = rows.withColumn("r", F.row_number().over(Window.partitionBy("band").orderBy("x")) - 1)
+    keep = wanted[0]
+    for w in wanted[1:]:
+        keep = keep | w
+    found = {(r["band"], r["r"]): r["x"] for r in ranked.where(keep).select("band", "r", "x").collect()}
+    for b, group in enumerate(bands.values()):
+        for t in group:
+            t.value = found.get((b, t.k - t.below))
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = SKETCH_ACCURACY,
