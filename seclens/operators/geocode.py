@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from seclens.functions.text import city_part, city_part_sql, state_part, state_part_sql
 from seclens.operators.common import ranked_within
 from seclens.operators.gazetteer import CLEAN_GAZETTEER_SQL, LOOKUP_PRIORITY_UNION_SQL, NAME_LOOKUP_SQL
-from seclens.runtime import bounded_broadcast
+from seclens.runtime import join_lookup
 
 
 def geocode_by_city(events: DataFrame, names: DataFrame) -> DataFrame:
     """Coordinates of the name-lookup row whose name equals the event's city exactly."""
-    lookup = bounded_broadcast(names.select(F.col("name").alias("_key"), "lat", "lon"))
+    lookup = names.select(F.col("name").alias("_key"), "lat", "lon")
     located = events.select("event_id", "geo_location", city_part("geo_location").alias("_city"))
-    return (located.join(lookup, located["_city"] == lookup["_key"], "left")
+    return (join_lookup(located, lookup, lambda e, k: e["_city"] == k["_key"])
             .select("event_id", "geo_location", "lat", "lon"))
 
 
@@ -31,10 +31,9 @@ def geocode_with_aliases(events: DataFrame, lookup: DataFrame, keep: list[str] |
     ``keep`` lists the event columns to carry (default event_id and geo_location).
     """
     keep = keep or ["event_id", "geo_location"]
-    right = bounded_broadcast(lookup.select(F.col("key").alias("_key"), "lat", "lon",
-                                            F.col("source").alias("match_source")))
+    right = lookup.select(F.col("key").alias("_key"), "lat", "lon", F.col("source").alias("match_source"))
     left = events.select(*keep, city_part("geo_location").alias("_city"))
-    return (left.join(right, left["_city"] == right["_key"], "left")
+    return (join_lookup(left, right, lambda e, k: e["_city"] == k["_key"])
             .select(*keep, "lat", "lon", "match_source"))
 
 
@@ -46,17 +45,16 @@ def geocode_city_state(events: DataFrame, cleaned: DataFrame) -> DataFrame:
     direct match first. Two equi-joins plan as hash joins, where one join with an
     OR condition would plan as a nested loop.
     """
-    places = bounded_broadcast(cleaned.select("name", "state", "geonameid", "lat", "lon"))
+    places = cleaned.select("name", "state", "geonameid", "lat", "lon")
     parts = events.select("event_id", "geo_location", city_part("geo_location").alias("_city"),
                           state_part("geo_location").alias("_state"))
     direct = places.select(F.col("name").alias("_d_name"), F.col("state").alias("_d_state"),
                            F.struct("geonameid", "lat", "lon").alias("_direct"))
     swapped = places.select(F.col("name").alias("_s_name"), F.col("state").alias("_s_state"),
                             F.struct("geonameid", "lat", "lon").alias("_swapped"))
-    joined = (parts
-              .join(direct, (parts["_city"] == direct["_d_name"]) & (parts["_state"] == direct["_d_state"]), "left")
-              .join(swapped, (parts["_state"] == swapped["_s_name"]) & (parts["_city"] == swapped["_s_state"]),
-                    "left"))
+    joined = join_lookup(parts, direct, lambda e, p: (e["_city"] == p["_d_name"]) & (e["_state"] == p["_d_state"]))
+    joined = join_lookup(joined, swapped,
+                         lambda e, p: (e["_state"] == p["_s_name"]) & (e["_city"] == p["_s_state"]))
     hit = F.coalesce(F.col("_direct"), F.col("_swapped"))
     order = (F.when(F.col("_direct").isNotNull(), F.lit("direct"))
              .when(F.col("_swapped").isNotNull(), F.lit("swapped")))
@@ -76,11 +74,11 @@ def geocode_coverage(events: DataFrame, names: DataFrame, lookup: DataFrame) ->
     Both tiers are evaluated in one pass: two broadcast lookups on the same city key
     and one aggregation.
     """
-    by_name = bounded_broadcast(names.select(F.col("name").alias("_n_key"), F.lit(True).alias("_n_hit")))
-    by_any = bounded_broadcast(lookup.select(F.col("key").alias("_a_key"), F.lit(True).alias("_a_hit")))
+    by_name = names.select(F.col("name").alias("_n_key"), F.lit(True).alias("_n_hit"))
+    by_any = lookup.select(F.col("key").alias("_a_key"), F.lit(True).alias("_a_hit"))
     rows = events.select(city_part("geo_location").alias("city"))
-    joined = (rows.join(by_name, rows["city"] == by_name["_n_key"], "left")
-              .join(by_any, rows["city"] == by_any["_a_key"], "left"))
+    joined = join_lookup(rows, by_name, lambda e, k: e["city"] == k["_n_key"])
+    joined = join_lookup(joined, by_any, lambda e, k: e["city"] == k["_a_key"])
     miss_n = F.col("_n_hit").isNull()
     miss_a = F.col("_a_hit").isNull()
     stats = joined.agg(

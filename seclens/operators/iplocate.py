@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seclens.functions.network import cidr_bounds, ipv4_to_long, ipv4_to_long_sql
 from seclens.operators.common import keep_best
-from seclens.runtime import bounded_broadcast
+from seclens.runtime import join_lookup
 
 MAX_IPV4 = 4294967295
 BUCKET_BITS = 16
@@ -83,9 +83,11 @@ def locate(df: DataFrame, ip: str, segments: DataFrame, prefix: str = "",
            bits: int = BUCKET_BITS) -> DataFrame:
     """Append ``<prefix>lat``, ``lon``, ``country`` and ``city`` for address column ``ip``.
 
-    ``segments`` comes from :func:`location_segments` (already size-checked for
-    broadcast by the caller). Unparseable, null or unlisted addresses give nulls; the
-    row count never changes.
+    ``segments`` comes from :func:`location_segments`. The join is an equi-join on
+    the address bucket with a residual range check: broadcast when the segment table
+    is within the row bound, otherwise salted, since one busy address puts a large
+    share of all events into one bucket. Unparseable, null or unlisted addresses give
+    nulls; the row count never changes.
     """
     tag = f"_{prefix or 'ip'}"
     seg = segments.select(F.col("bucket").alias(f"{tag}_bucket"), F.col("seg_start").alias(f"{tag}_s"),
@@ -93,17 +95,20 @@ def locate(df: DataFrame, ip: str, segments: DataFrame, prefix: str = "",
                           *[F.col(c).alias(f"{prefix}{c}") for c in LOCATION_COLUMNS])
     value = ipv4_to_long(ip)
     keyed = df.withColumns({f"{tag}_v": value, f"{tag}_k": F.shiftright(value, bits)})
-    cond = ((keyed[f"{tag}_k"] == seg[f"{tag}_bucket"])
-            & keyed[f"{tag}_v"].between(seg[f"{tag}_s"], seg[f"{tag}_e"]))
-    return keyed.join(seg, cond, "left").drop(f"{tag}_v", f"{tag}_k", f"{tag}_bucket", f"{tag}_s", f"{tag}_e")
+
+    def cond(events: DataFrame, lookup: DataFrame):
+        return ((events[f"{tag}_k"] == lookup[f"{tag}_bucket"])
+                & events[f"{tag}_v"].between(lookup[f"{tag}_s"], lookup[f"{tag}_e"]))
+
+    return join_lookup(keyed, seg, cond).drop(f"{tag}_v", f"{tag}_k", f"{tag}_bucket", f"{tag}_s", f"{tag}_e")
 
 
 ROLES = {"src_": "src_ip", "dst_": "dst_ip", "proxy_": "proxy_ip"}
 
 
 def prepared_segments(blocks: DataFrame) -> DataFrame:
-    """Location segments, persisted and marked for broadcast when small enough."""
-    return bounded_broadcast(location_segments(blocks))
+    """Location segments, persisted so every role's join reads them once."""
+    return location_segments(blocks).persist()
 
 
 def ip_geolocate(events: DataFrame, blocks: DataFrame, ip: str = "src_ip") -> DataFrame:

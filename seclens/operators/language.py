@@ -1,8 +1,9 @@
 """Payload language detection with a character-trigram naive Bayes model.
 
 Training is a Spark aggregation: trigram counts per language from labelled text.
-Scoring explodes each payload into its trigrams, joins the (size-checked, broadcast)
-model and sums log-probabilities per row; the per-row sums are reduced inside each
+Scoring explodes each payload into its trigrams, joins the model (broadcast under a
+checked size, salted beyond it, since common trigrams are hot keys) and sums
+log-probabilities per row; the per-row sums are reduced inside each
 task by partial aggregation, so only one small row per event and language crosses
 the shuffle.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seclens.functions.text import trigrams
-from seclens.runtime import bounded_broadcast
+from seclens.runtime import join_lookup
 
 UNKNOWN = "unknown"
 LATIN = "la"
@@ -65,11 +66,11 @@ def predict(df: DataFrame, model: TrigramModel, text: str, keep: list[str]) -> D
     gives 'unknown'. Scores are rounded before the choice so that ties resolve to the
     alphabetically first language.
     """
-    model_table = bounded_broadcast(model.table)
+    model_table = model.table.withColumnRenamed("tri", "_tri")
     row = df.select(F.monotonically_increasing_id().alias("_rid"), *keep, F.col(text).alias("_text"))
     grams = row.select("_rid", *keep, (F.coalesce(F.length("_text"), F.lit(0)) == 0).alias("_empty"),
                        F.explode_outer(trigrams("_text")).alias("tri"))
-    scored = grams.join(model_table, "tri", "left")
+    scored = join_lookup(grams, model_table, lambda g, m: g["tri"] == m["_tri"])
     k = len(model.langs)
     sums = scored.groupBy("_rid").agg(
         *[F.first(c).alias(c) for c in keep], F.first("_empty").alias("_empty"),

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest dimension table (in rows) that is shipped to every executor as a broadcast.
-# Above it the join falls back to a shuffle join on the key, which AQE may still
-# convert or split when a key is skewed.
+# Above it, lookup joins fall back to a salted shuffle join (see join_lookup).
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Number of salts a hot join key is spread over when a lookup is too large to broadcast.
+JOIN_SALTS = 32
+
 
 def workspace(spark: SparkSession) -> str:
     """Shared folder for stage tables and stream checkpoints.
@@ -38,15 +40,40 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{workspace(spark)}/seclens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count.
 
     The side is persisted first so that the count and the join read the same
     computed rows instead of building the dimension twice.
     """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     df = df.persist()
     n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= limit else df
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, cond, how: str = "left", max_rows: int | None = None,
+                salts: int | None = None, seed: int = 29) -> DataFrame:
+    """Join a large frame to a lookup table on ``cond(big, lookup)``.
+
+    Under the row bound the lookup is broadcast and the join is map-only. Above it
+    the join shuffles, and because one key can carry a large share of the big side
+    (a hot address or city, or all null keys), the big side gets a seeded random salt
+    per row and the lookup is replicated once per salt; the salt joins as an extra
+    key, so a hot key is spread over ``salts`` tasks while every row still meets
+    every lookup row of its key exactly once. The seeded salt is recomputed
+    identically when a task is retried.
+    """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    n_salts = JOIN_SALTS if salts is None else salts
+    lookup = lookup.persist()
+    if lookup.count() <= limit:
+        small = F.broadcast(lookup)
+        return big.join(small, cond(big, small), how)
+    salted = big.withColumn("_salt_big", F.floor(F.rand(seed) * n_salts).cast("int"))
+    spread = lookup.withColumn("_salt_lookup", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    joined = salted.join(spread, cond(salted, spread) & (salted["_salt_big"] == spread["_salt_lookup"]), how)
+    return joined.drop("_salt_big", "_salt_lookup")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
