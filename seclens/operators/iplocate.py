@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seclens.functions.network import cidr_bounds, ipv4_to_long, ipv4_to_long_sql
 from seclens.operators.common import keep_best
-from seclens.runtime import join_lookup
+from seclens.runtime import fits_broadcast, join_lookup
 
 MAX_IPV4 = 4294967295
 BUCKET_BITS = 16
@@ -80,14 +80,15 @@ def location_segments(blocks: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
 
 
 def locate(df: DataFrame, ip: str, segments: DataFrame, prefix: str = "",
-           bits: int = BUCKET_BITS) -> DataFrame:
+           bits: int = BUCKET_BITS, small: bool | None = None) -> DataFrame:
     """Append ``<prefix>lat``, ``lon``, ``country`` and ``city`` for address column ``ip``.
 
     ``segments`` comes from :func:`location_segments`. The join is an equi-join on
     the address bucket with a residual range check: broadcast when the segment table
     is within the row bound, otherwise salted, since one busy address puts a large
     share of all events into one bucket. Unparseable, null or unlisted addresses give
-    nulls; the row count never changes.
+    nulls; the row count never changes. ``small`` passes an earlier size check of
+    ``segments``.
     """
     tag = f"_{prefix or 'ip'}"
     seg = segments.select(F.col("bucket").alias(f"{tag}_bucket"), F.col("seg_start").alias(f"{tag}_s"),
@@ -100,7 +101,7 @@ def locate(df: DataFrame, ip: str, segments: DataFrame, prefix: str = "",
         return ((events[f"{tag}_k"] == lookup[f"{tag}_bucket"])
                 & events[f"{tag}_v"].between(lookup[f"{tag}_s"], lookup[f"{tag}_e"]))
 
-    return join_lookup(keyed, seg, cond).drop(f"{tag}_v", f"{tag}_k", f"{tag}_bucket", f"{tag}_s", f"{tag}_e")
+    return join_lookup(keyed, seg, cond, small=small).drop(f"{tag}_v", f"{tag}_k", f"{tag}_bucket", f"{tag}_s", f"{tag}_e")
 
 
 ROLES = {"src_": "src_ip", "dst_": "dst_ip", "proxy_": "proxy_ip"}
@@ -113,7 +114,8 @@ def prepared_segments(blocks: DataFrame) -> DataFrame:
 
 def ip_geolocate(events: DataFrame, blocks: DataFrame, ip: str = "src_ip") -> DataFrame:
     """Locate one address column of every event row."""
-    located = locate(events.select("event_id", ip), ip, prepared_segments(blocks))
+    segments = prepared_segments(blocks)
+    located = locate(events.select("event_id", ip), ip, segments, small=fits_broadcast(segments))
     return located.select("event_id", ip, *LOCATION_COLUMNS)
 
 
@@ -122,9 +124,10 @@ def locate_roles(events: DataFrame, blocks: DataFrame, roles: dict[str, str] | N
     against the same segment table, all pipelined in a single stage."""
     roles = roles or ROLES
     segments = prepared_segments(blocks)
+    small = fits_broadcast(segments)
     out = events
     for prefix, col in roles.items():
-        out = locate(out, col, segments, prefix)
+        out = locate(out, col, segments, prefix, small=small)
     return out
 
 

@@ -52,8 +52,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
+def fits_broadcast(lookup: DataFrame, max_rows: int | None = None) -> bool:
+    """Persist ``lookup`` and check its row count against the broadcast bound."""
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return lookup.persist().count() <= limit
+
+
 def join_lookup(big: DataFrame, lookup: DataFrame, cond, how: str = "left", max_rows: int | None = None,
-                salts: int | None = None, seed: int = 29) -> DataFrame:
+                salts: int | None = None, seed: int = 29, small: bool | None = None) -> DataFrame:
     """Join a large frame to a lookup table on ``cond(big, lookup)``.
 
     Under the row bound the lookup is broadcast and the join is map-only. Above it
@@ -62,12 +68,14 @@ def join_lookup(big: DataFrame, lookup: DataFrame, cond, how: str = "left", max_
     per row and the lookup is replicated once per salt; the salt joins as an extra
     key, so a hot key is spread over ``salts`` tasks while every row still meets
     every lookup row of its key exactly once. The seeded salt is recomputed
-    identically when a task is retried.
+    identically when a task is retried. ``small`` passes an earlier size check of the
+    same lookup (see :func:`fits_broadcast`) so several joins against one table check
+    it once.
     """
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     n_salts = JOIN_SALTS if salts is None else salts
-    lookup = lookup.persist()
-    if lookup.count() <= limit:
+    if small is None:
+        small = fits_broadcast(lookup, max_rows)
+    if small:
         small = F.broadcast(lookup)
         return big.join(small, cond(big, small), how)
     salted = big.withColumn("_salt_big", F.floor(F.rand(seed) * n_salts).cast("int"))
