@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from seclens.functions import packets as P
 from seclens.functions.encoders import ephemeral_port, indicator, ordinal, SEVERITY_CODES
