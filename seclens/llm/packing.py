@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
+from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,45 +25,47 @@ from seclens.llm.common import running_total, stored
 
 CAPACITY = 1024
 END_ID = 2
-CACHED_WORDS = 400_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLAN = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, each bigint, first_offset bigint"
 
-# A blank that follows white space; elsewhere a blank always begins a new token.
-BLANK_AFTER_SPACE = re.compile(r"\s ")
+LATIN = re.compile(r"[\t\n\r -~\xA1-\u024F]*")
 
+# How byte-level vocabularies split a text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class WordIds(dict):
-    """Token ids of a blank and the word after it, as little-endian unsigned 32-bit numbers.
 
-    The tokenizer splits a text at every blank that follows a visible character before it merges
-    bytes, so a text's ids are its words' ids in a row. Most words repeat, and are encoded once.
+class TextIds:
+    """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
+
+    Texts in Latin letters go through a faster encoder if the vocabulary also lies beside the
+    tokenizer as a .tiktoken file of ranks; it gives the same ids.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.fast = rank_encoder(os.path.splitext(path)[0] + ".tiktoken")
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        if self.fast and LATIN.fullmatch(text) and not any(s in text for s in self.special):
+            ids = self.fast(text)
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) < 40:
-            self[word] = ids
-        return ids
+def rank_encoder(path: str) -> Callable[[str], list[int]] | None:
+    """Encoder over a file of base64 tokens and their ranks, or None if there is no such file."""
+    if not os.path.exists(path):
+        return None
+    import tiktoken
 
-    def text_ids(self, text: str) -> bytes:
-        if BLANK_AFTER_SPACE.search(text):
-            return self.encode(text)
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+    with open(path, "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -78,12 +82,12 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encoder = TextIds(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = words.text_ids(text.as_py() or "") + end
+                ids = encoder.encode(text.as_py() or "") + end
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
