@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclens.llm import embeddings, language_id, language_model, lines, mixing, packing, quality, simhash
+from seclens.llm import embeddings, language_id, language_model, lines, mixing, packing, quality, simhash, substrings
 from seclens.sources.tables import table
 
 
@@ -26,6 +26,14 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(documents(spark, root))
 
 
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats strings of 50 bytes of earlier documents, and a digest of the rest."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return substrings.remove_repeats(documents(spark, root)).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat earlier lines of the corpus, and how many went."""
     return lines.drop_repeated_lines(documents(spark, root)).select("doc_id", "text", "removed_lines")
