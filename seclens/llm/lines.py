@@ -9,7 +9,8 @@ pairs are formed within a group.
 
 Two steps keep the number of variants down without losing a pair. Equal lines are counted first
 and only the earliest goes on. And a single edit leaves the first or the second half of a line
-as it was, so only lines that share half of themselves with another line emit variants.
+as it was, so only lines that share half of themselves with another line of about their length emit
+variants.
 
 All steps are DataFrame operations.
 """
@@ -29,18 +30,17 @@ PLACE = ["doc_id", "digest", "line_no"]
 
 
 def line_table(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line of at least ``min_chars`` characters, lower-cased and trimmed, with its place and hash."""
+    """Every line of at least ``min_chars`` characters, trimmed, with its place and hash."""
     split = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return (split.withColumn("line", F.lower(F.btrim("line", F.lit(" \t\r"))))
+    return (split.withColumn("line", F.btrim("line", F.lit(" \t\r")))
             .filter(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line")))
 
 
 def half_keys(line: Column) -> Column:
-    """Hashes of the line's first and second half, once for each length that the halves of a neighbour may have."""
+    """Hashes of the line's first and second half, with its length, as lines one character shorter and longer cut them too."""
     size = F.char_length(line)
-    cuts = [F.floor(n / (2 * HALF_STEP)).cast("int") * HALF_STEP for n in (size - 1, size)]
-    return F.array_distinct(F.array(*[F.xxhash64(F.lit(side), cut, part(line, cut)) for cut in cuts
-                                      for side, part in ((0, F.left), (1, F.right))]))
+    return F.array(*[F.xxhash64(F.lit(side), least, part(line, F.floor(least / (2 * HALF_STEP)).cast("int") * HALF_STEP))
+                     for least in (size - 1, size) for side, part in ((0, F.left), (1, F.right))])
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without lines that repeat an earlier line of the corpus, and removed_lines, their number.
 
-    Earlier means a smaller doc_id, or further up in the same document. Lines are compared in lower case and
+    Earlier means a smaller doc_id, or further up in the same document. Lines are compared
     trimmed; a line repeats another if they differ by one inserted, deleted or replaced character at most.
     Lines of fewer than ``min_chars`` characters always stay. The lines left keep their order and wording; a text
     that loses every line becomes empty, and a null text stays null. All columns of ``docs`` stay; where one is
@@ -121,11 +121,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     rows = max(removed.count(), 1)
     small = maybe_broadcast(removed, 48 + 4 * lines_gone // rows)
     whole = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("doc"))
-    lines = F.split("doc.text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
-    count = F.coalesce(F.size("gone"), F.lit(0))
-    return (whole.join(small, ["doc_id", "digest"], "left").withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
-            .select(F.col("doc").withField("text", text).withField("removed_lines", F.when(F.col("gone").isNull(), 0)
-                                                                    .otherwise(count)).alias("doc")).select("doc.*"))
+
+    def rest(text: Column) -> Column:
+        # The array of one binds the lines once for all steps inside.
+        both = F.array(F.struct(F.split(text, "\n").alias("lines"), F.col("gone").alias("gone")))
+        return F.transform(both, lambda b: F.array_join(F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(b["lines"]) - 1), b["gone"]),
+            lambda i: F.get(b["lines"], i)), "\n"))[0]
+
+    untouched = F.col("gone").isNull()
+    text = F.when(untouched, F.col("doc.text")).otherwise(rest(F.col("doc.text")))
+    count = F.when(untouched, 0).otherwise(F.size("gone"))
+    return (whole.join(small, ["doc_id", "digest"], "left")
+            .select(F.col("doc").withField("text", text).withField("removed_lines", count).alias("doc")).select("doc.*"))
