@@ -16,6 +16,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress, repeat
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,9 @@ from seclens.llm.words import count_words, words_of
 MIN_SHARE = 4e-6
 ORDER = 3
 DISCOUNT = 0.5
-# Token pairs that a task holds before it counts them.
-HELD_PAIRS = 2_000_000
+# Word numbers that a task turns into pairs at once, and pairs that it holds before it counts them.
+HELD_WORDS = 200_000
+HELD_PAIRS = 4_000_000
 
 
 @dataclass
@@ -50,8 +53,8 @@ class Automaton:
     fail: list[int] = field(default_factory=lambda: [0])
 
     def numbers(self, text: bytes | None) -> tuple[list[bytes], list[int]]:
-        words, known = [*words_of(text), b""], self.words.get
-        return words, [known(w, 0) for w in words]
+        words = [*words_of(text), b""]
+        return words, list(map(self.words.get, words, repeat(0)))
 
     def contexts(self, numbers: np.ndarray) -> np.ndarray:
         """For each place, the n-gram of the longest kept order that ends there; 0 if there is none."""
@@ -95,6 +98,12 @@ def count_next(docs: DataFrame, model: Automaton) -> DataFrame:
     """How often each frequent word follows each n-gram of the longest order that the model keeps: pair, n."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def pairs_of(run: list[int]) -> np.ndarray:
+        numbers = np.array(run, np.int64)
+        before, word = shared.value.contexts(numbers)[:-1], numbers[1:]
+        fit = (before > 0) & (word > 0)
+        return (before[fit] << 32) | word[fit]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
@@ -104,13 +113,16 @@ def count_next(docs: DataFrame, model: Automaton) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
 
         for batch in batches:
+            run: list[int] = []  # many texts in a row, with another word between them
             for text in batch.column(0).cast(pa.binary()):
-                numbers = np.array(shared.value.numbers(text.as_py())[1], np.int64)
-                before, word = shared.value.contexts(numbers)[:-1], numbers[1:]
-                fit = (before > 0) & (word > 0)
-                held.append((before[fit] << 32) | word[fit])
+                run += shared.value.numbers(text.as_py())[1]
+                run.append(0)
+                if len(run) > HELD_WORDS:
+                    held.append(pairs_of(run))
+                    run = []
                 if sum(map(len, held)) > HELD_PAIRS:
                     yield rows()
+            held.append(pairs_of(run))
         yield rows()
 
     return docs.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -196,7 +208,7 @@ def score(docs: DataFrame, learn_from: Column, min_share: float = MIN_SHARE, ord
             rows = []
             for text in batch.column(1).cast(pa.binary()):
                 words, numbers = model.numbers(text.as_py())
-                rare = Counter(w for w, i in zip(words, numbers) if not i)
+                rare = Counter(compress(words, map(not_, numbers)))
                 rows.append((len(words), len(words) - rare.total(), float(known[numbers].sum()), model.walk(numbers),
                              list(rare), list(rare.values())))
             columns = list(zip(*rows)) or [()] * 6
