@@ -26,7 +26,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     costs at most the tasks that read the table.
     """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -30,6 +30,9 @@ FILTER_BITS = 1 << 28
 # Bytes of text that are hashed at once.
 CHUNK_BYTES = 1 << 20
 
+# Runs of a stretch's windows and the smallest doc_id that holds each of them.
+PARTS = "array<struct<begin: bigint, end: bigint, owner: bigint>>"
+
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -116,15 +119,16 @@ def first_owners(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         offsets = np.searchsorted(row[runs], np.arange(len(sizes) + 1)).astype(np.int32)
         parts = pa.StructArray.from_arrays([pa.array(inner[runs]), pa.array(inner[ends] + width), pa.array(least[runs])],
                                            ["begin", "end", "owner"])
-        yield pa.RecordBatch.from_arrays([table.column("key").combine_chunks(), stretch, pa.ListArray.from_arrays(offsets, parts)],
-                                         ["key", "stretch", "parts"])
+        yield pa.RecordBatch.from_arrays([table.column("key").combine_chunks(), table.column("mark").combine_chunks(),
+                                          pa.ListArray.from_arrays(offsets, parts)], ["key", "mark", "parts"])
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Byte spans of each document that repeat documents with a smaller doc_id: doc_id, digest of the text, spans.
 
     Spans have begin and end (exclusive), may overlap and come in no order. Documents without any are left out. Texts count
-    as UTF-8 bytes, and matches never cross documents. Equal stretches of many documents are resolved once.
+    as UTF-8 bytes, and matches never cross documents. Equal stretches of many documents are resolved once, and the text of a stretch is only
+    needed where different stretches have the same key.
     """
     shared = docs.sparkSession.sparkContext.broadcast(shared_key_bits(docs, width, filter_bits))
 
@@ -152,14 +156,22 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
         return pa.RecordBatch.from_arrays(columns, ["key", "stretch", "doc_id", "digest", "at"])
 
     found = stored(docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(
-        candidates, "key bigint, stretch binary, doc_id bigint, digest bigint, at bigint"), "stretches")
-    resolved = (found.groupBy("key", "stretch").agg(F.min("doc_id").alias("owner"))
-                .repartition("key").sortWithinPartitions("key")
-                .mapInArrow(lambda batches: first_owners(batches, width),
-                            "key bigint, stretch binary, parts array<struct<begin: bigint, end: bigint, owner: bigint>>"))
+        candidates, "key bigint, stretch binary, doc_id bigint, digest bigint, at bigint")
+        .withColumns({"mark": F.xxhash64("stretch"), "size": F.length("stretch").cast("long")}), "stretches")
+    owned = stored(found.groupBy("key", "mark").agg(F.min("doc_id").alias("owner"), F.min("size").alias("size")), "owned")
+    several = stored(owned.groupBy("key").agg(F.min("mark").alias("least"), F.max("mark").alias("most"))
+                     .filter("least <> most").select("key"), "keys-of-several")
+    unlike = found.join(maybe_broadcast(several, 16), "key", "left_semi").groupBy("key", "mark").agg(
+        F.min("doc_id").alias("owner"), F.min("stretch").alias("stretch"))
+    resolved = (unlike.repartition("key").sortWithinPartitions("key")
+                .mapInArrow(lambda batches: first_owners(batches, width), f"key bigint, mark bigint, parts {PARTS}"))
+    alone = owned.join(several, "key", "left_anti").select(
+        "key", "mark", F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"), "owner")).cast(PARTS)
+        .alias("parts"))
     spans = F.transform(F.filter("parts", lambda p: p["owner"] < F.col("doc_id")), lambda p: F.struct(
         (p["begin"] + F.col("at")).alias("begin"), (p["end"] + F.col("at")).alias("end")))
-    return (found.join(stored(resolved, "resolved-stretches"), ["key", "stretch"])
+    parts = stored(resolved.unionByName(alone), "resolved-stretches")
+    return (found.select("key", "mark", "doc_id", "digest", "at").join(parts, ["key", "mark"])
             .select("doc_id", "digest", spans.alias("spans")).filter(F.size("spans") > 0)
             .groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
