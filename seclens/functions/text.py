@@ -58,17 +58,16 @@ def ua_platform(ua: Column | str) -> Column:
 def char_entropy(text: Column | str) -> Column:
     """Shannon entropy, in bits, of the code-point distribution of the text.
 
-    H = log2 N - sum(n_c log2 n_c) / N over the distinct code points c. Each distinct
-    code point is counted with one native ``replace`` over the text, so the lambda
-    steps run over the (small) set of distinct characters, never over every
-    character, and the row never leaves its task. Empty text gives 0 and null gives
-    null.
+    H = log2 N - sum(n_c log2 n_c) / N over the distinct code points c. The characters are
+    sorted, and each run of equal ones gives one n_c, so the cost does not depend on how
+    varied the text is, and the row never leaves its task. Empty text gives 0 and null
+    gives null.
     """
     t = _c(text)
     n = F.length(t)
-    distinct = F.array_distinct(F.split(t, ""))
-    counts = F.transform(distinct, lambda ch: (n - F.length(F.replace(t, ch, F.lit("")))).cast("double"))
-    nlogn = F.aggregate(counts, F.lit(0.0), lambda acc, c: acc + c * F.log2(c))
+    in_order = F.array_join(F.array_sort(F.split(t, "")), "")
+    runs = F.regexp_extract_all(in_order, F.lit(r"(?s)(.)\1*"), F.lit(0))
+    nlogn = F.aggregate(runs, F.lit(0.0), lambda acc, run: acc + F.length(run) * F.log2(F.length(run)))
     return F.when(n == 0, F.lit(0.0)).otherwise(F.log2(n) - nlogn / n)
 
 

@@ -4,12 +4,13 @@ the final tallies, which aggregate partially before their one small shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclens.functions import packets as P
 from seclens.functions.text import (FILLER_MARKERS, FILLER_MIN_HITS, char_entropy, filler_hits, ua_platform,
                                     ua_product, ua_version)
+from seclens.sources.storage import write_counted
 
 
 def payload_report(events: DataFrame) -> DataFrame:
@@ -59,9 +60,26 @@ def payload_filler_flag(events: DataFrame, min_hits: int = FILLER_MIN_HITS) -> D
     return events.select("event_id", hits.alias("marker_hits"), (hits >= min_hits).alias("is_filler"))
 
 
-def filler_tally(flags: DataFrame) -> DataFrame:
-    """Number of rows per filler flag value (true, false, null)."""
-    return flags.groupBy("is_filler").agg(F.count(F.lit(1)).alias("n"))
+def filler_tally(is_filler: Column) -> dict[str, Column]:
+    """Counts of rows that are filler, are not, and have no payload."""
+    return {"filler": F.count_if(is_filler), "no_filler": F.count_if(~is_filler), "no_payload": F.count_if(is_filler.isNull())}
+
+
+def store_filler_flags(events: DataFrame, path: str) -> DataFrame:
+    """Write the filler flags to ``path`` with their tally beside them, and return the stored flags."""
+    write_counted(payload_filler_flag(events), path, **filler_tally(F.col("is_filler")))
+    return events.sparkSession.read.parquet(path)
+
+
+def store_payload_report(events: DataFrame, path: str) -> DataFrame:
+    """Write the payload report to ``path`` and return the stored rows.
+
+    Counts of valid and invalid headers and of filler payloads are taken on the way and stored beside it.
+    """
+    is_filler = filler_hits("payload") >= FILLER_MIN_HITS
+    write_counted(payload_report(events), path, valid=F.count_if("valid_headers"), invalid=F.count_if(~F.col("valid_headers")),
+                  **filler_tally(is_filler))
+    return events.sparkSession.read.parquet(path)
 
 
 def payload_entropy(events: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ selection instead:
 
 1. Every target starts with the whole column as its band.
 2. While a band holds more than ``band_rows`` values, one pass computes a mergeable
-   quantile sketch of each open band and brackets the target's rank inside it with
-   a margin of a few times the sketch's error; a second pass counts, exactly, the
-   values below and inside each new bracket. A bracket that holds the rank becomes
-   the new band (about ``6 / accuracy`` of the old one); a bracket of one repeated
-   value answers the target at once; a bracket that misses keeps the old band.
-3. The remaining bands (each at most ``band_rows`` values, or a missed bracket's
-   wider band) are ranked with one window partitioned by band; targets sharing a
-   band (such as both neighbours of one interpolated quartile) share its ranking.
+   quantile sketch of each open band and takes two of its values that bracket the
+   target's rank with a margin of a few times the sketch's error; a second pass
+   counts, exactly, the values below, at and between the two. If the rank falls on
+   one of them, it is answered; otherwise the values between, below or above become
+   the new band. Each round therefore answers a target or takes at least one value
+   out of its band, however often values repeat.
+3. The remaining bands (each at most ``band_rows`` values) are ranked with one window
+   partitioned by band; targets sharing a band (such as both neighbours of one
+   interpolated quartile) share its ranking.
 
 All passes read only the needed columns and aggregate partially on each partition;
 only the final bands are sorted, so no task ever sees a whole column.
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
 BAND_ROWS = 200_000
-MAX_ROUNDS = 8
 
 
 class _Target:
@@ -40,16 +40,17 @@ class _Target:
         self.below = 0
         self.size = n
         self.value: float | None = None
-        self.stuck = False
 
     def x(self) -> Column:
         return F.col(self.col).cast("double")
 
     def in_band(self) -> Column:
-        return self.x().isNotNull() if self.lo is None else self.x().between(self.lo, self.hi)
+        inside = self.x().isNotNull()
+        inside = inside if self.lo is None else inside & (self.x() > self.lo)
+        return inside if self.hi is None else inside & (self.x() < self.hi)
 
     def open(self, band_rows: int) -> bool:
-        return self.value is None and not self.stuck and self.size > band_rows
+        return self.value is None and self.size > band_rows
 
 
 def _narrow(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
@@ -63,20 +64,25 @@ def _narrow(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
     counts = []
     for t in targets:
         lo, hi = brackets[f"b{t.idx}"]
-        counts.append(F.count_if(t.x() < lo).alias(f"below{t.idx}"))
-        counts.append(F.count_if(t.x().between(lo, hi)).alias(f"in{t.idx}"))
+        for name, part in (("below", t.x() < lo), ("low", t.x() == lo), ("between", (t.x() > lo) & (t.x() < hi)),
+                           ("high", t.x() == hi)):
+            counts.append(F.count_if(t.in_band() & part).alias(f"{name}{t.idx}"))
     row = df.agg(*counts).first()
     for t in targets:
         lo, hi = brackets[f"b{t.idx}"]
-        below, inside = row[f"below{t.idx}"], row[f"in{t.idx}"]
-        if not below <= t.k < below + inside:
-            t.stuck = True
-        elif lo == hi:
+        below, low, between, high = (row[f"{name}{t.idx}"] for name in ("below", "low", "between", "high"))
+        rank = t.k - t.below
+        if rank < below:
+            t.hi, t.size = lo, below
+        elif rank < below + low:
             t.value = lo
-        elif inside >= t.size:
-            t.stuck = True
+        elif lo == hi or rank >= below + low + between + high:
+            past = below + low + (0 if lo == hi else between + high)
+            t.lo, t.below, t.size = hi, t.below + past, t.size - past
+        elif rank < below + low + between:
+            t.lo, t.hi, t.below, t.size = lo, hi, t.below + below + low, between
         else:
-            t.lo, t.hi, t.below, t.size = lo, hi, below, inside
+            t.value = hi
 
 
 def _pick(df: DataFrame, targets: list[_Target]) -> None:
@@ -116,10 +122,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
         for p in probs if n else []:
             for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1))):
                 targets.setdefault((c, k), _Target(len(targets), c, k, n))
-    for _ in range(MAX_ROUNDS):
-        open_targets = [t for t in targets.values() if t.open(band_rows)]
-        if not open_targets:
-            break
+    while open_targets := [t for t in targets.values() if t.open(band_rows)]:
         _narrow(df, open_targets, accuracy)
     _pick(df, list(targets.values()))
     out = {}

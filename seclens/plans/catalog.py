@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seclens.operators import (delivery, encode, flows, gazetteer, geocode, iplocate, language, model, payload,
                                profile, timeseries)
 from seclens.plans import jobs
-from seclens.runtime import cut_lineage, fresh_path
+from seclens.runtime import cut_lineage, fresh_path, workspace
 from seclens.sources import tables
 from seclens.sources.events import ingest_events as ingest_typed
 from seclens.sources.events import run_ingest
@@ -169,7 +169,8 @@ def ingest_gazetteer(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_snapshot_reuse(spark: SparkSession, root: str) -> DataFrame:
     places, regions = tables.places(spark, root), tables.regions(spark, root)
-    folder = stage_folder(fresh_path(spark, "stages"), "clean_gazetteer", [places, regions], {})
+    params = {"country": gazetteer.TARGET_COUNTRY, "max_population": gazetteer.POPULATION_CAP}
+    folder = stage_folder(f"{workspace(spark)}/seclens/stages", "clean_gazetteer", [places, regions], params)
     return materialize(spark, folder, lambda: gazetteer.clean_gazetteer(places, regions))
 
 
@@ -206,7 +207,7 @@ def top_unresolved(spark: SparkSession, root: str) -> DataFrame:
 def event_enrichment(spark: SparkSession, root: str) -> DataFrame:
     result = jobs.enrichment_pipeline(_events(spark, root), tables.places(spark, root),
                                       tables.regions(spark, root), tables.place_aliases(spark, root),
-                                      fresh_path(spark, "enrichment"))
+                                      f"{workspace(spark)}/seclens/enrichment")
     return result.events
 
 
@@ -283,8 +284,7 @@ def source_country_attack_share(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_report(spark: SparkSession, root: str) -> DataFrame:
     events = _events(spark, root)
-    stored = roundtrip(payload.payload_report(events), fresh_path(spark, "payload_report"))
-    return stored
+    return payload.store_payload_report(events, fresh_path(spark, "payload_report"))
 
 
 def packet_header_check(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +305,7 @@ def split_valid_packets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_filler_flag(spark: SparkSession, root: str) -> DataFrame:
-    return payload.payload_filler_flag(_events(spark, root))
+    return payload.store_filler_flags(_events(spark, root), fresh_path(spark, "filler_flags"))
 
 
 def payload_entropy(spark: SparkSession, root: str) -> DataFrame:

@@ -86,17 +86,18 @@ def enrichment_pipeline(events: DataFrame, places: DataFrame, regions: DataFrame
     """
     spark = events.sparkSession
     inputs = [events, places, regions, aliases]
+    params = {"country": gazetteer.TARGET_COUNTRY, "max_population": gazetteer.POPULATION_CAP}
 
     def geocoded_stage() -> DataFrame:
         lookup = gazetteer.geocode_lookup(places, regions, aliases)
         return geocode.geocode_with_aliases(events, lookup, keep=EVENT_COLUMNS)
 
-    geocoded = materialize(spark, stage_folder(out, "geocoded", inputs, {}), geocoded_stage, refresh)
-    timed = materialize(spark, stage_folder(out, "timed", inputs, {}),
+    geocoded = materialize(spark, stage_folder(out, "geocoded", inputs, params), geocoded_stage, refresh)
+    timed = materialize(spark, stage_folder(out, "timed", inputs, params),
                         lambda: with_event_time_parts(geocoded), refresh)
     report = materialize(spark, stage_folder(out, "payload_report", [events], {}),
                          lambda: payload.payload_report(events), refresh)
-    unresolved = materialize(spark, stage_folder(out, "unresolved", inputs, {}),
+    unresolved = materialize(spark, stage_folder(out, "unresolved", inputs, params),
                              lambda: geocode.geocode_unresolved(geocoded), refresh)
     return Enrichment(timed, report, unresolved)
 
@@ -145,7 +146,7 @@ def attack_analysis_report(events: DataFrame, blocks: DataFrame, out: str, refre
     spark = events.sparkSession
     located = materialize(
         spark, stage_folder(out, "report_located", [events, blocks], {}),
-        lambda: iplocate.locate_roles(events, blocks), refresh)
+        lambda: iplocate.locate_roles(events.drop("payload", "source_file", "user_info", "device_info", "geo_location"), blocks), refresh)
     folded = flows.top_n_other(located)
     paths = cut_lineage(flows.flow_paths(folded))
     nodes = flows.flow_nodes(paths)

@@ -9,12 +9,14 @@ also written to a quarantine table with their raw text, for review.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seclens.functions.times import event_time, event_time_sql
+from seclens.sources.storage import first_line, write_counted
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -115,29 +117,35 @@ class IngestReport:
 def run_ingest(raw: DataFrame, table_path: str, quarantine_path: str) -> IngestReport:
     """Write the typed table and the quarantine table; report both row counts.
 
-    The counts are read from the written tables, so they describe what was stored.
+    The counts are taken while the table is written, and stored beside it.
     """
     spark = raw.sparkSession
     ingested = ingest_events(raw)
-    ingested.write.mode("overwrite").parquet(table_path)
+    counts = write_counted(ingested, table_path, loaded=F.count(F.lit(1)), quarantined=F.count_if(
+        F.col("ts").isNotNull() & F.col("event_time").isNull()))
     stored = spark.read.parquet(table_path)
     quarantined(stored).write.mode("overwrite").parquet(quarantine_path)
-    counts = stored.agg(F.count(F.lit(1)).alias("loaded"),
-                        F.count_if(F.col("ts").isNotNull() & F.col("event_time").isNull()).alias("bad")).first()
-    return IngestReport(counts["loaded"], counts["bad"], table_path, quarantine_path)
+    return IngestReport(counts["loaded"], counts["quarantined"], table_path, quarantine_path)
 
 
 def read_events_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None,
                     null_tokens: list[str] | None = None) -> DataFrame:
-    """Read a headed event CSV: quoted newlines kept, columns bound by header name.
+    """Read headed event CSVs: quoted newlines kept, columns bound by header name.
+
+    ``path`` is a file or a folder of files. Files may differ in the order and choice of their
+    columns: those with equal header lines are read together.
 
     Every field is read as text first so that the declared types are applied by
     name, never by position. A multi-line CSV cannot be split, so large logs should
     be converted to Parquet once with :func:`run_ingest`.
     """
     headers = CSV_HEADERS if headers is None else headers
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).csv(path))
+    by_header: dict[str, list[str]] = {}
+    for name in spark.read.text(path).inputFiles():
+        by_header.setdefault(first_line(spark, name), []).append(name)
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("inferSchema", False))
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(reader.csv, by_header.values()))
     renamed = raw.withColumnsRenamed({h: c for h, c in headers.items() if h in raw.columns})
     return typed_events(renamed, null_tokens=null_tokens)
 

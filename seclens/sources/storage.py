@@ -13,7 +13,7 @@ import hashlib
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -25,6 +25,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, **counts: Column) -> dict[str, int]:
+    """Replace the table at ``path`` with ``df`` and count its rows as they are written.
+
+    ``counts`` are aggregate expressions by name. Their values are returned, and stored as
+    a table of (name, n) at ``path`` followed by ``_counts``.
+    """
+    seen = Observation()
+    write_table(df.observe(seen, *[c.alias(name) for name, c in counts.items()]), path)
+    found = {name: seen.get[name] for name in counts}
+    write_table(df.sparkSession.createDataFrame(list(found.items()), "name string, n bigint"), f"{path}_counts")
+    return found
+
+
 def roundtrip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the stored rows."""
     write_table(df, path)
@@ -37,6 +50,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def first_line(spark: SparkSession, uri: str) -> str:
+    """First line of a text file, read without the rest of it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path), "UTF-8"))
+    try:
+        return lines.readLine() or ""
+    finally:
+        lines.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -54,16 +79,21 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def _file_state(spark: SparkSession, uri: str) -> str:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return f"{uri} {status.getLen()} {status.getModificationTime()}"
+
+
 def input_fingerprint(frames: list[DataFrame], params: dict) -> str:
-    """Hash of the input file paths and the parameters.
+    """Hash of the input files' paths, lengths and modification times and the parameters.
 
-    Spark writers give every new file a new name, so a changed input shows up as a
-    changed path list; the paths come from the frames' file indexes, so no extra
-    request per file is made.
+    A file rewritten in place under its old name therefore counts as a changed input.
     """
     parts = [repr(sorted(params.items()))]
     for df in frames:
-        parts.extend(sorted(df.inputFiles()))
+        parts.extend(_file_state(df.sparkSession, name) for name in sorted(df.inputFiles()))
         parts.append("|")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 

@@ -1,15 +1,15 @@
 """Keyed upsert of delivered events into a stored table.
 
-The stored table is partitioned by event day (the day of the parsed event time, or
-``unparsed``). Every delivery of one event carries the same event time, so an event
-always lives in one partition, and a batch of recent deliveries touches only a few
-partitions. Merging a batch reads just those partitions (partition pruning), unions
-the batch and keeps, per ``event_id``, the row with the latest ``received_at`` in one
-``max_by`` aggregation. The merged partitions are staged first and then swapped in
-with dynamic partition overwrite, so the table is never overwritten while the merge
-reads it. The choice depends only on the rows, not on their order: re-applying a
-batch changes nothing and batch boundaries do not matter, so a batch interrupted
-half-way is repaired by running it again.
+The stored table is partitioned by the day of an event's first stored delivery (the day
+of its parsed event time, or ``unparsed``). A later delivery may carry another event time;
+it still goes to the partition where its event lies, which two narrow columns of the stored
+table tell. So each event is stored once, and a batch rewrites only the partitions of its
+own events. Merging reads just those partitions, unions the batch and keeps, per
+``event_id``, the row with the latest ``received_at`` in one ``max_by`` aggregation. The
+merged partitions are staged first and then swapped in with dynamic partition overwrite,
+so the table is never overwritten while the merge reads it. The choice depends only on the
+rows, not on their order: re-applying a batch changes nothing and batch boundaries do not
+matter, so a batch interrupted half-way is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -36,18 +36,23 @@ def event_day(ts: str = "ts") -> Column:
 def merge_batch(table_path: str, batch: DataFrame, key: str = "event_id", order: str = "received_at") -> None:
     """Merge ``batch`` into the keyed table at ``table_path`` (created if missing)."""
     spark = batch.sparkSession
-    incoming = batch.withColumn(PARTITION, event_day())
-    # The batch's distinct days: at most the days a delivery batch spans.
-    touched = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
+    incoming = latest_delivery(batch, key, order).withColumn(PARTITION, event_day())
+    schema = incoming.schema
     rows = incoming
     if exists(spark, table_path):
         # The declared schema keeps the partition column as text ('unparsed' is not a date).
-        stored = spark.read.schema(incoming.schema).parquet(table_path).where(F.col(PARTITION).isin(touched))
-        rows = stored.unionByName(incoming)
+        stored = spark.read.schema(schema).parquet(table_path)
+        homes = stored.select(key, F.col(PARTITION).alias("_home"))
+        incoming = (incoming.join(homes, key, "left").withColumn(PARTITION, F.coalesce("_home", PARTITION))
+                    .select(*schema.names))
+        # The partitions that the batch's events lie in: at most one for each day.
+        touched = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
+        rows = stored.where(F.col(PARTITION).isin(touched)).unionByName(incoming)
     merged = latest_delivery(rows, key, order)
     staging = f"{table_path}/_staging-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(incoming.schema).parquet(staging)
+    # Rebalanced by day: few files for each, and more than one for a busy day.
+    staged = spark.read.schema(schema).parquet(staging).hint("rebalance", PARTITION)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(table_path))
     fs, path = _fs(spark, staging)

@@ -1,17 +1,16 @@
 """Live daily counts of attacks per type from the delivered-event stream.
 
-Each event counts once, by its first delivery, and only when that delivery arrived
-at most ``lateness`` after its event time. Deliveries of one event carry the same
-event, so the lateness rule is applied per row first; the remaining on-time
-deliveries are reduced to one per ``event_id`` by ``dropDuplicatesWithinWatermark``
-with a watermark on the arrival time. Because the stream arrives in ``received_at``
-order, no on-time row is ever behind the watermark, and an event's dedup state is
-kept until no on-time redelivery can still arrive.
-
-Counting is done per micro-batch: each batch writes the count of its newly seen
-events per (event_date, attack_type) as a delta partition named by its batch id.
-The running totals are the sum of all deltas; a replayed batch rewrites only its own
-delta. Dedup state and progress live in the checkpoint.
+Each event counts once, by its first delivery, and only when that delivery has an event
+time and an attack type and arrived at most ``lateness`` after the event time. So the first
+delivery is chosen before the rules apply: an event whose first delivery breaks one is not
+counted by a later one.
+
+Each micro-batch takes the earliest delivery of every event in it and leaves out events that
+earlier batches have seen. It then writes the ids that it saw and the count of its newly
+seen events per (event_date, attack_type), both as partitions named by its batch id. The
+running totals are the sum of all counts; a replayed batch rewrites only its own partitions.
+Ids are remembered for ``remember`` of arrival time, far longer than collectors take to
+deliver again. Progress lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -21,33 +20,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seclens.functions.times import event_time
-from seclens.streaming.sinks import read_batches, write_batch_partition
+from seclens.sources.storage import exists
+from seclens.streaming.sinks import BATCH_COLUMN, read_batches, write_batch_partition
 
 LATENESS = "72 hours"
+REMEMBER = "60 days"
+
 
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """The earliest delivery of each event in the batch, with its event time."""
+    row = F.struct(event_time("ts").alias("event_time"), "attack_type")
+    return (batch.groupBy("event_id").agg(F.min("received_at").alias("received_at"), F.min_by(row, "received_at").alias("row"))
+            .select("event_id", "received_at", "row.*"))
 
-def countable(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """On-time deliveries with an event time and attack type, one per event."""
-    t = event_time("ts")
-    rows = lines.select("event_id", "received_at", "attack_type", t.alias("event_time"),
-                        F.col("received_at").cast("timestamp").alias("arrival"))
-    on_time = rows.where(F.col("event_time").isNotNull() & F.col("attack_type").isNotNull()
-                         & (F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}")))
-    # Watermarks need a zoned timestamp; the arrival time is the zone-less one read as
-    # session-local time, which keeps its order.
-    return (on_time.withWatermark("arrival", lateness)
-            .dropDuplicatesWithinWatermark(["event_id"]))
+
+def daily_counts(deliveries: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Events per day and type among first deliveries that are complete and on time."""
+    on_time = (F.col("attack_type").isNotNull()
+               & (F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}")))
+    return (deliveries.where(on_time).groupBy(F.to_date("event_time").alias("event_date"), "attack_type")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def start_daily_counts(lines: DataFrame, deltas_path: str, checkpoint: str, lateness: str = LATENESS,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Start maintaining per-day, per-type count deltas under ``deltas_path``."""
+                       trigger: dict | None = None, remember: str = REMEMBER) -> StreamingQuery:
+    """Start maintaining per-day, per-type count deltas under ``deltas_path``; the ids seen lie beside them."""
+    seen_path = f"{deltas_path}_seen"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.groupBy(F.to_date("event_time").alias("event_date"), "attack_type")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        write_batch_partition(delta, deltas_path, batch_id)
+        spark = batch.sparkSession
+        new = first_deliveries(batch).persist()
+        since = new.agg(F.min("received_at") - F.expr(f"INTERVAL {remember}")).first()[0]
+        if since is not None and exists(spark, seen_path):
+            seen = read_batches(spark, seen_path).where((F.col(BATCH_COLUMN) < batch_id) & (F.col("received_at") >= F.lit(since)))
+            fresh = new.join(seen, "event_id", "left_anti")
+        else:
+            fresh = new
+        write_batch_partition(daily_counts(fresh, lateness), deltas_path, batch_id)
+        write_batch_partition(new.select("event_id", "received_at"), seen_path, batch_id)
+        new.unpersist()
 
-    writer = countable(lines, lateness).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

@@ -39,13 +39,13 @@ def test_distinct_sources_within_five_percent(spark, folder):
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-@pytest.mark.parametrize("sample_rows", [500_000, 2_000])
-def test_heavy_hitters_exact_shares(spark, sample_rows):
+@pytest.mark.parametrize("tracked", [16_384, 2_048])
+def test_heavy_hitters_exact_shares(spark, tracked):
     root = str(data_root() / "sf0.01")
     events = tables.attack_events(spark, root)
     total = events.where(F.col("src_ip").isNotNull()).count()
     exact = {r[0]: r[1] / total for r in events.where(F.col("src_ip").isNotNull()).groupBy("src_ip").count().collect()}
-    got = {r[0]: r[1] for r in profile.heavy_hitters(events, sample_rows=sample_rows).collect()}
+    got = {r[0]: r[1] for r in profile.heavy_hitters(events, tracked=tracked).collect()}
     assert {a for a, s in exact.items() if s >= 0.01} <= set(got)
     assert all(exact[a] >= 0.005 and abs(s - exact[a]) <= 0.1 * exact[a] for a, s in got.items())
 
