@@ -123,13 +123,27 @@ def first_owners(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
                                           pa.ListArray.from_arrays(offsets, parts)], ["key", "mark", "parts"])
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """Documents whose text equals that of one with a smaller doc_id: doc_id, digest, size in bytes."""
+    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("digest"), F.md5("text").alias("whole"),
+                               F.octet_length("text").cast("long").alias("size")), "texts")
+    first = texts.groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return texts.join(first, "whole").filter("doc_id > first").select("doc_id", "digest", "size").distinct()
+
+
 def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Byte spans of each document that repeat documents with a smaller doc_id: doc_id, digest of the text, spans.
 
     Spans have begin and end (exclusive), may overlap and come in no order. Documents without any are left out. Texts count
     as UTF-8 bytes, and matches never cross documents. Equal stretches of many documents are resolved once, and the text of a stretch is only
-    needed where different stretches have the same key.
+    needed where different stretches have the same key. A copy of a whole earlier text repeats from end to end, so only
+    the first of equal texts is searched.
     """
+    copies = stored(whole_copies(docs), "whole-copies")
+    whole = copies.filter(F.col("size") >= width).select("doc_id", "digest", F.array(
+        F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"))).alias("spans"))
+    docs = (docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+            .join(maybe_broadcast(copies.select("doc_id", "digest"), 16), ["doc_id", "digest"], "left_anti"))
     shared = docs.sparkSession.sparkContext.broadcast(shared_key_bits(docs, width, filter_bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +169,7 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
                    for k, c in enumerate(rows)]
         return pa.RecordBatch.from_arrays(columns, ["key", "stretch", "doc_id", "digest", "at"])
 
-    found = stored(docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(
+    found = stored(docs.select("doc_id", "digest", "text").mapInArrow(
         candidates, "key bigint, stretch binary, doc_id bigint, digest bigint, at bigint")
         .withColumns({"mark": F.xxhash64("stretch"), "size": F.length("stretch").cast("long")}), "stretches")
     owned = stored(found.groupBy("key", "mark").agg(F.min("doc_id").alias("owner"), F.min("size").alias("size")), "owned")
@@ -173,7 +187,7 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
     parts = stored(resolved.unionByName(alone), "resolved-stretches")
     return (found.select("key", "mark", "doc_id", "digest", "at").join(parts, ["key", "mark"])
             .select("doc_id", "digest", spans.alias("spans")).filter(F.size("spans") > 0)
-            .groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+            .groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans")).unionByName(whole))
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS) -> DataFrame:
