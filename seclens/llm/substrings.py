@@ -33,6 +33,8 @@ CHUNK_BYTES = 1 << 20
 # Runs of a stretch's windows and the smallest doc_id that holds each of them.
 PARTS = "array<struct<begin: bigint, end: bigint, owner: bigint>>"
 
+SPANS = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -190,6 +192,21 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
             .groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans")).unionByName(whole))
 
 
+def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each row that touch or overlap, and put them in order."""
+    for batch in batches:
+        rows = []
+        for spans in batch.column(2).to_pylist():
+            merged: list[dict[str, int]] = []
+            for span in sorted(spans, key=lambda s: s["begin"]):
+                if merged and span["begin"] <= merged[-1]["end"]:
+                    merged[-1]["end"] = max(span["end"], merged[-1]["end"])
+                else:
+                    merged.append(span)
+            rows.append(merged)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, SPANS)], ["doc_id", "digest", "spans"])
+
+
 def remove_repeats(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS) -> DataFrame:
     """What stays of every document once repeated bytes are removed: doc_id, n_bytes, removed, kept.
 
@@ -198,7 +215,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
     smallest doc_id keeps its text. A null text is an empty one. Reads doc_id and text and ignores other columns; an
     empty table gives an empty result.
     """
-    spans = stored(repeated_spans(docs, width, filter_bits), "repeated-spans")
+    spans = stored(repeated_spans(docs, width, filter_bits).mapInArrow(
+        merge_spans, "doc_id bigint, digest bigint, spans array<struct<begin: bigint, end: bigint>>"), "repeated-spans")
     total = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
     small = maybe_broadcast(spans, 32 + 32 * total // max(spans.count(), 1))
     joined = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest")).join(
@@ -208,20 +226,14 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
         for batch in batches:
             sizes, removed, kept = [], [], []
             for text, found in zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
-                whole, merged, rest, at = text.as_py() or b"", [], [], 0
-                for begin, end in sorted((s["begin"], s["end"]) for s in found or []):
-                    if merged and begin <= merged[-1]["end"]:
-                        merged[-1]["end"] = max(end, merged[-1]["end"])
-                    else:
-                        merged.append({"begin": begin, "end": end})
-                for span in merged:
+                whole, rest, at = text.as_py() or b"", [], 0
+                for span in found or []:
                     rest.append(whole[at:span["begin"]])
                     at = span["end"]
                 sizes.append(len(whole))
-                removed.append(merged)
+                removed.append(found or [])
                 kept.append(b"".join([*rest, whole[at:]]))
-            span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)),
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, SPANS),
                                               pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
     return joined.mapInArrow(
