@@ -1,8 +1,9 @@
 """Find long byte strings that repeat across documents.
 
 A byte is repeated if it lies in a string of a given width that also starts in a document with a smaller
-doc_id. Since only the first bytes of a suffix decide, suffixes are not sorted in full: those that
-begin alike are brought together and ordered by these bytes alone.
+doc_id. In a suffix array equal strings lie side by side, and the smallest doc_id among them owns the string. One
+array over a whole corpus would be one task's work, so stretches of text that may share a string are brought
+together first, and each task builds the suffix arrays of its own stretches.
 
 Every window of that width is keyed by the smallest hash among the shorter strings inside it. Equal
 windows have equal keys, and neighbouring windows mostly share theirs, so a run of windows with one key
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from seclens.llm.common import maybe_broadcast, stored
 from seclens.llm.simhash import whole_buckets
+from seclens.llm.suffixes import suffix_array
 
 WIDTH = 50
 # Length of the strings whose hashes key a window: long enough to seldom repeat by chance.
@@ -29,6 +31,11 @@ KEY_BYTES = 24
 FILTER_BITS = 1 << 28
 # Bytes of text that are hashed at once.
 CHUNK_BYTES = 1 << 20
+# Most windows of one stretch; only text that repeats itself has so long a run with one key.
+STRETCH_WINDOWS = 256
+# Stretches that share a suffix array, unless more have the same key, and the most that may do so.
+ARRAY_STRETCHES = 512
+KEY_STRETCHES = 4_096
 
 # Runs of a stretch's windows and the smallest doc_id that holds each of them.
 PARTS = "array<struct<begin: bigint, end: bigint, owner: bigint>>"
@@ -74,6 +81,10 @@ def stretches(texts: pa.Array, width: int) -> Iterator[tuple[int, int, bytes, np
             part = whole[at:at + CHUNK_BYTES + width - 1]
             keys = window_keys(np.frombuffer(part, np.uint8), width)
             first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            pieces = -(-np.diff(np.r_[first, len(keys)]) // STRETCH_WINDOWS)
+            if len(first) < pieces.sum():
+                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                first = np.repeat(first, pieces) + STRETCH_WINDOWS * piece
             yield number, at, part, first, np.r_[first[1:], len(keys)] - 1, keys[first]
 
 
@@ -104,16 +115,19 @@ def shared_key_bits(docs: DataFrame, width: int, bits: int) -> np.ndarray:
 
 def first_owners(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """For each stretch (sorted by key): runs of windows and the smallest doc_id that holds each of them."""
-    for table, _ in whole_buckets(batches, 1):
-        stretch, owner = table.column("stretch").combine_chunks(), table.column("owner").to_numpy()
-        sizes = np.diff(np.frombuffer(stretch.buffers()[1], np.int32)[stretch.offset:stretch.offset + len(stretch) + 1])
-        data = np.frombuffer(b"".join(stretch.to_pylist()), np.uint8)
+    for table, _ in whole_buckets(batches, 1, ARRAY_STRETCHES):
+        stretches, owner = table.column("stretch").to_pylist(), table.column("owner").to_numpy()
+        sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        data = np.frombuffer(b"".join(stretches), np.uint8)
         begins, windows = np.cumsum(sizes) - sizes, sizes - width + 1
         row = np.repeat(np.arange(len(sizes)), windows)
         inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        hashes = rolling_hash(data, width)[begins[row] + inner]
-        order = np.argsort(hashes, kind="stable")
-        groups = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]])
+        window_at = np.full(len(data), -1)
+        window_at[begins[row] + inner] = np.arange(len(row))
+        order = window_at[suffix_array(data)]
+        order = order[order >= 0]
+        texts = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,))[(begins[row] + inner)[order]]
+        groups = np.flatnonzero(np.r_[True, texts[1:] != texts[:-1]])
         least = np.empty(len(order), np.int64)
         least[order] = np.repeat(np.minimum.reduceat(owner[row][order], groups), np.diff(np.r_[groups, len(order)]))
         runs = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (least[1:] != least[:-1])])
@@ -125,6 +139,16 @@ def first_owners(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
                                           pa.ListArray.from_arrays(offsets, parts)], ["key", "mark", "parts"])
 
 
+def owners_by_window(stretches: DataFrame, width: int) -> DataFrame:
+    """What ``first_owners`` gives, for keys with too many stretches for one task: each window is looked up by itself."""
+    windows = (stretches.withColumn("begin", F.explode(F.sequence(F.lit(0), F.length("stretch") - width)))
+               .select("key", "mark", "owner", "begin", F.expr(f"substring(stretch, begin + 1, {width})").alias("window")))
+    least = windows.groupBy("window").agg(F.min("owner").alias("least"))
+    part = F.struct(F.col("begin").cast("long").alias("begin"), (F.col("begin") + width).cast("long").alias("end"),
+                    F.col("least").alias("owner"))
+    return windows.join(least, "window").groupBy("key", "mark").agg(F.collect_list(part).alias("parts"))
+
+
 def whole_copies(docs: DataFrame) -> DataFrame:
     """Documents whose text equals that of one with a smaller doc_id: doc_id, digest, size in bytes."""
     texts = stored(docs.select("doc_id", F.xxhash64("text").alias("digest"), F.md5("text").alias("whole"),
@@ -133,12 +157,13 @@ def whole_copies(docs: DataFrame) -> DataFrame:
     return texts.join(first, "whole").filter("doc_id > first").select("doc_id", "digest", "size").distinct()
 
 
-def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS) -> DataFrame:
+def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS,
+                   key_stretches: int = KEY_STRETCHES) -> DataFrame:
     """Byte spans of each document that repeat documents with a smaller doc_id: doc_id, digest of the text, spans.
 
     Spans have begin and end (exclusive), may overlap and come in no order. Documents without any are left out. Texts count
     as UTF-8 bytes, and matches never cross documents. Equal stretches of many documents are resolved once, and the text of a stretch is only
-    needed where different stretches have the same key. A copy of a whole earlier text repeats from end to end, so only
+    needed where different stretches have the same key: up to ``key_stretches`` of them meet in a suffix array. A copy of a whole earlier text repeats from end to end, so only
     the first of equal texts is searched.
     """
     copies = stored(whole_copies(docs), "whole-copies")
@@ -175,12 +200,13 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
         candidates, "key bigint, stretch binary, doc_id bigint, digest bigint, at bigint")
         .withColumns({"mark": F.xxhash64("stretch"), "size": F.length("stretch").cast("long")}), "stretches")
     owned = stored(found.groupBy("key", "mark").agg(F.min("doc_id").alias("owner"), F.min("size").alias("size")), "owned")
-    several = stored(owned.groupBy("key").agg(F.min("mark").alias("least"), F.max("mark").alias("most"))
-                     .filter("least <> most").select("key"), "keys-of-several")
-    unlike = found.join(maybe_broadcast(several, 16), "key", "left_semi").groupBy("key", "mark").agg(
-        F.min("doc_id").alias("owner"), F.min("stretch").alias("stretch"))
-    resolved = (unlike.repartition("key").sortWithinPartitions("key")
-                .mapInArrow(lambda batches: first_owners(batches, width), f"key bigint, mark bigint, parts {PARTS}"))
+    several = stored(owned.groupBy("key").agg(F.count(F.lit(1)).alias("marks")).filter("marks > 1"), "keys-of-several")
+    unlike = stored(found.join(maybe_broadcast(several, 24), "key").groupBy("key", "mark").agg(
+        F.min("doc_id").alias("owner"), F.min("stretch").alias("stretch"), F.first("marks").alias("marks")), "unlike-stretches")
+    few = unlike.filter(F.col("marks") <= key_stretches)
+    resolved = (few.repartition("key").sortWithinPartitions("key")
+                .mapInArrow(lambda batches: first_owners(batches, width), f"key bigint, mark bigint, parts {PARTS}")
+                .unionByName(owners_by_window(unlike.filter(F.col("marks") > key_stretches), width)))
     alone = owned.join(several, "key", "left_anti").select(
         "key", "mark", F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"), "owner")).cast(PARTS)
         .alias("parts"))
@@ -207,7 +233,8 @@ def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, SPANS)], ["doc_id", "digest", "spans"])
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTER_BITS,
+                   key_stretches: int = KEY_STRETCHES) -> DataFrame:
     """What stays of every document once repeated bytes are removed: doc_id, n_bytes, removed, kept.
 
     ``removed`` lists the maximal removed spans in order, ``kept`` is the rest as bytes, since a cut may fall inside a
@@ -215,7 +242,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
     smallest doc_id keeps its text. A null text is an empty one. Reads doc_id and text and ignores other columns; an
     empty table gives an empty result.
     """
-    spans = stored(repeated_spans(docs, width, filter_bits).mapInArrow(
+    spans = stored(repeated_spans(docs, width, filter_bits, key_stretches).mapInArrow(
         merge_spans, "doc_id bigint, digest bigint, spans array<struct<begin: bigint, end: bigint>>"), "repeated-spans")
     total = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
     small = maybe_broadcast(spans, 32 + 32 * total // max(spans.count(), 1))

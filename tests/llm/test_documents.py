@@ -9,6 +9,7 @@ from hashlib import sha256
 
 import numpy as np
 import xxhash
+import pytest
 from pyspark.sql import functions as F
 
 from seclens.llm import language_id, language_model, lines, mixing, packing, quality, simhash, substrings
@@ -136,13 +137,14 @@ def test_repeated_lines(spark):
         assert found[doc_id]["text"] == (None if text is None else "\n".join(kept))
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("key_stretches", [substrings.KEY_STRETCHES, 2])
+def test_repeated_strings(docs, texts, key_stretches):
     width, first = substrings.WIDTH, {}
     raw = {i: (t or "").encode() for i, t in sorted(texts.items())}
     for doc_id, text in raw.items():
         for at in range(len(text) - width + 1):
             first.setdefault(text[at:at + width], doc_id)
-    found = rows(substrings.remove_repeats(docs, filter_bits=1 << 18))
+    found = rows(substrings.remove_repeats(docs, filter_bits=1 << 18, key_stretches=key_stretches))
     for doc_id, text in raw.items():
         gone = np.zeros(len(text), bool)
         for at in range(len(text) - width + 1):
