@@ -89,20 +89,16 @@ def stretches(texts: pa.Array, width: int) -> Iterator[tuple[int, int, bytes, np
 
 
 def shared_key_bits(docs: DataFrame, width: int, bits: int) -> np.ndarray:
-    """Bit map of the keys that occur in more than one document."""
+    """Bit map of the keys that occur in more than one document, and of a few that parts of one long text share."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            found = [(ids[n], np.unique(k)) for n, _, _, _, _, k in stretches(batch.column(1).cast(pa.binary()), width)]
+            found = [np.unique(k) for *_, k in stretches(batch.column(0).cast(pa.binary()), width)]
             for at in range(0, len(found), 500):
-                part = found[at:at + 500]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([k for _, k in part]).view(np.int64)),
-                     pa.array(np.repeat([i for i, _ in part], [len(k) for _, k in part]))], ["key", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found[at:at + 500]).view(np.int64))], ["key"])
 
-    shared = (docs.select("doc_id", "text").mapInArrow(keys, "key bigint, doc_id bigint").groupBy("key")
-              .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most"))
+    shared = (docs.select("text").mapInArrow(keys, "key bigint").groupBy("key").agg(F.count(F.lit(1)).alias("times"))
+              .filter("times > 1"))
     bit = F.pmod("key", F.lit(bits)) + 1
     maps = (shared.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
             .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("map")))

@@ -8,8 +8,8 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
-import xxhash
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from seclens.llm import language_id, language_model, lines, mixing, packing, quality, simhash, substrings
