@@ -7,14 +7,13 @@ those counts, so no step ever emits one row per event and link.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclens.functions.encoders import ephemeral_port, indicator, ordinal, SEVERITY_CODES
 from seclens.operators.common import ranked_within
 from seclens.operators.iplocate import located_events_sql
+from seclens.runtime import cut_lineage
 
 COUNTRY_COLUMNS = ["src_country", "dst_country", "proxy_country"]
 
@@ -150,25 +149,26 @@ def flow_edges_to_target(dims: DataFrame, dimensions: list[str] | None = None,
             .where(F.col("value") > 0))
 
 
-def percent_grid(df: DataFrame, row: Column, col: Column) -> DataFrame:
-    """Contingency table of two columns as percentages of the grand total.
+def percent_grids(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Contingency tables of pairs of columns as percentages of each table's total, stacked in long form.
 
-    Rows with a null in either are dropped. Every observed row value is paired with
-    every observed column value (absent pairs give 0). Counts are aggregated first;
-    the grid is then built from the two small value sets.
+    Rows with a null in either column of a pair are dropped from its table. Every observed row value is paired
+    with every observed column value (absent pairs give 0). The rows are read once and counted by all columns
+    together; the tables are made from these counts.
     """
-    pairs = df.select(row.alias("row_value"), col.alias("col_value")).dropna()
-    counts = pairs.groupBy("row_value", "col_value").agg(F.count(F.lit(1)).alias("c"))
-    everything = Window.partitionBy(F.lit(1))
-    sized = counts.withColumns({"_total": F.sum("c").over(everything),
-                                "_cols": F.collect_set("col_value").over(everything)})
-    rows = sized.groupBy("row_value").agg(
-        F.first("_total").alias("_total"), F.first("_cols").alias("_cols"),
-        F.map_from_entries(F.collect_list(F.struct("col_value", "c"))).alias("_seen"))
-    grid = rows.select("row_value", "_total", "_seen", F.explode("_cols").alias("col_value"))
-    return grid.select("row_value", "col_value",
-                       (F.coalesce(F.try_element_at("_seen", F.col("col_value")), F.lit(0)) * 100.0
-                        / F.col("_total")).alias("pct"))
+    names = list(dict.fromkeys(c for pair in pairs for c in pair))
+    combined = df.groupBy(*[F.col(c).cast("string").alias(c) for c in names]).agg(F.count(F.lit(1)).alias("n"))
+    cells = F.array(*[F.struct(F.lit(r).alias("row_dim"), F.lit(c).alias("col_dim"), F.col(r).alias("row_value"),
+                               F.col(c).alias("col_value")) for r, c in pairs])
+    dims = ["row_dim", "col_dim"]
+    counts = cut_lineage(combined.select(F.inline(cells), "n").dropna(subset=["row_value", "col_value"])
+                         .groupBy(*dims, "row_value", "col_value").agg(F.sum("n").alias("c")))
+    tables = counts.groupBy(*dims).agg(F.sum("c").alias("total"), F.collect_set("col_value").alias("cols"))
+    rows = counts.groupBy(*dims, "row_value").agg(
+        F.map_from_entries(F.collect_list(F.struct("col_value", "c"))).alias("seen"))
+    grid = rows.join(tables, dims).select(*dims, "row_value", "seen", "total", F.explode("cols").alias("col_value"))
+    share = F.coalesce(F.try_element_at("seen", F.col("col_value")), F.lit(0)) * 100.0 / F.col("total")
+    return grid.select(*dims, "row_value", "col_value", share.alias("pct"))
 
 
 # (row dimension, column dimension) pairs cross-tabulated against each other.
@@ -185,17 +185,12 @@ def crosstab_percent(events: DataFrame, pairs: list[tuple[str, str]] | None = No
     pairs = pairs or CROSSTAB_PAIRS
     encoded = events.withColumns({k: v for k, v in dimension_columns().items()
                                   if k in {c for p in pairs for c in p}})
-    parts = []
-    for r, c in pairs:
-        grid = percent_grid(encoded, F.col(r).cast("string"), F.col(c).cast("string"))
-        parts.append(grid.select(F.lit(r).alias("row_dim"), F.lit(c).alias("col_dim"), "row_value",
-                                 "col_value", "pct"))
-    return reduce(DataFrame.unionByName, parts)
+    return percent_grids(encoded, pairs)
 
 
 def source_country_attack_share(folded: DataFrame) -> DataFrame:
     """Percent of events per folded source country and attack type."""
-    grid = percent_grid(folded, F.col("src_country"), F.col("attack_type"))
+    grid = percent_grids(folded, [("src_country", "attack_type")])
     return grid.select(F.col("row_value").alias("src_country"), F.col("col_value").alias("attack_type"), "pct")
 
 

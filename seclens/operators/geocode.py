@@ -8,7 +8,7 @@ the bound the join shuffles on the city key and adaptive execution splits a hot
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclens.functions.text import city_part, city_part_sql, state_part, state_part_sql
@@ -71,21 +71,23 @@ def geocode_unresolved(geocoded: DataFrame) -> DataFrame:
 def geocode_coverage(events: DataFrame, names: DataFrame, lookup: DataFrame) -> DataFrame:
     """Missing coordinates after the name tier and after the name-or-alias tier.
 
-    Both tiers are evaluated in one pass: two broadcast lookups on the same city key
-    and one aggregation.
+    Events are counted per city first, so both lookups and the totals work on distinct cities.
     """
     by_name = names.select(F.col("name").alias("_n_key"), F.lit(True).alias("_n_hit"))
     by_any = lookup.select(F.col("key").alias("_a_key"), F.lit(True).alias("_a_hit"))
-    rows = events.select(city_part("geo_location").alias("city"))
-    joined = join_lookup(rows, by_name, lambda e, k: e["city"] == k["_n_key"])
+    cities = events.groupBy(city_part("geo_location").alias("city")).agg(F.count(F.lit(1)).alias("n"))
+    joined = join_lookup(cities, by_name, lambda e, k: e["city"] == k["_n_key"])
     joined = join_lookup(joined, by_any, lambda e, k: e["city"] == k["_a_key"])
     miss_n = F.col("_n_hit").isNull()
     miss_a = F.col("_a_hit").isNull()
+
+    def events_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
     stats = joined.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(miss_n).alias("miss_n"), F.count_if(miss_a).alias("miss_a"),
-        F.count_distinct(F.when(miss_n, F.col("city"))).alias("cities_n"),
-        F.count_distinct(F.when(miss_a, F.col("city"))).alias("cities_a"))
+        events_where(F.lit(True)).alias("total"), events_where(miss_n).alias("miss_n"), events_where(miss_a).alias("miss_a"),
+        F.count_if(miss_n & F.col("city").isNotNull()).alias("cities_n"),
+        F.count_if(miss_a & F.col("city").isNotNull()).alias("cities_a"))
     tiers = F.array(
         F.struct(F.lit("name").alias("tier"), F.col("miss_n").alias("missing"),
                  F.col("cities_n").alias("unresolved_cities")),

@@ -58,6 +58,23 @@ def _flag_overlaps(pieces: DataFrame) -> DataFrame:
         | F.coalesce(F.lead("s").over(ordered) <= F.col("e"), F.lit(False)))
 
 
+def _aligned_parts(pieces: DataFrame, bits: int) -> DataFrame:
+    """The best block of each aligned power-of-two part that pieces are made of.
+
+    A piece consists of at most two parts of each size. An address has one part of each size around it, so it
+    finds its best block among ``bits + 1`` rows, however many pieces overlap there.
+    """
+    low = F.shiftleft("bucket", bits)
+    sized = (pieces.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(bits))))
+             .withColumns({"_from": F.col("s") - low, "_to": F.col("e") + 1 - low})
+             .withColumns({"_from": F.expr("shiftright(_from + shiftleft(1L, level) - 1, level)"),
+                           "_to": F.expr("shiftright(_to, level)")}).where(F.col("_from") < F.col("_to")))
+    ends = F.array_compact(F.array(F.when(F.col("_from") % 2 == 1, F.col("_from")),
+                                   F.when(F.col("_to") % 2 == 1, F.col("_to") - 1)))
+    return keep_best(sized.select("bucket", "level", F.explode(ends).alias("part"), "size", "block_id", *LOCATION_COLUMNS),
+                     ["bucket", "level", "part"], [-F.col("size"), -F.col("block_id")])
+
+
 def location_segments(blocks: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
     """Disjoint address segments (bucket, seg_start, seg_end) with the winning block's
     location columns."""
@@ -71,10 +88,10 @@ def location_segments(blocks: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
     by_point = Window.partitionBy("bucket").orderBy("p")
     cuts = points.select("bucket", F.col("p").alias("seg_start"),
                          (F.lead("p").over(by_point) - 1).alias("seg_end")).where(F.col("seg_end").isNotNull())
-    covering = cuts.join(tangled.select("bucket", "s", "e", "size", "block_id", *LOCATION_COLUMNS), "bucket").where(
-        (F.col("s") <= F.col("seg_start")) & (F.col("seg_end") <= F.col("e")))
     resolved = keep_best(
-        covering.select("bucket", "seg_start", "seg_end", "size", "block_id", *LOCATION_COLUMNS),
+        cuts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(bits))))
+        .withColumn("part", F.expr(f"shiftright(seg_start - shiftleft(bucket, {bits}), level)"))
+        .join(_aligned_parts(tangled, bits), ["bucket", "level", "part"]),
         ["bucket", "seg_start"], [-F.col("size"), -F.col("block_id")])
     return plain.unionByName(resolved.select("bucket", "seg_start", "seg_end", *LOCATION_COLUMNS))
 

@@ -59,16 +59,16 @@ def fits_broadcast(lookup: DataFrame, max_rows: int | None = None) -> bool:
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, cond, how: str = "left", max_rows: int | None = None,
-                salts: int | None = None, seed: int = 29, small: bool | None = None) -> DataFrame:
+                salts: int | None = None, small: bool | None = None) -> DataFrame:
     """Join a large frame to a lookup table on ``cond(big, lookup)``.
 
     Under the row bound the lookup is broadcast and the join is map-only. Above it
     the join shuffles, and because one key can carry a large share of the big side
-    (a hot address or city, or all null keys), the big side gets a seeded random salt
-    per row and the lookup is replicated once per salt; the salt joins as an extra
+    (a hot address or city, or all null keys), each row of the big side gets a salt
+    and the lookup is replicated once per salt; the salt joins as an extra
     key, so a hot key is spread over ``salts`` tasks while every row still meets
-    every lookup row of its key exactly once. The seeded salt is recomputed
-    identically when a task is retried. ``small`` passes an earlier size check of the
+    every lookup row of its key exactly once. The salt is a hash of the row's values, so a
+    retried task computes the same one. ``small`` passes an earlier size check of the
     same lookup (see :func:`fits_broadcast`) so several joins against one table check
     it once.
     """
@@ -78,7 +78,7 @@ def join_lookup(big: DataFrame, lookup: DataFrame, cond, how: str = "left", max_
     if small:
         small = F.broadcast(lookup)
         return big.join(small, cond(big, small), how)
-    salted = big.withColumn("_salt_big", F.floor(F.rand(seed) * n_salts).cast("int"))
+    salted = big.withColumn("_salt_big", F.pmod(F.xxhash64(*big.columns), F.lit(n_salts)).cast("int"))
     spread = lookup.withColumn("_salt_lookup", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     joined = salted.join(spread, cond(salted, spread) & (salted["_salt_big"] == spread["_salt_lookup"]), how)
     return joined.drop("_salt_big", "_salt_lookup")

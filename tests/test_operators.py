@@ -1,5 +1,7 @@
 """Table operators on hand-made rows: null rules, tie-breaks, overlaps and laws."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +89,24 @@ def test_ip_location_overlaps_gaps_and_bad_text(spark):
                    6: (None, None), 7: (None, None), 8: ("B", None), 9: ("C", "c")}
 
 
+def test_nested_blocks_give_the_smallest(spark):
+    """One wide block over many small ones, and ranges that overlap in part, against a plain search."""
+    draw = random.Random(3)
+    base = 10 * 16777216
+    ranges = [(base, base + 200_000)] + [(base + 40 * i, base + 40 * i + 9) for i in range(600)]
+    for _ in range(150):
+        start = base + draw.randrange(140_000)
+        ranges.append((start, start + draw.choice([0, 1, 77, 5_000, 70_000])))
+    blocks = spark.createDataFrame([(i, "", s, e, f"c{i}", "", 0.0, 0.0) for i, (s, e) in enumerate(ranges)], BLOCK_SCHEMA)
+    asked = [base + draw.randrange(-50, 210_000) for _ in range(800)] + [x for pair in ranges[-150:] for x in pair]
+    events = spark.createDataFrame(
+        [(i, ".".join(str(v >> shift & 255) for shift in (24, 16, 8, 0))) for i, v in enumerate(asked)], "event_id long, src_ip string")
+    got = {r["event_id"]: r["country"] for r in iplocate.ip_geolocate(events, blocks).collect()}
+    for i, v in enumerate(asked):
+        holding = [(e - s, k) for k, (s, e) in enumerate(ranges) if s <= v <= e]
+        assert got[i] == (f"c{min(holding)[1]}" if holding else None)
+
+
 def test_block_problems(spark):
     blocks = spark.createDataFrame([
         (1, "10.0.0.0/24", 167772160, 167772415, "A", "a", 0.0, 0.0),
@@ -108,7 +128,7 @@ def test_quartiles_interpolate(spark):
 
 def test_percent_grid_example(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), ("b", "y"), ("b", None)], "r string, c string")
-    got = {(r[0], r[1]): r[2] for r in flows.percent_grid(df, F.col("r"), F.col("c")).collect()}
+    got = {(r["row_value"], r["col_value"]): r["pct"] for r in flows.percent_grids(df, [("r", "c")]).collect()}
     assert got == {("a", "x"): 50.0, ("a", "y"): 25.0, ("b", "x"): 0.0, ("b", "y"): 25.0}
 
 
