@@ -21,15 +21,17 @@ COUNTRY_COLUMNS = ["src_country", "dst_country", "proxy_country"]
 FLOW_STAGES = [("SIP", "src_country"), ("PIP", "proxy_country"), ("DIP", "dst_country")]
 
 
-def top_values(df: DataFrame, cols: list[str], n: int = 10) -> dict[str, list[str]]:
+def top_values(df: DataFrame, cols: list[str], n: int = 10, events: Column | None = None) -> dict[str, list[str]]:
     """The ``n`` most frequent non-null values of each column (ties: smaller value).
 
+    Each row counts for ``events`` events, one if not given.
+
     One aggregation over the stacked columns; only the at most ``n * len(cols)``
     winning values reach the driver, a bound fixed by ``n``.
     """
-    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                                           for c in cols]))).where(F.col("value").isNotNull())
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    stacked = df.select((F.lit(1) if events is None else events).alias("events"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]))).where(F.col("value").isNotNull())
+    counts = stacked.groupBy("column_name", "value").agg(F.sum("events").alias("n"))
     keep = ranked_within(counts, "column_name", n, [F.col("n").desc(), F.col("value").asc()])
     top: dict[str, list[str]] = {c: [] for c in cols}
     for row in keep.select("column_name", "value").collect():
@@ -38,7 +40,7 @@ def top_values(df: DataFrame, cols: list[str], n: int = 10) -> dict[str, list[st
 
 
 def top_n_other(df: DataFrame, cols: list[str] | None = None, n: int = 10,
-                other: str = "other") -> DataFrame:
+                other: str = "other", events: Column | None = None) -> DataFrame:
     """Keep the ``n`` most frequent values of each column, fold the rest into ``other``.
 
     Each column is ranked on its own over all rows before any row is dropped; nulls
@@ -46,17 +48,20 @@ def top_n_other(df: DataFrame, cols: list[str] | None = None, n: int = 10,
     projection inside the scan's code-generated stage, with no join.
     """
     cols = cols or COUNTRY_COLUMNS
-    top = top_values(df, cols, n)
+    top = top_values(df, cols, n, events)
     folded = {c: F.when(F.col(c).isNull(), F.lit(None).cast("string"))
               .when(F.col(c).isin(top[c]), F.col(c)).otherwise(F.lit(other)) for c in cols}
     return df.withColumns(folded)
 
 
-def flow_paths(folded: DataFrame) -> DataFrame:
-    """Events per (source, proxy, destination) country path; paths with a null drop."""
-    return (folded.select("src_country", "proxy_country", "dst_country").dropna()
-            .groupBy("src_country", "proxy_country", "dst_country")
-            .agg(F.count(F.lit(1)).alias("n")))
+def folded_paths(located: DataFrame, n: int = 10) -> DataFrame:
+    """Events per path of folded countries: the ``n`` most frequent of each role, the rest as ``other``.
+
+    Events are located and counted once; ranking and folding work on the counted country combinations.
+    """
+    counts = cut_lineage(located.groupBy(*COUNTRY_COLUMNS).agg(F.count(F.lit(1)).alias("events")))
+    folded = top_n_other(counts, n=n, events=F.col("events")).dropna(subset=COUNTRY_COLUMNS)
+    return folded.groupBy("src_country", "proxy_country", "dst_country").agg(F.sum("events").alias("n"))
 
 
 def _stage_values(paths: DataFrame) -> DataFrame:
@@ -149,15 +154,16 @@ def flow_edges_to_target(dims: DataFrame, dimensions: list[str] | None = None,
             .where(F.col("value") > 0))
 
 
-def percent_grids(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+def percent_grids(df: DataFrame, pairs: list[tuple[str, str]], events: Column | None = None) -> DataFrame:
     """Contingency tables of pairs of columns as percentages of each table's total, stacked in long form.
 
     Rows with a null in either column of a pair are dropped from its table. Every observed row value is paired
     with every observed column value (absent pairs give 0). The rows are read once and counted by all columns
-    together; the tables are made from these counts.
+    together; the tables are made from these counts. Each row counts for ``events`` events, one if not given.
     """
     names = list(dict.fromkeys(c for pair in pairs for c in pair))
-    combined = df.groupBy(*[F.col(c).cast("string").alias(c) for c in names]).agg(F.count(F.lit(1)).alias("n"))
+    combined = df.groupBy(*[F.col(c).cast("string").alias(c) for c in names]).agg(
+        F.sum(F.lit(1) if events is None else events).alias("n"))
     cells = F.array(*[F.struct(F.lit(r).alias("row_dim"), F.lit(c).alias("col_dim"), F.col(r).alias("row_value"),
                                F.col(c).alias("col_value")) for r, c in pairs])
     dims = ["row_dim", "col_dim"]
@@ -188,9 +194,11 @@ def crosstab_percent(events: DataFrame, pairs: list[tuple[str, str]] | None = No
     return percent_grids(encoded, pairs)
 
 
-def source_country_attack_share(folded: DataFrame) -> DataFrame:
-    """Percent of events per folded source country and attack type."""
-    grid = percent_grids(folded, [("src_country", "attack_type")])
+def source_country_attack_share(located: DataFrame, n: int = 10) -> DataFrame:
+    """Percent of events per source country, all but the ``n`` most frequent folded, and attack type."""
+    counts = cut_lineage(located.groupBy("src_country", "attack_type").agg(F.count(F.lit(1)).alias("events")))
+    folded = top_n_other(counts, ["src_country"], n, events=F.col("events"))
+    grid = percent_grids(folded, [("src_country", "attack_type")], F.col("events"))
     return grid.select(F.col("row_value").alias("src_country"), F.col("col_value").alias("attack_type"), "pct")
 
 

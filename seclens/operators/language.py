@@ -94,8 +94,8 @@ def payload_language(events: DataFrame, model: TrigramModel) -> DataFrame:
 
 def language_by_attack(events: DataFrame, model: TrigramModel) -> DataFrame:
     """Event rows per attack type and detected payload language."""
-    out = predict(events, model, "payload", ["attack_type"])
-    return (out.where(F.col("attack_type").isNotNull() & F.col("lang").isNotNull())
+    out = predict(events.where(F.col("attack_type").isNotNull()), model, "payload", ["attack_type"])
+    return (out.where(F.col("lang").isNotNull())
             .groupBy("attack_type", "lang").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -252,7 +252,7 @@ def top_n_other(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_paths(spark: SparkSession, root: str) -> DataFrame:
-    return flows.flow_paths(_folded(spark, root))
+    return flows.folded_paths(_located(spark, root))
 
 
 def flow_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +277,7 @@ def crosstab_percent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_country_attack_share(spark: SparkSession, root: str) -> DataFrame:
-    return flows.source_country_attack_share(_folded(spark, root))
+    return flows.source_country_attack_share(_located(spark, root))
 
 
 # Payload audit ---------------------------------------------------------------------

@@ -109,6 +109,19 @@ def _long(section: str, df: DataFrame, item: list[str], metrics: list[str]) -> D
     return df.select(F.lit(section).alias("section"), label.alias("item"), F.inline(pairs))
 
 
+def _profile_parts(events: DataFrame) -> list[DataFrame]:
+    """Summary statistics, null profile, time range (in Unix seconds) and value counts in long form."""
+    t = profile.time_range(events).select(F.unix_timestamp(F.col("earliest").cast("timestamp")).alias("earliest"),
+                                          F.unix_timestamp(F.col("latest").cast("timestamp")).alias("latest"))
+    return [
+        _long("describe", profile.describe_numeric(events), ["column_name"],
+              ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        _long("nulls", profile.null_profile(events), ["column_name"], ["null_count", "null_fraction"]),
+        _long("time_range", t, [], ["earliest", "latest"]),
+        _long("value_counts", profile.value_counts(events), ["column_name", "value"], ["n"]),
+    ]
+
+
 def events_profile(events: DataFrame, blocks: DataFrame, out: str, refresh: bool = False) -> DataFrame:
     """Profile the event table in long form: summary statistics, null profile, time
     range, value counts, located-address counts and per-attack map layers.
@@ -121,15 +134,9 @@ def events_profile(events: DataFrame, blocks: DataFrame, out: str, refresh: bool
         spark, stage_folder(out, "located", [events, blocks], {}),
         lambda: iplocate.locate_roles(events.select("event_id", "attack_type", "src_ip", "dst_ip", "proxy_ip"),
                                       blocks), refresh)
-    t = profile.time_range(events).select(F.unix_timestamp(F.col("earliest").cast("timestamp")).alias("earliest"),
-                                          F.unix_timestamp(F.col("latest").cast("timestamp")).alias("latest"))
     found = located.agg(*[F.count(f"{r}country").alias(f"{r}located") for r in iplocate.ROLES])
     parts = [
-        _long("describe", profile.describe_numeric(events), ["column_name"],
-              ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
-        _long("nulls", profile.null_profile(events), ["column_name"], ["null_count", "null_fraction"]),
-        _long("time_range", t, [], ["earliest", "latest"]),
-        _long("value_counts", profile.value_counts(events), ["column_name", "value"], ["n"]),
+        *_profile_parts(events),
         _long("located", found, [], [f"{r}located" for r in iplocate.ROLES]),
         _long("map_layers", flows.geo_point_layers(located), ["role", "attack_type", "lat", "lon"], ["n"]),
     ]
@@ -148,15 +155,15 @@ def attack_analysis_report(events: DataFrame, blocks: DataFrame, out: str, refre
         spark, stage_folder(out, "report_located", [events, blocks], {}),
         lambda: iplocate.locate_roles(events.drop("payload", "source_file", "user_info", "device_info", "geo_location"), blocks), refresh)
     folded = flows.top_n_other(located)
-    paths = cut_lineage(flows.flow_paths(folded))
+    paths = cut_lineage(flows.folded_paths(located))
     nodes = flows.flow_nodes(paths)
     dims = flows.dimension_frame(folded)
     daily = timeseries.daily_counts(events)
     parts = [
-        _long("describe", profile.describe_numeric(events), ["column_name"], ["count", "mean", "std", "q50"]),
+        *_profile_parts(events),
         _long("crosstab", flows.crosstab_percent(events), ["row_dim", "col_dim", "row_value", "col_value"],
               ["pct"]),
-        _long("country_share", flows.source_country_attack_share(folded), ["src_country", "attack_type"], ["pct"]),
+        _long("country_share", flows.source_country_attack_share(located), ["src_country", "attack_type"], ["pct"]),
         _long("country_flow", flows.flow_edges(paths, nodes), ["source", "target"], ["value"]),
         _long("dimension_flow", flows.flow_edges_to_target(dims), ["source", "target"], ["value"]),
         _long("acf", timeseries.series_acf(daily), ["attack_type", "lag"], ["acf"]),
