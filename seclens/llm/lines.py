@@ -71,11 +71,12 @@ def deletion_variants(lines: DataFrame) -> DataFrame:
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """id of each line that is within one edit of an earlier one. ``lines`` has every line once, with its first place."""
-    variants = deletion_variants(lines)
     equal, alike = Window.partitionBy("key"), Window.partitionBy("key", "position")
-    whole = F.min(F.when(F.col("position") < 0, F.col("place"))).over(equal)
-    earliest = F.when(F.col("position") < 0, F.min("place").over(equal)).otherwise(
-        F.least(whole, F.min("place").over(alike)))
+    # Dealt by key and sorted by position within it first, one shuffle and one sort serve both windows.
+    variants = (deletion_variants(lines).repartition("key").withColumn("alike", F.min("place").over(alike))
+                .withColumns({"any": F.min("alike").over(equal),
+                              "whole": F.min(F.when(F.col("position") < 0, F.col("alike"))).over(equal)}))
+    earliest = F.when(F.col("position") < 0, F.col("any")).otherwise(F.least("whole", "alike"))
     met = (variants.withColumn("earliest", earliest).filter("earliest < place")
            .select(F.col("place.id").alias("id"), F.col("earliest.id").alias("earlier")).distinct())
     texts = lines.select("id", "line")
