@@ -1,187 +1,230 @@
-"""Score texts with an n-gram language model that runs as a weighted backoff automaton.
+"""Score texts with an n-gram language model whose backoff automaton is kept as a table of weights.
 
-States are the contexts that the model has seen continued often. From a state, an arc for the next
-word carries its log probability and leads to the state of the longest context that ends with that
-word. Where there is no arc, a failure arc leads to the context without its first word and carries
-the backoff weight. One walk over a text adds up the weights.
+In a backoff automaton, the states are the contexts that were seen continued. An arc for the next word
+carries its log probability; where there is none, a failure arc leads to the context without its first
+word and carries the backoff weight. Here the weights are moved along the arcs so that each n-gram has
+one of its own: what it adds to the path of any text that it occurs in. The weight of a text's path is then
+the sum over its n-grams, in any order, and no task needs the whole automaton.
 
-Only n-grams that make up at least a fixed share of all training tokens become arcs. There can be no
-more than one over that share of each length, whatever the corpus, so the automaton fits every
-executor. All other words are counted just as exactly: their counts stay in a table, and the texts'
-rare words meet them in a join. No word in that join is frequent enough to make a hot key.
+Every word of the training texts is in the model, and every longer n-gram that occurs ``MIN_COUNT`` times or
+more, however large the corpus. N-grams that make up a fixed share of all training tokens go to every
+executor: there can be no more than one over that share of each length. The texts' other n-grams meet
+theirs in a join, and none in the table is frequent enough there to make a hot key.
+
+N-grams are named by 64-bit hashes. Bit maps of bounded size tell which may be in a table, so that most others are
+not shuffled: where two share a bit, one is shuffled in vain, but none is lost.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import compress, repeat
-from operator import not_
+from functools import reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclens.llm.common import stored
-from seclens.llm.words import count_words, words_of
+from seclens.llm.common import maybe_broadcast, stored
+from seclens.llm.words import words_of
 
 MIN_SHARE = 4e-6
+MIN_COUNT = 2
 ORDER = 3
 DISCOUNT = 0.5
-# Word numbers that a task turns into pairs at once, and pairs that it holds before it counts them.
-HELD_WORDS = 200_000
-HELD_PAIRS = 4_000_000
+FILTER_BITS = 1 << 28
+SLICE_BITS = 1 << 20
+# Words that a task turns into n-grams at once, n-grams that it holds before it counts them, and hashes that it remembers.
+RUN_WORDS = 200_000
+HELD_GRAMS = 4_000_000
+HELD_HASHES = 400_000
+
 
+class WordHashes(dict):
+    """Hash of each word, remembered once it was asked for."""
 
-@dataclass
-class Automaton:
-    """Backoff automaton over the frequent words. Word 0 is any other word, state 0 the empty context.
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
 
-    ``arcs`` maps (state, word), packed into one number, to the log10 probability and the next state.
+    def runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Whole texts in runs of about RUN_WORDS words: the words' hashes, an end token after each text, and the texts' lengths."""
+        hashes, lengths = [], []
+        for text in texts.cast(pa.binary()):
+            before = len(hashes)
+            hashes += map(self.__getitem__, words_of(text.as_py()))
+            hashes.append(self[b""])
+            lengths.append(len(hashes) - before)
+            if len(hashes) > RUN_WORDS:
+                yield np.array(hashes, np.uint64), np.array(lengths)
+                hashes, lengths = [], []
+            if len(self) > HELD_HASHES:
+                self.clear()
+        if lengths:
+            yield np.array(hashes, np.uint64), np.array(lengths)
+
+
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of each n-gram from those of its first and of its last n - 1 words."""
+    mixed = context * np.uint64(0x9E3779B97F4A7C15) + (suffix ^ (suffix >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def grams(words: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``order``, the n-grams inside the texts: where they end, hash, context and suffix."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found, ends = words, np.arange(len(words))
+    yield ends, words, np.zeros_like(words), words
+    for size in range(2, order + 1):
+        context, suffix = found[:-1], found[1:]
+        found = joined(context, suffix)
+        ends = np.flatnonzero(place[size - 1:] >= size - 1)
+        yield ends + size - 1, found[ends], context[ends], suffix[ends]
+
+
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """Bit map of the column key, of a power of two of bits."""
+    bits = min(FILTER_BITS, max(SLICE_BITS, 1 << (8 * keys.count()).bit_length()))
+    bit = F.pmod("key", F.lit(bits)) + 1
+    maps = (keys.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
+            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("map")))
+    found = np.zeros(bits // 8, np.uint8)
+    for bucket, part in maps.collect():
+        begin = (bucket - 1) * len(part)
+        found[begin:begin + len(part)] = np.frombuffer(bytes(part), np.uint8)
+    return found
+
+
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set."""
+    bit = keys & np.uint64(8 * len(bits) - 1)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def repeated_bits(training: DataFrame, order: int, tokens: int) -> np.ndarray:
+    """Bit map of the n-grams of two to ``order`` words that occur more than once, and of a few that share a bit.
+
+    Each task sends maps of the bits that it met once and more than once, in compressed slices.
     """
+    bits = min(FILTER_BITS, max(SLICE_BITS, 1 << (8 * order * tokens).bit_length()))
 
-    words: dict[bytes, int]
-    counts: np.ndarray
-    total: float
-    root: np.ndarray
-    after: np.ndarray
-    levels: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    fail: list[int] = field(default_factory=lambda: [0])
-
-    def numbers(self, text: bytes | None) -> tuple[list[bytes], list[int]]:
-        words = [*words_of(text), b""]
-        return words, list(map(self.words.get, words, repeat(0)))
-
-    def contexts(self, numbers: np.ndarray) -> np.ndarray:
-        """For each place, the n-gram of the longest kept order that ends there; 0 if there is none."""
-        found = numbers
-        for keys, _ in self.levels:
-            pairs = np.r_[0, (found[:-1] << 32) | numbers[1:]]
-            pairs[1:][found[:-1] == 0] = 0
-            at = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
-            found = np.where(keys[at] == pairs, at + 1, 0) if len(keys) else np.zeros_like(pairs)
-        return found
+    def packed(places: np.ndarray) -> bytes:
+        flags = np.zeros(SLICE_BITS, bool)
+        flags[places] = True
+        return pa.compress(np.packbits(flags, bitorder="little"), "zstd", asbytes=True)
 
-    def walk(self, numbers: list[int]) -> float:
-        """Log10 probability of the text without its other words' own part, which their counts give."""
-        state, total, arcs, backoff, fail = 0, 0.0, self.arcs, self.backoff, self.fail
-        root, after = self.root, self.after
-        for word in numbers:
-            while state:
-                arc = arcs.get(state << 32 | word)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                total += root[word]
-                state = after[word]
-        return total
-
-
-def unigrams(frequent: list[tuple[bytes, int]], tokens: int, distinct: int) -> Automaton:
-    """The automaton of single words: add-one estimates over the whole vocabulary."""
-    counts = np.array([0, *(n for _, n in frequent)], np.int64)
-    root = np.log10((counts + 1) / (tokens + distinct + 1))
-    root[0] = 0
-    return Automaton({word: i + 1 for i, (word, _) in enumerate(frequent)}, counts, np.log10(tokens + distinct + 1), root,
-                     np.zeros(len(counts), np.int64))
-
-
-def count_next(docs: DataFrame, model: Automaton) -> DataFrame:
-    """How often each frequent word follows each n-gram of the longest order that the model keeps: pair, n."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def pairs_of(run: list[int]) -> np.ndarray:
-        numbers = np.array(run, np.int64)
-        before, word = shared.value.contexts(numbers)[:-1], numbers[1:]
-        fit = (before > 0) & (word > 0)
-        return (before[fit] << 32) | word[fit]
+    def unpacked(part: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(part, SLICE_BITS // 8, "zstd", asbytes=True), np.uint8)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held = WordHashes(), []
 
-        def rows() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+        def rows() -> Iterator[pa.RecordBatch]:
+            found, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *held]), return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
+            cuts = np.searchsorted(found, np.arange(0, bits + 1, SLICE_BITS))
+            for k, (a, b) in enumerate(pairwise(cuts.tolist())):
+                if a < b:
+                    places = found[a:b] % SLICE_BITS
+                    yield pa.RecordBatch.from_pydict({"slice": [k], "met": [packed(places)], "again": [packed(places[n[a:b] > 1])]})
+
+        for batch in batches:
+            for words, lengths in hashes.runs(batch.column(0)):
+                held += [(keys & np.uint64(bits - 1)).astype(np.uint32) for _, keys, *_ in islice(grams(words, lengths, order), 1, None)]
+                if sum(map(len, held)) > HELD_GRAMS:
+                    yield from rows()
+        yield from rows()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for k, met, again in zip(*(c.to_pylist() for c in batch.columns)):
+                met, again = unpacked(met), unpacked(again)
+                before = maps.get(k, (np.zeros_like(met), np.zeros_like(met)))
+                maps[k] = before[0] | met, before[1] | again | (before[0] & met)
+        for k, (_, again) in maps.items():
+            yield pa.RecordBatch.from_pydict({"slice": [k], "again": [pa.compress(again, "zstd", asbytes=True)]})
+
+    found = np.zeros(bits // 8, np.uint8)
+    for k, again in (training.select("text").mapInArrow(meet, "slice bigint, met binary, again binary").repartition("slice")
+                     .mapInArrow(merge, "slice bigint, again binary").collect()):
+        found[k * SLICE_BITS // 8:(k + 1) * SLICE_BITS // 8] = unpacked(bytes(again))
+    return found
+
+
+def count_grams(training: DataFrame, least: int, order: int, bits: np.ndarray | None = None) -> DataFrame:
+    """How often each n-gram of ``least`` to ``order`` words occurs: context, suffix, size, n. Only those in ``bits``, if given."""
+    shared = None if bits is None else training.sparkSession.sparkContext.broadcast(bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        held: dict[int, list[tuple[np.ndarray, ...]]] = {size: [] for size in range(least, order + 1)}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for size, parts in held.items():
+                if parts:
+                    keys, context, suffix = (np.concatenate(c) for c in zip(*parts))
+                    parts.clear()
+                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)),
+                         pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["context", "suffix", "size", "n"])
 
         for batch in batches:
-            run: list[int] = []  # many texts in a row, with another word between them
-            for text in batch.column(0).cast(pa.binary()):
-                run += shared.value.numbers(text.as_py())[1]
-                run.append(0)
-                if len(run) > HELD_WORDS:
-                    held.append(pairs_of(run))
-                    run = []
-                if sum(map(len, held)) > HELD_PAIRS:
-                    yield rows()
-            held.append(pairs_of(run))
-        yield rows()
-
-    return docs.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def learn(training: DataFrame, counts: DataFrame, tokens: int, distinct: int, min_share: float = MIN_SHARE,
-          order: int = ORDER) -> Automaton:
-    """Build the automaton from all training texts and their word ``counts``, one order of n-grams after the other."""
-    frequent = [(bytes(r["word"]), r["n"]) for r in counts.filter(F.col("n") >= min_share * tokens).orderBy("word").collect()]
-    model = unigrams(frequent, tokens, distinct)
-    for _ in range(order - 1):
-        kept = (count_next(training, model).filter((F.col("n") >= min_share * tokens) & (F.col("n") > 1))
-                .orderBy("pair").toPandas())
-        model.levels.append((kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)))
-    link_states(model)
-    return model
-
-
-def link_states(model: Automaton) -> None:
-    """Turn the kept n-grams into arcs, with absolute discounting, and give each context its failure arc."""
-    grams: list[tuple[int, ...]] = [(w,) for w in range(1, len(model.counts))]
-    counts = {g: int(model.counts[g[0]]) for g in grams}
-    chains = [grams]
-    for keys, n in model.levels:
-        longer = [(*chains[-1][(k >> 32) - 1], k & 0xFFFFFFFF) for k in keys.tolist()]
-        counts.update(zip(longer, n.tolist()))
-        chains.append(longer)
-    follow: dict[tuple[int, ...], list[int]] = {}
-    for chain in chains[1:]:
-        for gram in chain:
-            follow.setdefault(gram[:-1], []).append(gram[-1])
-    states = {context: i + 1 for i, context in enumerate(follow)}
-
-    def state(context: tuple[int, ...]) -> int:
-        while context and context not in states:
-            context = context[1:]
-        return states.get(context, 0)
-
-    def chance(context: tuple[int, ...], word: int) -> float:
-        weight = 0.0
-        while context:
-            at = states.get(context, 0)
-            if at:
-                arc = model.arcs.get(at << 32 | word)
-                if arc:
-                    return 10 ** (weight + arc[0])
-                weight += model.backoff[at]
-            context = context[1:]
-        return 10 ** (weight + float(model.root[word]))
-
-    for context, words in follow.items():
-        seen = [(counts[(*context, w)] - DISCOUNT) / counts[context] for w in words]
-        rest = max(1 - sum(seen), 1e-9) / max(1 - sum(chance(context[1:], w) for w in words), 1e-9)
-        model.backoff.append(float(np.log10(rest)))
-        model.fail.append(state(context[1:]))
-        for word, share in zip(words, seen):
-            model.arcs[states[context] << 32 | word] = (float(np.log10(share)), state((*context, word)))
-    model.after = [0, *(state((w,)) for w in range(1, len(model.counts)))]
-    model.root = model.root.tolist()
+            for words, lengths in hashes.runs(batch.column(0)):
+                for size, (_, *found) in islice(enumerate(grams(words, lengths, order), 1), least - 1, None):
+                    fit = slice(None) if shared is None else marked(shared.value, found[0])
+                    held[size].append(tuple(c[fit] for c in found))
+                if sum(len(keys) for parts in held.values() for keys, *_ in parts) > HELD_GRAMS:
+                    yield from rows()
+        yield from rows()
+
+    return (training.select("text").mapInArrow(count, "context bigint, suffix bigint, size int, n bigint")
+            .groupBy("context", "suffix", "size").agg(F.sum("n").alias("n")))
+
+
+def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the n-grams' own hashes to their contexts and suffixes."""
+    for batch in batches:
+        keys = joined(*(batch.column(k).to_numpy().view(np.uint64) for k in (0, 1)))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], [*batch.schema.names, "key"])
+
+
+def learn(training: DataFrame, order: int = ORDER) -> tuple[DataFrame, int, int]:
+    """The model of all training texts, their tokens, and how many of these differ.
+
+    The model has key, n, weight (what each occurrence adds to the log10 probability of a text) and word_weight (the same
+    if each word stands by itself; null for longer n-grams). An n-gram that is a context too has a second row with its backoff
+    weight. The weights of words lack the denominator of their add-one estimates. Longer n-grams have absolute discounting.
+    """
+    words = stored(count_grams(training, 1, 1).select(F.col("suffix").alias("key"), "n"), "words")
+    distinct, tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    alone, none = F.log10(F.col("n") + 1), F.lit(None).cast("double").alias("word_weight")
+    parts = [words.select("key", "n", alone.alias("weight"), alone.alias("word_weight"))]
+    counted = stored(count_grams(training, 2, order, repeated_bits(training, order, tokens)).filter(F.col("n") >= MIN_COUNT)
+                     .mapInArrow(with_keys, "context bigint, suffix bigint, size int, n bigint, key bigint"), "grams")
+    # The chance of an n-gram's last word after the others is top / bottom. Tops are whole or half numbers, so their sums are exact.
+    shorter = words.filter(F.col("n") >= MIN_COUNT).select(
+        "key", "n", (F.col("n") + 1.0).alias("top"), F.lit(tokens + distinct + 1.0).alias("bottom"))
+    followers = Window.partitionBy("context")
+    for size in range(2, order + 1):
+        known = maybe_broadcast(shorter, 32)
+        chances = (counted.filter(F.col("size") == size)
+                   .join(known.select(F.col("key").alias("suffix"), F.col("top").alias("low_top"), F.col("bottom").alias("low_bottom")), "suffix")
+                   .join(known.select(F.col("key").alias("context"), F.col("n").cast("double").alias("bottom")), "context")
+                   .withColumn("top", F.col("n") - DISCOUNT))
+        rest, low_rest = (1 - F.sum(top).over(followers) / F.col(bottom) for top, bottom in (("top", "bottom"), ("low_top", "low_bottom")))
+        gain = F.log10(F.col("top") / F.col("bottom") / (F.col("low_top") / F.col("low_bottom"))) - F.col("backoff")
+        level = stored(chances.withColumn("backoff", F.log10(rest / low_rest)).select(
+            "key", "context", "n", "top", "bottom", "backoff", gain.alias("weight")), f"chances-{size}")
+        backoff = stored(level.groupBy("context").agg(F.first("bottom").cast("long").alias("n"), F.first("backoff").alias("weight")),
+                         f"backoff-{size}")
+        parts += [level.select("key", "n", "weight", none), backoff.select(F.col("context").alias("key"), "n", "weight", none)]
+        shorter = level.select("key", "n", "top", "bottom")
+    return reduce(DataFrame.unionByName, parts), tokens, distinct
 
 
 def score(docs: DataFrame, learn_from: Column, min_share: float = MIN_SHARE, order: int = ORDER) -> DataFrame:
@@ -190,45 +233,58 @@ def score(docs: DataFrame, learn_from: Column, min_share: float = MIN_SHARE, ord
     Words are separated by ASCII white space, A-Z in lower case, and each text has one end token after its
     words; a null text is an empty one. Returns doc_id, learned (whether the row was learned from),
     n_tokens, n_known (tokens seen in training), train_tokens, base_score (add-one estimate of each token by
-    itself) and score. Reads doc_id and text and what ``learn_from`` reads; without training rows both scores give
+    itself) and score. N-grams with at least ``min_share`` of all training tokens are looked up without a join; the
+    result does not depend on it. Reads doc_id and text and what ``learn_from`` reads; without training rows both scores give
     each token the chance of one. An empty table gives an empty result.
     """
-    marked = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
-    training = marked.filter("learned")
-    counts = stored(count_words(training.withColumn("all", F.lit("")), "all", end=True).select("word", "n"), "word-counts")
-    distinct, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = learn(training, counts, tokens, distinct, min_share, order)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    total = float(model.total)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
+    model, tokens, distinct = learn(rows.filter("learned"), order)
+    total = float(np.log10(tokens + distinct + 1))
+    frequent = (model.filter(F.col("n") >= min_share * tokens).toPandas()
+                .groupby("key", as_index=False)[["weight", "word_weight"]].sum())
+    seldom = model.filter(F.col("n") < min_share * tokens).select("key", "weight", "word_weight")
+    # The last key is a stop for the search and stands for no n-gram.
+    table = (np.r_[frequent["key"].to_numpy(np.int64), np.iinfo(np.int64).max],
+             *(np.r_[frequent[c].to_numpy(float), 0.0] for c in ("weight", "word_weight")))
+    shared = docs.sparkSession.sparkContext.broadcast((table, bit_map(seldom.select("key"))))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known = np.log10(model.counts + 1.0)
+        (known, weight, word_weight), bits = shared.value
+        hashes = WordHashes()
         for batch in batches:
-            rows = []
-            for text in batch.column(1).cast(pa.binary()):
-                words, numbers = model.numbers(text.as_py())
-                rare = Counter(compress(words, map(not_, numbers)))
-                rows.append((len(words), len(words) - rare.total(), float(known[numbers].sum()), model.walk(numbers),
-                             list(rare), list(rare.values())))
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["doc_id", "learned", "n_tokens", "n_frequent", "frequent_part", "walked", "rare", "times"])
-
-    walked = marked.mapInArrow(walk, "doc_id bigint, learned boolean, n_tokens bigint, n_frequent bigint, frequent_part double, "
-                                     "walked double, rare array<binary>, times array<bigint>")
+            done = 0
+            for words, lengths in hashes.runs(batch.column(1)):
+                text = np.repeat(np.arange(len(lengths)), lengths)
+                sums, others = np.zeros((3, len(lengths))), []
+                for size, (ends, keys, _, _) in enumerate(grams(words, lengths, order), 1):
+                    at = np.searchsorted(known, keys.view(np.int64))
+                    found, owner = known[at] == keys.view(np.int64), text[ends]
+                    sums[0] += np.bincount(owner, np.where(found, weight[at], 0), len(lengths))
+                    if size == 1:
+                        sums[1] += np.bincount(owner, np.where(found, word_weight[at], 0), len(lengths))
+                        sums[2] += np.bincount(owner, found, len(lengths))
+                    left = np.flatnonzero(~found)
+                    left = left[marked(bits, keys[left])]
+                    others.append((owner[left], keys[left].view(np.int64)))
+                owner, keys = (np.concatenate(c) for c in zip(*others))
+                keys = keys[np.argsort(owner, kind="stable")]
+                offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(lengths)))].astype(np.int32)
+                part = batch.slice(done, len(lengths))
+                done += len(lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(2), pa.array(lengths), pa.array(sums[2].astype(np.int64)), pa.array(sums[1]),
+                     pa.array(sums[0]), pa.ListArray.from_arrays(offsets, pa.array(keys))],
+                    ["doc_id", "learned", "n_tokens", "n_frequent", "word_part", "walked", "others"])
+
+    walked = rows.select("doc_id", "text", "learned").mapInArrow(
+        walk, "doc_id bigint, learned boolean, n_tokens bigint, n_frequent bigint, word_part double, walked double, others array<bigint>")
     walked = stored(walked.withColumn("row", F.monotonically_increasing_id()), "walked-texts")
-    rare = walked.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
-        "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
-    seldom = counts.filter(F.col("n") < min_share * tokens)
-    looked_up = (rare.join(seldom, "word").groupBy("row")
-                 .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_part")))
-    rare_part = F.coalesce("rare_part", F.lit(0.0))
-    others = F.col("n_tokens") - F.col("n_frequent")
+    looked_up = (walked.select("row", F.explode("others").alias("key")).join(maybe_broadcast(seldom, 24), "key").groupBy("row")
+                 .agg(F.count("word_weight").alias("n_seldom"), F.sum("word_weight").alias("seldom_word_part"),
+                      F.sum("weight").alias("seldom_part")))
+    zero, all_below = F.lit(0.0), F.col("n_tokens") * total
     return walked.join(looked_up, "row", "left").select(
-        "doc_id", "learned", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "doc_id", "learned", "n_tokens", (F.col("n_frequent") + F.coalesce("n_seldom", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_part") + rare_part - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("walked") + rare_part - others * total).alias("score"))
+        (F.col("word_part") + F.coalesce("seldom_word_part", zero) - all_below).alias("base_score"),
+        (F.col("walked") + F.coalesce("seldom_part", zero) - all_below).alias("score"))

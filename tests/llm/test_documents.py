@@ -203,16 +203,53 @@ def test_language_model_scores(docs, texts):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in counts for w in words), counts.total())
 
 
-def test_automaton_shares_add_up():
-    model = language_model.unigrams([(b"a", 50), (b"b", 30), (b"c", 20)], 100, 3)
-    model.levels = [(np.array([1 << 32 | 2, 2 << 32 | 3]), np.array([20, 9])), (np.array([1 << 32 | 3]), np.array([6]))]
-    language_model.link_states(model)
-    unseen = 1 / 104
-    for context in ([1], [2], [1, 2]):
-        before = model.walk(context)
-        shares = [10 ** (model.walk([*context, w]) - before) for w in (1, 2, 3)]
-        rest = 10 ** (model.walk([*context, 0]) - before) * unseen
-        assert math.isclose(sum(shares) + rest, 1, rel_tol=1e-9)
+def backoff_chance(counts, total, context, word):
+    """Chance of a word after a context, by backing off one word at a time."""
+    if not context:
+        return (counts[(word,)] + 1) / total
+    follow = {g[-1]: n for g, n in counts.items() if g[:-1] == context and n > 1}
+    if word in follow:
+        return (follow[word] - 0.5) / counts[context]
+    lower = backoff_chance(counts, total, context[1:], word)
+    if not follow:
+        return lower
+    seen = sum(n - 0.5 for n in follow.values()) / counts[context]
+    return lower * (1 - seen) / (1 - sum(backoff_chance(counts, total, context[1:], w) for w in follow))
+
+
+@pytest.fixture(scope="module")
+def small_talk(spark):
+    """Texts made up for the test, with many repeated pairs and triples, and what their first 60 count."""
+    from random import Random
+
+    draw = Random(11)
+    made = [(i, " ".join(draw.choices("abcdefgh", [30, 20, 9, 5, 3, 2, 1, 1], k=draw.randint(0, 12)))) for i in range(80)]
+    counts = Counter()
+    for _, text in made[:60]:
+        words = (*text.split(), "")
+        counts.update(words[i:i + n] for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    singles = [n for g, n in counts.items() if len(g) == 1]
+    return made, counts, sum(singles) + len(singles) + 1
+
+
+@pytest.mark.parametrize("min_share", [0, 0.02, 2])
+def test_language_model_uses_rare_and_frequent_pairs_alike(spark, small_talk, min_share):
+    made, counts, total = small_talk
+    df = spark.createDataFrame(made, "doc_id bigint, text string").repartition(3)
+    found = rows(language_model.score(df, F.col("doc_id") < 60, min_share=min_share))
+    for doc_id, text in made:
+        words = (*text.split(), "")
+        wanted = sum(math.log10(backoff_chance(counts, total, words[max(i - 2, 0):i], w)) for i, w in enumerate(words))
+        assert math.isclose(found[doc_id]["score"], wanted, rel_tol=1e-9)
+
+
+def test_backoff_shares_add_up(small_talk):
+    """Of the chances that the scores are compared with; one unit of the total is left for unseen words."""
+    _, counts, total = small_talk
+    words = [g[0] for g in counts if len(g) == 1]
+    for context in (("a",), ("h",), ("a", "b"), ("b", "a"), ("g", "h")):
+        shares = [backoff_chance(counts, total, context, w) for w in (*words, "unseen")]
+        assert math.isclose(sum(shares), 1, rel_tol=1e-9)
 
 
 def test_empty_table(docs):
