@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from seclens.llm.common import maybe_broadcast, stored
 
+# Shortest lines that may repeat others with one character changed.
 MIN_CHARS = 20
 # Halves are cut at multiples of this many characters, so that lines whose lengths differ by one cut alike.
 HALF_STEP = 8
@@ -29,11 +30,11 @@ HALF_STEP = 8
 PLACE = ["doc_id", "digest", "line_no"]
 
 
-def line_table(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line of at least ``min_chars`` characters, trimmed, with its place and hash."""
+def line_table(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, trimmed, with its place and hash."""
     split = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (split.withColumn("line", F.btrim("line", F.lit(" \t\r")))
-            .filter(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line")))
+            .filter("line <> ''").withColumn("id", F.xxhash64("line")))
 
 
 def half_keys(line: Column) -> Column:
@@ -87,10 +88,11 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Places (doc_id, digest of the text, line_no from 0) of all lines that repeat an earlier line."""
-    lines = line_table(docs, min_chars)
+    lines = line_table(docs)
+    halves = F.when(F.char_length("line") >= min_chars, half_keys(F.col("line")))
     place = F.struct(*PLACE)
     first = stored(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"),
-                                           F.min(half_keys(F.col("line"))).alias("halves")), "lines")
+                                           F.min(halves).alias("halves")), "lines")
 
     halves = first.select("id", F.explode("halves").alias("half"))
     shared = stored(halves.groupBy("half").agg(F.min("id").alias("least"), F.max("id").alias("most"))
@@ -112,7 +114,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
     Earlier means a smaller doc_id, or further up in the same document. Lines are compared
     trimmed; a line repeats another if they differ by one inserted, deleted or replaced character at most.
-    Lines of fewer than ``min_chars`` characters always stay. The lines left keep their order and wording; a text
+    Lines of fewer than ``min_chars`` characters go only if they repeat one exactly, since one character may be all that
+    tells short lines apart; blank lines always stay. The lines left keep their order and wording; a text
     that loses every line becomes empty, and a null text stays null. All columns of ``docs`` stay; where one is
     named removed_lines, it is replaced. Rows that are equal in doc_id and text are treated alike.
     """

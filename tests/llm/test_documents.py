@@ -121,16 +121,18 @@ def test_repeated_lines(spark):
             line = line[:at] + kind + line[at + draw.randint(0, 1):]
         return line
 
-    made = [(i, None if i % 9 == 8 else "\n".join([changed(draw.choice(base)) for _ in range(i % 6)] + ["short"]), "own")
+    made = [(i, None if i % 9 == 8 else "\n".join([changed(draw.choice(base)) for _ in range(i % 6)] + ["short", "", f"shor{i % 7}", " "]), "own")
             for i in range(80)]
     df = spark.createDataFrame(made, "doc_id bigint, text string, removed_lines string").repartition(4)
     found, seen = rows(lines.drop_repeated_lines(df)), []
     for doc_id, text, _ in made:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line.strip(" ")) >= lines.MIN_CHARS:
-                again = any(within_one_edit(line.strip(" "), s) for s in seen)
-                seen.append(line.strip(" "))
+            bare = line.strip(" ")
+            if bare:
+                again = bare in seen or len(bare) >= lines.MIN_CHARS and any(
+                    within_one_edit(bare, s) for s in seen if len(s) >= lines.MIN_CHARS)
+                seen.append(bare)
                 if again:
                     continue
             kept.append(line)
