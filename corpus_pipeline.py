@@ -13,15 +13,16 @@ from seclens.llm import language_id, lines, mixing, packing, simhash
 from seclens.llm.common import stored
 from seclens.sources.tables import table
 
-# Below this posterior probability a text is in no language that the corpus holds.
+# Below this posterior probability a text is in no single one of the corpus's languages.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a letter and those that fit no language of the corpus."""
-    known = (language_id.identify(docs, language_id.train(docs))
-             .filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    digest = F.xxhash64("text")
+    known = (language_id.identify(docs.select(digest.alias("doc_id"), "text"), language_id.train(docs))
+             .filter(F.col("fits") & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(F.col("doc_id").alias("_digest")))
+    return docs.withColumn("_digest", digest).join(known, "_digest", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -23,6 +23,10 @@ SAMPLE_PER_LANGUAGE = 4_000
 UNDETERMINED = "und"
 # Characters that are turned into features at once.
 CHUNK_CHARS = 500_000
+# How far below its language's mean a text's mean log probability may lie, in standard deviations of single features: what
+# whole texts of one language differ by, and how many standard errors a short text may add.
+TEXT_SPREAD = 0.25
+STANDARD_ERRORS = 6
 
 
 @cache
@@ -70,27 +74,41 @@ def features(codes: np.ndarray, order: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, their log priors, and one row of log probabilities per language (0 for what leaves the text)."""
+    """Languages, their log priors, and one row of log probabilities per language (0 for what leaves the text).
+
+    ``means`` and ``spreads`` are the mean and standard deviation of the log probabilities in each language's own texts.
+    """
 
     languages: list[str]
     priors: np.ndarray
     weights: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Best language, its posterior probability, and whether the text is as probable as that language's texts are.
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Best language and its posterior probability; undetermined, with 0, for texts without a letter."""
+        Texts without a letter are undetermined, with 0, and fit no language. The posterior only compares the languages
+        with each other: it is high for most texts in any other language too.
+        """
         scores, letters = np.tile(self.priors, (len(texts), 1)), np.zeros(len(texts), np.int64)
+        sizes = np.zeros(len(texts), np.int64)
         for numbers, begins, codes in chunks(texts):
             np.add.at(letters, numbers, np.add.reduceat((codes > 32).astype(np.int64), begins))
             for order in ORDERS:
                 found = features(codes, order)
+                np.add.at(sizes, numbers, np.add.reduceat((found < FEATURES).astype(np.int64), begins))
                 for k, weights in enumerate(self.weights):
                     np.add.at(scores[:, k], numbers, np.add.reduceat(weights[found], begins))
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         best = scores.argmax(axis=1)
         odds = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         names = [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters)]
-        return names, np.where(letters > 0, 1 / odds, 0.0)
+        sizes = np.maximum(sizes, 1)
+        mean = (scores[np.arange(len(texts)), best] - self.priors[best]) / sizes
+        lowest = self.means[best] - self.spreads[best] * (TEXT_SPREAD + STANDARD_ERRORS / np.sqrt(sizes))
+        return names, np.where(letters > 0, 1 / odds, 0.0), (letters > 0) & (mean >= lowest)
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -102,7 +120,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(0), np.zeros((0, FEATURES + 1)))
+        return LanguageModel([], np.zeros(0), np.zeros((0, FEATURES + 1)), np.zeros(0), np.zeros(0))
     languages = sorted(sizes)
     shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, per_language / sizes[lang])])
     chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(shares, F.col("lang")) * 1_000_003)
@@ -127,24 +145,27 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
                .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     weights = np.ones((len(languages), FEATURES))
     weights[counted["lang"].map(languages.index).astype(int), counted["feature"]] += counted["n"]
+    seen = (weights - 1) / np.maximum((weights - 1).sum(axis=1, keepdims=True), 1)
     weights = np.log(weights / weights.sum(axis=1, keepdims=True))
+    means = (seen * weights).sum(axis=1)
+    spreads = np.sqrt((seen * (weights - means[:, None]) ** 2).sum(axis=1))
     priors = np.log(np.array([sizes[lang] for lang in languages]) / sum(sizes.values()))
-    return LanguageModel(languages, priors, np.c_[weights, np.zeros(len(languages))])
+    return LanguageModel(languages, priors, np.c_[weights, np.zeros(len(languages))], means, spreads)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score for every row, from its whole text.
+    """doc_id, lang_pred, score and fits (whether the text is likely to be in that language at all) for every row, from its whole text.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows
+    A text that is null or has no letter is ``und`` with score 0 and does not fit, and so is every text if the model knows
     no language. Other columns are ignored; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = shared.value.predict(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
+            names, scores, fits = shared.value.predict(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(fits)], ["doc_id", "lang_pred", "score", "fits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        predict, "doc_id bigint, lang_pred string, score double")
+        predict, "doc_id bigint, lang_pred string, score double, fits boolean")

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seclens.llm import language_id, language_model, lines, mixing, packing, quality, simhash, substrings
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -205,6 +206,18 @@ def test_language_model_scores(docs, texts):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in counts for w in words), counts.total())
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    """Texts made up for the test; the last three are in no language that the others are in."""
+    from random import Random
+
+    draw, common = Random(4), {"en": "the of and that with have this from they which", "de": "der die und nicht mit auf eine auch werden sich"}
+    made = [(i, " ".join(draw.choices(common[lang].split(), k=40)), lang) for i, lang in enumerate(list(common) * 40)]
+    strange = ["Сегодня хорошая погода и мы идём гулять в парк", "今日は天気がいいので公園へ散歩に行きます",
+               "Dzisiaj jest ładna pogoda i idziemy na spacer do parku z przyjaciółmi"]
+    df = spark.createDataFrame(made + [(100 + i, text, None) for i, text in enumerate(strange)], "doc_id bigint, text string, lang string")
+    assert set(rows(corpus_pipeline.keep_known_languages(spark, df, ""))) == set(range(80))
+
+
 def backoff_chance(counts, total, context, word):
     """Chance of a word after a context, by backing off one word at a time."""
     if not context:
