@@ -30,6 +30,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def document_key() -> Column:
+    """The doc_id, or where it is null a number from 2^62 on that the text gives, so that such documents come after the others."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62)))
+
+
 def maybe_broadcast(df: DataFrame, row_bytes: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its rows, at ``row_bytes`` each, stay under the bound.
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclens.llm.common import WORD, running_total, stored
+from seclens.llm.common import WORD, document_key, running_total, stored
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -128,10 +128,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each row as often as the mix takes it, rounded to whole documents.
 
-    Keeps the columns of ``docs``; options are those of :func:`mix`.
+    Keeps the columns of ``docs``; options are those of :func:`mix`. Documents without a doc_id are told apart by their texts.
     """
-    times = (mix(docs, **options).groupBy("doc_id").agg(
+    times = (mix(docs.withColumn("doc_id", document_key()), **options).groupBy("doc_id").agg(
         F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(0)).alias("times"))
         .filter("times > 0"))
-    whole = docs.select("doc_id", F.struct("*").alias("doc")).join(times, "doc_id")
+    whole = docs.select(document_key().alias("doc_id"), F.struct("*").alias("doc")).join(times, "doc_id")
     return whole.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclens.llm.common import components, stored, tiled
+from seclens.llm.common import components, document_key, stored, tiled
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -213,6 +213,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest doc_id stays."""
-    first = near_duplicates(docs, words, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The documents without near duplicates: of each group the one with the smallest doc_id stays.
+
+    One without a doc_id stays if no document of its group has one; of several, one does.
+    """
+    unnamed = docs.filter("doc_id is null").dropDuplicates(["text"])
+    keyed = docs.filter("doc_id is not null").unionByName(unnamed).withColumn("_key", document_key())
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words, max_bits)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").drop("_key")

@@ -218,6 +218,22 @@ def test_texts_in_unlearned_languages_are_dropped(spark):
     assert set(rows(corpus_pipeline.keep_known_languages(spark, df, ""))) == set(range(80))
 
 
+def test_documents_without_an_id_stay(spark):
+    """Texts made up for the test; the fifth and sixth are copies."""
+    from random import Random
+
+    draw = Random(6)
+    texts = [" ".join(draw.choices("the of and that with have this from they which".split(), k=60)) for _ in range(5)]
+    made = [(i if i < 2 else None, text, "en", "s") for i, text in enumerate([*texts, texts[4], texts[0]])]
+    df = spark.createDataFrame(made, "doc_id bigint, text string, lang string, source string")
+    known = corpus_pipeline.keep_known_languages(spark, df, "")
+    assert sorted(r["text"] for r in known.collect()) == sorted(text for _, text, *_ in made)
+    single = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    assert sorted(r["text"] for r in single) == sorted(texts) and {r["doc_id"] for r in single} == {0, 1, None}
+    mixed = mixing.mixed_documents(df.limit(5), share=2, max_repeats=2).collect()
+    assert Counter(r["text"] for r in mixed) == {text: 2 for text in texts}
+
+
 def backoff_chance(counts, total, context, word):
     """Chance of a word after a context, by backing off one word at a time."""
     if not context:
