@@ -114,16 +114,17 @@ class LanguageModel:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from the columns text and lang; rows where either is null are left out.
 
-    Languages with more than ``per_language`` rows are learned from about that many, chosen by a hash of the
-    text. What comes to the driver are feature counts: at most FEATURES for each language.
+    Copies of a text count once. Languages with more than ``per_language`` different texts are learned from about that many,
+    chosen by a hash of the text. What comes to the driver are feature counts: at most FEATURES for each language.
     """
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    found = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    sizes, texts = ({r["lang"]: r[name] for r in found} for name in ("rows", "texts"))
     if not sizes:
         return LanguageModel([], np.zeros(0), np.zeros((0, FEATURES + 1)), np.zeros(0), np.zeros(0))
     languages = sorted(sizes)
-    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, per_language / sizes[lang])])
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(shares, F.col("lang")) * 1_000_003)
+    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, per_language / texts[lang])])
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(shares, F.col("lang")) * 1_000_003).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -206,6 +206,14 @@ def test_language_model_scores(docs, texts):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in counts for w in words), counts.total())
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    """Texts made up for the test."""
+    texts = [(f"the of and {chr(97 + i % 26)}{chr(97 + i // 26)}", "en") for i in range(200)]
+    once, often = (spark.createDataFrame(texts + [("zebra quiz", "en")] * n, "text string, lang string") for n in (1, 300))
+    for sample in (20, 1000):
+        assert np.array_equal(language_id.train(once, sample).weights, language_id.train(often, sample).weights)
+
+
 def test_texts_in_unlearned_languages_are_dropped(spark):
     """Texts made up for the test; the last three are in no language that the others are in."""
     from random import Random
