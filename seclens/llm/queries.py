@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclens.llm import embeddings, language_id, language_model, lines, mixing, packing, quality, simhash, substrings
+from seclens.llm import (alignment, archives, embeddings, filter_audit, language_id, language_model, lines, mixing, packing, quality,
+                         simhash, substrings)
+from seclens.llm.common import stored
+from seclens.runtime import fresh_path
 from seclens.sources.tables import table
 
 
@@ -72,3 +75,26 @@ def score_texts(spark: SparkSession, root: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     return language_model.score(documents(spark, root), fold(7) != 2).withColumn("learned", ~F.col("learned")).withColumnRenamed(
         "learned", "held_out")
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from every source's documents, in every order of applying them."""
+    return filter_audit.audit_filters(documents(spark, root), table(spark, root, "labels"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are in the corpus."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align(documents(spark, root)).withColumn("groups_sha256", digest).drop("groups")
+    return alignment.score_links(stored(aligned, "aligned"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its web archive gives it back, in the order of the archives' index.
+
+    The table has no capture times. Page ids grow with time, so they stand for seconds.
+    """
+    folder = fresh_path(spark, "archives")
+    archives.write_archives(table(spark, root, "pages"), folder, F.timestamp_seconds("page_id"))
+    return archives.capture_index(archives.read_archives(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
