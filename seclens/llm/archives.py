@@ -90,21 +90,24 @@ def write_archives(pages: DataFrame, folder: str, captured: Column, min_revisit_
              .agg(F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")))
     equal = parts.groupBy("digest").agg(F.max("last").alias("response"), F.sum("n").alias("n"), F.collect_list("salt").alias("salts"))
     repeated = stored(equal.where("n > 1").select("digest", F.explode("salts").alias("salt"), "response"), "repeated")
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
-            made = []
+            made, archive = [], []
             for page_id, url, html, when, response in zip(*(c.to_pylist() for c in batch.columns)):
                 earlier = None not in (page_id, response) and page_id < response
                 made.append(write_record(page_id, url, when, html.encode(), response if earlier else None))
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
+                archive.append(written // ARCHIVE_BYTES)
+                written += len(made[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary()), pa.array(archive, pa.int32())], ["record", "archive"])
 
-    dealt = (keyed.join(maybe_broadcast(repeated, 100), ["digest", "salt"], "left").select("page_id", "url", "html", "captured", "response")
-             .repartition(total // ARCHIVE_BYTES + 1, "page_id", "url"))
+    told = (keyed.join(maybe_broadcast(repeated, 100), ["digest", "salt"], "left").select("page_id", "url", "html", "captured", "response")
+            .mapInArrow(records, "record binary, archive int"))
+    # Each task writes archives of its own and begins the next one when one is full.
     # A text file whose lines end with two line breaks is what the format asks for.
-    (dealt.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", (BREAK * 2).decode()).text(folder))
+    (told.select(F.col("record").cast("string"), "archive")
+     .write.partitionBy("archive").option("lineSep", (BREAK * 2).decode()).text(folder))
 
 
 def url_key(url: str | None) -> str:
