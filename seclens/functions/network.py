@@ -1,4 +1,4 @@
-"""IPv4 address parsing."""
+"""IPv4 and IPv6 address parsing."""
 
 from __future__ import annotations
 
@@ -25,6 +25,35 @@ def ipv4_to_long(ip: Column | str) -> Column:
     return F.when(ip.rlike(IPV4_PATTERN) & in_range, value)
 
 
+# Groups of one to four hex digits; `::` stands for the groups that are missing.
+_GROUPS = r"[0-9a-f]{1,4}(?::[0-9a-f]{1,4})*"
+IPV6_PATTERN = rf"^(?:{_GROUPS})?(?:::(?:{_GROUPS})?)?\z"
+
+
+def _padded_groups(groups: Column) -> Column:
+    """Colon-separated groups as four hex digits each, without the colons."""
+    widened = F.regexp_replace(groups, "([0-9a-f]+)", "000$1")
+    return F.translate(F.regexp_replace(widened, "0*([0-9a-f]{4})(?=:|$)", "$1"), ":", "")
+
+
+def ipv6_to_hex(ip: Column | str) -> Column:
+    """IPv6 text to its 128 bits as 32 lower-case hex digits, which sort like the addresses.
+
+    Takes eight groups of one to four hex digits; one `::` may stand for one or more zero groups and a dotted IPv4
+    address for the last two. Null for null text and anything else (zones, brackets, prefix lengths, spaces).
+    """
+    ip = F.lower(F.col(ip) if isinstance(ip, str) else ip)
+    tail = F.substring_index(ip, ":", -1)
+    dotted = ipv4_to_long(tail)
+    last_two = F.lower(F.concat(F.hex(F.shiftright(dotted, 16)), F.lit(":"), F.hex(dotted.bitwiseAND(0xFFFF))))
+    text = F.when(tail.contains("."), F.concat(F.substr(ip, F.lit(1), F.length(ip) - F.length(tail)), last_two)).otherwise(ip)
+    short = text.contains("::")
+    left = _padded_groups(F.substring_index(text, "::", 1))
+    right = F.when(short, _padded_groups(F.substring_index(text, "::", -1))).otherwise("")
+    digits = F.length(left) + F.length(right)
+    return F.when(text.rlike(IPV6_PATTERN) & F.when(short, digits <= 28).otherwise(digits == 32), F.concat(F.rpad(left, 32 - F.length(right), "0"), right))
+
+
 def cidr_bounds(network: Column | str) -> tuple[Column, Column]:
     """First and last address of CIDR text ``a.b.c.d/p``; nulls when malformed.
 

@@ -138,3 +138,36 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
             values.append(lo + (pos - math.floor(pos)) * (hi - lo))
         out[c] = values
     return out
+
+
+# Parts that each doubling of a value is cut into for grouped quantiles.
+PARTS_PER_DOUBLING = 4096
+
+
+def grouped_quantiles(df: DataFrame, groups: dict[str, Column], value: Column, probs: list[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` within every group, however large a group is.
+
+    Values are counted, and a group's values are dealt into parts that follow their order. The sizes of the parts tell which
+    ones hold the wanted ranks, and only these are sorted, each for itself. Returns the group columns and ``quantiles``, an
+    array in the order of ``probs``; groups without a value are missing. Null group values form groups.
+    """
+    x = value.cast("double")
+    tally = (df.select(F.struct(*[c.alias(name) for name, c in groups.items()]).alias("_g"), x.alias("_x")).where("_x IS NOT NULL")
+             .groupBy("_g", "_x").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_part", (F.signum("_x") * F.floor(F.log2(F.abs("_x") + 1) * PARTS_PER_DOUBLING)).cast("long")))
+    group = Window.partitionBy("_g")
+    parts = tally.groupBy("_g", "_part").agg(F.sum("_n").alias("_size")).withColumns(
+        {"_end": F.sum("_size").over(group.orderBy("_part")), "_total": F.sum("_size").over(group)})
+    places = [F.lit(p) * (F.col("_total") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(place).cast("long") for place in places for f in (F.floor, F.ceil)]))
+    held = parts.withColumn("_ranks", F.filter(ranks, lambda k: (k < F.col("_end")) & (k >= F.col("_end") - F.col("_size")))).where(F.size("_ranks") > 0)
+    before = F.col("_end") - F.col("_size") + F.sum("_n").over(Window.partitionBy("_g", "_part").orderBy("_x")) - F.col("_n")
+    found = (tally.join(held, ["_g", "_part"]).withColumn("_before", before)
+             .select("_g", "_total", "_x", F.explode(F.filter("_ranks", lambda k: (k >= F.col("_before")) & (k < F.col("_before") + F.col("_n")))).alias("_k"))
+             .groupBy("_g", "_total").agg(F.map_from_entries(F.collect_list(F.struct("_k", "_x"))).alias("_at")))
+
+    def at(place: Column) -> Column:
+        low, high = (F.col("_at")[f(place).cast("long")] for f in (F.floor, F.ceil))
+        return low + (place - F.floor(place)) * (high - low)
+
+    return found.select("_g.*", F.array(*map(at, places)).alias("quantiles"))

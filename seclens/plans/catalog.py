@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclens.operators import (delivery, encode, flows, gazetteer, geocode, iplocate, language, model, payload,
-                               profile, timeseries)
+from seclens.operators import (bursts, delivery, dualstack, encode, flows, forecast, gazetteer, geocode, graph, iplocate,
+                               language, model, nearest, payload, profile, sessions, spelling, timeseries)
 from seclens.plans import jobs
 from seclens.runtime import cut_lineage, fresh_path, workspace
 from seclens.sources import tables
@@ -204,6 +204,12 @@ def top_unresolved(spark: SparkSession, root: str) -> DataFrame:
     return geocode.top_unresolved(geocode_unresolved(spark, root))
 
 
+def geocode_misspelled(spark: SparkSession, root: str) -> DataFrame:
+    lookup = cut_lineage(_lookup(spark, root))
+    unresolved = geocode.geocode_unresolved(geocode.geocode_with_aliases(_events(spark, root), lookup))
+    return spelling.geocode_misspelled(unresolved, lookup)
+
+
 def event_enrichment(spark: SparkSession, root: str) -> DataFrame:
     result = jobs.enrichment_pipeline(_events(spark, root), tables.places(spark, root),
                                       tables.regions(spark, root), tables.place_aliases(spark, root),
@@ -241,6 +247,26 @@ def geo_point_layers(spark: SparkSession, root: str) -> DataFrame:
     return flows.geo_point_layers(located)
 
 
+def locate_dual_stack_events(spark: SparkSession, root: str) -> DataFrame:
+    columns = ["event_id", "src_ip", "dst_ip"]
+    events = _events(spark, root).select(*columns).unionByName(tables.table(spark, root, "dual_stack_events").select(*columns))
+    located = dualstack.locate_dual_stack(events, tables.ip_blocks(spark, root), tables.table(spark, root, "ip6_blocks"))
+    return located.select("event_id", *[c for role, ip in dualstack.ROLES.items()
+                                        for c in (ip, f"{role}family", *[f"{role}{name}" for name in iplocate.LOCATION_COLUMNS])])
+
+
+def nearest_place(spark: SparkSession, root: str) -> DataFrame:
+    addresses = (_events(spark, root).select(F.explode(F.array(*iplocate.ROLES.values())).alias("address"))
+                 .where("address IS NOT NULL").distinct())
+    located = iplocate.locate(addresses, "address", iplocate.prepared_segments(tables.ip_blocks(spark, root)))
+    points = cut_lineage(located.select("address", "lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL"))
+    return nearest.add_nearest_place(points, _cleaned(spark, root))
+
+
+def address_graph_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.address_groups(_events(spark, root))
+
+
 # Flows and contingency tables ------------------------------------------------------
 
 def _folded(spark: SparkSession, root: str) -> DataFrame:
@@ -343,6 +369,19 @@ def series_pacf(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.series_pacf(daily_counts(spark, root))
 
 
+def attack_forecast(spark: SparkSession, root: str) -> DataFrame:
+    # The counts are a small table that every forecast reads several times.
+    return forecast.weekly_forecast(cut_lineage(daily_counts(spark, root)))
+
+
+def attack_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return bursts.attack_bursts(daily_counts(spark, root))
+
+
+def attack_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.attack_sessions(_events(spark, root))
+
+
 # Ingest, delivery cleanup, storage ---------------------------------------------------
 
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
@@ -355,6 +394,10 @@ def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     return delivery.first_delivery(_events(spark, root))
 
 
+def collector_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_report(_events(spark, root))
+
+
 def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return roundtrip(_events(spark, root), fresh_path(spark, "roundtrip"))
 
@@ -371,6 +414,10 @@ def attack_type_model(spark: SparkSession, root: str) -> DataFrame:
     return model.score(model.train(features), features)
 
 
+def attack_type_model_report(spark: SparkSession, root: str) -> DataFrame:
+    return model.report(attack_type_model(spark, root))
+
+
 def events_profile(spark: SparkSession, root: str) -> DataFrame:
     return jobs.events_profile(_events(spark, root), tables.ip_blocks(spark, root), fresh_path(spark, "profile"))
 
