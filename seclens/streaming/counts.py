@@ -5,12 +5,9 @@ time and an attack type and arrived at most ``lateness`` after the event time. S
 delivery is chosen before the rules apply: an event whose first delivery breaks one is not
 counted by a later one.
 
-Each micro-batch takes the earliest delivery of every event in it and leaves out events that
-earlier batches have seen. It then writes the ids that it saw and the count of its newly
-seen events per (event_date, attack_type), both as partitions named by its batch id. The
-running totals are the sum of all counts; a replayed batch rewrites only its own partitions.
-Ids are remembered for ``remember`` of arrival time, far longer than collectors take to
-deliver again. Progress lives in the checkpoint.
+Which events are new is told by the query's own state (:mod:`seclens.streaming.deliveries`). Each micro-batch writes the
+count of its new events per (event_date, attack_type) as a partition named by its batch id, so a replayed batch rewrites only its
+own partition. The running totals are the sum of all counts.
 """
 
 from __future__ import annotations
@@ -20,18 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seclens.functions.times import event_time
-from seclens.sources.storage import exists
-from seclens.streaming.sinks import BATCH_COLUMN, read_batches, write_batch_partition
+from seclens.streaming.deliveries import new_events, tracked_deliveries
+from seclens.streaming.sinks import read_batches, write_batch_partition
 
 LATENESS = "72 hours"
-REMEMBER = "60 days"
-
-
-def first_deliveries(batch: DataFrame) -> DataFrame:
-    """The earliest delivery of each event in the batch, with its event time."""
-    row = F.struct(event_time("ts").alias("event_time"), "attack_type")
-    return (batch.groupBy("event_id").agg(F.min("received_at").alias("received_at"), F.min_by(row, "received_at").alias("row"))
-            .select("event_id", "received_at", "row.*"))
 
 
 def daily_counts(deliveries: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -43,26 +32,14 @@ def daily_counts(deliveries: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def start_daily_counts(lines: DataFrame, deltas_path: str, checkpoint: str, lateness: str = LATENESS,
-                       trigger: dict | None = None, remember: str = REMEMBER) -> StreamingQuery:
-    """Start maintaining per-day, per-type count deltas under ``deltas_path``; the ids seen lie beside them."""
-    seen_path = f"{deltas_path}_seen"
-
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Start maintaining per-day, per-type count deltas under ``deltas_path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = first_deliveries(batch).persist()
-        since = new.agg(F.min("received_at") - F.expr(f"INTERVAL {remember}")).first()[0]
-        if since is not None and exists(spark, seen_path):
-            seen = read_batches(spark, seen_path).where((F.col(BATCH_COLUMN) < batch_id) & (F.col("received_at") >= F.lit(since)))
-            fresh = new.join(seen, "event_id", "left_anti")
-        else:
-            fresh = new
-        write_batch_partition(daily_counts(fresh, lateness), deltas_path, batch_id)
-        write_batch_partition(new.select("event_id", "received_at"), seen_path, batch_id)
-        new.unpersist()
+        write_batch_partition(daily_counts(new_events(batch), lateness), deltas_path, batch_id)
 
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    tracked = tracked_deliveries(lines, F.struct(event_time("ts").alias("event_time"), "attack_type"))
+    writer = tracked.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_daily_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
