@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: five stages, each over all that the one before kept.
 
 Every stage takes (spark, docs, table_folder) and returns a DataFrame, which is stored and read again as
-the next stage's docs. All stages but the last return the columns of documents.
+the next stage's docs. All stages but the last return the columns of documents, with any others that came along and
+whatever these are named. An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Drop documents without a letter and those that fit no language of the corpus."""
     digest = F.xxhash64("text")
     known = (language_id.identify(docs.select(digest.alias("doc_id"), "text"), language_id.train(docs))
-             .filter(F.col("fits") & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(F.col("doc_id").alias("_digest")))
-    return docs.withColumn("_digest", digest).join(known, "_digest", "left_semi").select(*docs.columns)
+             .filter(F.col("fits") & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(F.col("doc_id").alias("digest")))
+    return docs.select(digest.alias("digest"), F.struct("*").alias("doc")).join(known, "digest", "left_semi").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that repeat earlier ones; n_chars follows the text."""
-    return (lines.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return (lines.drop_repeated_lines(docs, count_as=None).withColumn("n_chars", F.char_length("text").cast("long"))
             .select(*docs.columns))
 
 
