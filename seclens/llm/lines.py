@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from seclens.llm.common import maybe_broadcast, stored
 
-# Shortest lines that may repeat others with one character changed.
-MIN_CHARS = 20
-# Halves are cut at multiples of this many characters, so that lines whose lengths differ by one cut alike.
+# Shortest lines, in UTF-8 bytes, that may repeat others with one character changed. Bytes say more about how much a line
+# tells than characters do: a Chinese sentence has few characters.
+MIN_BYTES = 20
+# Halves of long lines are cut at multiples of this many characters.
 HALF_STEP = 8
 
 PLACE = ["doc_id", "digest", "line_no"]
@@ -40,7 +41,11 @@ def line_table(docs: DataFrame) -> DataFrame:
 def half_keys(line: Column) -> Column:
     """Hashes of the line's first and second half, with its length, as lines one character shorter and longer cut them too."""
     size = F.char_length(line)
-    return F.array(*[F.xxhash64(F.lit(side), least, part(line, F.floor(least / (2 * HALF_STEP)).cast("int") * HALF_STEP))
+
+    def half(least: Column) -> Column:
+        return F.when(least < 2 * HALF_STEP, F.floor(least / 2)).otherwise(F.floor(least / (2 * HALF_STEP)) * HALF_STEP).cast("int")
+
+    return F.array(*[F.xxhash64(F.lit(side), least, part(line, half(least)))
                      for least in (size - 1, size) for side, part in ((0, F.left), (1, F.right))])
 
 
@@ -86,10 +91,10 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     return both.filter(F.levenshtein("later_line", "line", 1).between(0, 1)).select("id").distinct()
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Places (doc_id, digest of the text, line_no from 0) of all lines that repeat an earlier line."""
     lines = line_table(docs)
-    halves = F.when(F.char_length("line") >= min_chars, half_keys(F.col("line")))
+    halves = F.when(F.octet_length("line") >= min_bytes, half_keys(F.col("line")))
     place = F.struct(*PLACE)
     first = stored(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"),
                                            F.min(halves).alias("halves")), "lines")
@@ -109,17 +114,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             .filter("near or place <> first").select("place.*"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The documents without lines that repeat an earlier line of the corpus, and removed_lines, their number.
+def drop_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, count_as: str | None = "removed_lines") -> DataFrame:
+    """The documents without lines that repeat an earlier line of the corpus, and their number as ``count_as``, if given.
 
     Earlier means a smaller doc_id, or further up in the same document. Lines are compared
     trimmed; a line repeats another if they differ by one inserted, deleted or replaced character at most.
-    Lines of fewer than ``min_chars`` characters go only if they repeat one exactly, since one character may be all that
+    Lines of fewer than ``min_bytes`` bytes go only if they repeat one exactly, since one character may be all that
     tells short lines apart; blank lines always stay. The lines left keep their order and wording; a text
-    that loses every line becomes empty, and a null text stays null. All columns of ``docs`` stay; where one is
-    named removed_lines, it is replaced. Rows that are equal in doc_id and text are treated alike.
+    that loses every line becomes empty, and a null text stays null. All columns of ``docs`` stay, but one
+    named like the count is replaced. Rows that are equal in doc_id and text are treated alike.
     """
-    removed = stored(repeated_lines(docs, min_chars).groupBy("doc_id", "digest")
+    removed = stored(repeated_lines(docs, min_bytes).groupBy("doc_id", "digest")
                      .agg(F.collect_set("line_no").alias("gone")), "removed-lines")
     lines_gone = removed.agg(F.coalesce(F.sum(F.size("gone")), F.lit(0))).first()[0]
     rows = max(removed.count(), 1)
@@ -136,5 +141,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     untouched = F.col("gone").isNull()
     text = F.when(untouched, F.col("doc.text")).otherwise(rest(F.col("doc.text")))
     count = F.when(untouched, 0).otherwise(F.size("gone"))
+    doc = F.col("doc").withField("text", text)
     return (whole.join(small, ["doc_id", "digest"], "left")
-            .select(F.col("doc").withField("text", text).withField("removed_lines", count).alias("doc")).select("doc.*"))
+            .select((doc.withField(count_as, count) if count_as else doc).alias("doc")).select("doc.*"))

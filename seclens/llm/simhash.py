@@ -215,10 +215,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest doc_id stays.
 
-    One without a doc_id stays if no document of its group has one; of several, one does.
+    One without a doc_id stays if no document of its group has one; of several, one does. All columns stay as they are, whatever
+    their names. An empty table gives an empty result.
     """
     unnamed = docs.filter("doc_id is null").dropDuplicates(["text"])
-    keyed = docs.filter("doc_id is not null").unionByName(unnamed).withColumn("_key", document_key())
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words, max_bits)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(first, "_key", "left_semi").drop("_key")
+    keyed = docs.filter("doc_id is not null").unionByName(unnamed).select(document_key().alias("key"), "text", F.struct("*").alias("doc"))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), words, max_bits)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").select("doc.*")

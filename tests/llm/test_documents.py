@@ -131,8 +131,8 @@ def test_repeated_lines(spark):
         for line in (text or "").split("\n"):
             bare = line.strip(" ")
             if bare:
-                again = bare in seen or len(bare) >= lines.MIN_CHARS and any(
-                    within_one_edit(bare, s) for s in seen if len(s) >= lines.MIN_CHARS)
+                again = bare in seen or len(bare.encode()) >= lines.MIN_BYTES and any(
+                    within_one_edit(bare, s) for s in seen if len(s.encode()) >= lines.MIN_BYTES)
                 seen.append(bare)
                 if again:
                     continue
