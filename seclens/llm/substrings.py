@@ -15,9 +15,11 @@ a bit map of fixed size: where two keys share a bit, a stretch goes on in vain,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ KEY_BYTES = 24
 FILTER_BITS = 1 << 28
 # Bytes of text that are hashed at once.
 CHUNK_BYTES = 1 << 20
+# Text whose keys fill one slice of the bit map, and keys that a task holds before it passes them on.
+SLICE_TEXT_BYTES = 32_000_000
+HELD_KEYS = 8_000_000
 # Most windows of one stretch; only text that repeats itself has so long a run with one key.
 STRETCH_WINDOWS = 256
 # Stretches that share a suffix array, unless more have the same key, and the most that may do so.
@@ -88,30 +93,97 @@ def stretches(texts: pa.Array, width: int) -> Iterator[tuple[int, int, bytes, np
             yield number, at, part, first, np.r_[first[1:], len(keys)] - 1, keys[first]
 
 
-def shared_key_bits(docs: DataFrame, width: int, bits: int) -> np.ndarray:
-    """Bit map of the keys that occur in more than one document, and of a few that parts of one long text share."""
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers in about two bytes each: their steps, byte by byte, compressed."""
+    steps = np.diff(values, prepend=np.uint32(0)).astype("<u4")
+    return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_sorted(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd", asbytes=True), np.uint8).reshape(4, count)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.uint32)
+
+
+def shared_key_bits(docs: DataFrame, width: int, bits: int, text_bytes: int) -> np.ndarray:
+    """Bit map of the keys that occur in more than one document, and of a few that parts of one long text share.
+
+    ``bits`` is a power of two. The map is made in slices, more of them for more text. A key goes to its slice as 32 bits, in which two
+    different keys of a slice are seldom equal; where they are, both count as shared. Keys travel sorted and packed.
+    """
+    slices = min(bits // 8, 1 << (text_bytes // SLICE_TEXT_BYTES).bit_length())
+    slice_bits = (bits // slices).bit_length() - 1
+    rest = np.uint64(32 - slice_bits)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            found = np.concatenate([np.zeros(0, np.uint64), *held])
+            bit = found & np.uint64(bits - 1)
+            part = (bit & np.uint64((1 << slice_bits) - 1)) << rest | (found >> np.uint64(bits.bit_length() - 1)) & np.uint64((1 << int(rest)) - 1)
+            found = np.sort((bit >> np.uint64(slice_bits)) << np.uint64(32) | part)
+            cuts = np.searchsorted(found, np.arange(slices + 1, dtype=np.uint64) << np.uint64(32))
+            for k, (a, b) in enumerate(pairwise(cuts.tolist())):
+                if a < b:
+                    yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int64()), "count": pa.array([b - a], pa.int64()),
+                                                      "packed": [pack_sorted(found[a:b].astype(np.uint32))]})
+
         for batch in batches:
-            found = [np.unique(k) for *_, k in stretches(batch.column(0).cast(pa.binary()), width)]
-            for at in range(0, len(found), 500):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found[at:at + 500]).view(np.int64))], ["key"])
-
-    shared = (docs.select("text").mapInArrow(keys, "key bigint").groupBy("key").agg(F.count(F.lit(1)).alias("times"))
-              .filter("times > 1"))
-    bit = F.pmod("key", F.lit(bits)) + 1
-    maps = (shared.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("map")))
-    found = np.zeros(bits // 8, np.uint8)
-    for bucket, part in maps.collect():
-        begin = (bucket - 1) * len(part)
-        found[begin:begin + len(part)] |= np.frombuffer(bytes(part), np.uint8)
+            for *_, found in stretches(batch.column(0).cast(pa.binary()), width):
+                held.append(np.unique(found))
+                size += len(held[-1])
+                if size > HELD_KEYS:
+                    yield from packed()
+                    held, size = [], 0
+        yield from packed()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        for k, parts in groupby(rows, key=lambda row: row[0]):
+            found = np.sort(np.concatenate([unpack_sorted(packed, count) for _, count, packed in parts]))
+            again = np.zeros(1 << slice_bits, bool)
+            again[found[1:][found[1:] == found[:-1]].astype(np.uint64) >> rest] = True
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int64()), "map": [pa.compress(np.packbits(again, bitorder="little"), "zstd", asbytes=True)]})
+
+    maps = (docs.select("text").mapInArrow(keys, "slice bigint, count bigint, packed binary").repartition("slice")
+            .sortWithinPartitions("slice").mapInArrow(merge, "slice bigint, map binary"))
+    found, size = np.zeros(bits // 8, np.uint8), (1 << slice_bits) // 8
+    for k, packed in maps.collect():
+        found[k * size:(k + 1) * size] = np.frombuffer(pa.decompress(bytes(packed), size, "zstd", asbytes=True), np.uint8)
     return found
 
 
+def share_windows(table: pa.Table, width: int) -> np.ndarray:
+    """Which stretches hold a window that occurs twice in the table. Windows are compared by hash, so a few others may be among them."""
+    stretches = table.column("stretch").to_pylist()
+    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+    hashes = rolling_hash(np.frombuffer(b"".join(stretches), np.uint8), width)
+    row = np.repeat(np.arange(len(sizes)), sizes - width + 1)
+    windows = hashes[np.arange(len(row)) + row * (width - 1)]
+    order = np.argsort(windows)
+    same = windows[order][1:] == windows[order][:-1]
+    shared = np.zeros(len(sizes), bool)
+    shared[row[order[1:][same]]] = shared[row[order[:-1][same]]] = True
+    return shared
+
+
+def own_parts(table: pa.Table) -> pa.RecordBatch:
+    """Stretches whose windows are in no other one belong to their own document from end to end."""
+    sizes = pa.compute.binary_length(table.column("stretch")).cast(pa.int64()).combine_chunks()
+    parts = pa.StructArray.from_arrays([pa.array(np.zeros(len(sizes), np.int64)), sizes, table.column("owner").combine_chunks()], ["begin", "end", "owner"])
+    return pa.RecordBatch.from_arrays([table.column("key").combine_chunks(), table.column("mark").combine_chunks(),
+                                       pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32)), parts)], ["key", "mark", "parts"])
+
+
 def first_owners(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """For each stretch (sorted by key): runs of windows and the smallest doc_id that holds each of them."""
     for table, _ in whole_buckets(batches, 1, ARRAY_STRETCHES):
+        # Most stretches with a common key have no whole window in common and need no suffix array.
+        shared = share_windows(table, width)
+        yield own_parts(table.filter(pa.array(~shared)))
+        table = table.filter(pa.array(shared))
+        if not len(table):
+            continue
         stretches, owner = table.column("stretch").to_pylist(), table.column("owner").to_numpy()
         sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
         data = np.frombuffer(b"".join(stretches), np.uint8)
@@ -163,11 +235,12 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, filter_bits: int = FILTE
     the first of equal texts is searched.
     """
     copies = stored(whole_copies(docs), "whole-copies")
+    text_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     whole = copies.filter(F.col("size") >= width).select("doc_id", "digest", F.array(
         F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"))).alias("spans"))
     docs = (docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
             .join(maybe_broadcast(copies.select("doc_id", "digest"), 16), ["doc_id", "digest"], "left_anti"))
-    shared = docs.sparkSession.sparkContext.broadcast(shared_key_bits(docs, width, filter_bits))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_key_bits(docs, width, filter_bits, text_bytes))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
