@@ -55,6 +55,14 @@ def ua_platform(ua: Column | str) -> Column:
     return F.when((open_pos > 0) & (close_pos > 0), F.split(inside, "; "))
 
 
+def ua_trailing(ua: Column | str) -> Column:
+    """Text after the first ')' that follows the first '('; null without them."""
+    ua = _c(ua)
+    rest = F.substr(ua, F.instr(ua, "(") + 1)
+    close_pos = F.instr(rest, ")")
+    return F.when((F.instr(ua, "(") > 0) & (close_pos > 0), F.substr(rest, close_pos + 1))
+
+
 def char_entropy(text: Column | str) -> Column:
     """Shannon entropy, in bits, of the code-point distribution of the text.
 

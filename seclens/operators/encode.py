@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclens.functions.encoders import (ONE_HOT_GROUPS, SEVERITY_CODES, ephemeral_port,
@@ -53,6 +53,31 @@ def split_location(events: DataFrame, col: str = "geo_location") -> DataFrame:
     return events.select("event_id", col, city_part(col).alias("city"), state_part(col).alias("state"))
 
 
+# What the codes of encoded columns mean.
+CODE_LABELS = {
+    "alert_trigger": {1: "Alert triggered", 0: "Alert not triggered"},
+    "attack_signature_pata": {1: "Pattern A", 0: "Pattern B"},
+    "severity_code": {-1: "Low", 0: "Medium", 1: "High"},
+    "firewall_logs": {1: "Log Data", 0: "No Log Data"},
+    "ids_alerts": {1: "Alert Data", 0: "No Alert Data"},
+    "log_source_firewall": {1: "Firewall", 0: "Server"},
+}
+
+
+def labelled_code_shares(events: DataFrame) -> DataFrame:
+    """Count and share of every code of the encoded columns, with its label: pie-chart data that needs no key.
+
+    All columns are counted in one pass; the shares are taken over these few counts.
+    """
+    coded = events.select(*indicator_columns(), ordinal("severity", SEVERITY_CODES).alias("severity_code"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("code")) for c in CODE_LABELS])
+    counts = coded.select(F.inline(pairs)).where("code IS NOT NULL").groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("n"))
+    known = [(c, code, label) for c, labels in CODE_LABELS.items() for code, label in labels.items()]
+    labels = F.broadcast(events.sparkSession.createDataFrame(known, "column_name string, code int, label string"))
+    return counts.join(labels, ["column_name", "code"]).select(
+        "column_name", "code", "label", "n", (F.col("n") / F.sum("n").over(Window.partitionBy("column_name"))).alias("share"))
+
+
 # Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
 # compare each query with it.
 
@@ -108,3 +133,9 @@ FROM (SELECT event_id, ts, {event_time_sql()} AS t FROM attack_events)"""
 
 SPLIT_LOCATION_SQL = f"""
 SELECT event_id, geo_location, {city_part_sql()} AS city, {state_part_sql()} AS state FROM attack_events"""
+
+
+LABELLED_CODE_SHARES_SQL = "SELECT *, n / sum(n) OVER (PARTITION BY column_name) AS share FROM (" + " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, {code} AS code, '{label}' AS label, count(*) AS n FROM ({query}) WHERE {column} = {code} HAVING count(*) > 0"
+    for column, labels in CODE_LABELS.items() for query in [ENCODE_ORDINAL_SQL if column == "severity_code" else ENCODE_INDICATOR_SQL]
+    for code, label in labels.items()) + ")"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seclens.functions import packets as P
 from seclens.functions.text import (FILLER_MARKERS, FILLER_MIN_HITS, char_entropy, filler_hits, ua_platform,
-                                    ua_product, ua_version)
+                                    ua_product, ua_trailing, ua_version)
 from seclens.sources.storage import write_counted
 
 
@@ -33,6 +33,16 @@ def packet_header_check(events: DataFrame) -> DataFrame:
                          diff.alias("header_diff"), P.valid_headers(diff, "protocol").alias("valid_headers"))
 
 
+def payload_byte_audit(events: DataFrame) -> DataFrame:
+    """Rows per protocol and header verdict, with payloads measured in characters and in UTF-8 bytes.
+
+    Packets carry bytes, so the two verdicts differ where a payload is not plain ASCII.
+    """
+    by_bytes = F.col("packet_length") - (F.octet_length("payload") + P.FIXED_HEADER_BYTES)
+    return events.groupBy("protocol", P.valid_headers(P.header_diff("packet_length", "payload"), "protocol").alias("valid_by_characters"),
+                          P.valid_headers(by_bytes, "protocol").alias("valid_by_bytes")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def payload_headroom(events: DataFrame) -> DataFrame:
     """How far each payload is below the protocol's lower and upper payload limits."""
     return events.select("event_id", "protocol",
@@ -95,6 +105,12 @@ def device_profile(events: DataFrame, col: str = "device_info") -> DataFrame:
     return parts.groupBy("product", "version", "platform").agg(F.count(F.lit(1)).alias("n"))
 
 
+def device_trailing_tokens(events: DataFrame, col: str = "device_info") -> DataFrame:
+    """Events per token that follows the platform part of a user agent; an event counts once for each different token."""
+    return (events.select(F.explode(F.array_distinct(F.split(ua_trailing(col), "[ \t\r\n]+"))).alias("token")).where("token <> ''")
+            .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+
+
 # Reference SQL (DuckDB, tables as views by name) stating the same results; the tests
 # compare each query with it.
 
@@ -139,3 +155,14 @@ SELECT product, version, platform, count(*) AS n FROM (
                                        instr(substr(d, instr(d, '(') + 1), ')') - 1), '; ') END AS platform
   FROM (SELECT device_info AS d FROM attack_events WHERE device_info IS NOT NULL))
 GROUP BY product, version, platform"""
+
+
+PAYLOAD_BYTE_AUDIT_SQL = f"""
+SELECT protocol, {_VALID} AS valid_by_characters, {_VALID.replace("length(payload)", "strlen(payload)")} AS valid_by_bytes, count(*) AS n
+FROM attack_events GROUP BY 1, 2, 3"""
+
+DEVICE_TRAILING_TOKENS_SQL = r"""
+SELECT token, count(*) AS n FROM (
+  SELECT unnest(list_distinct(regexp_split_to_array(regexp_extract(device_info, '^[^(]*\([^)]*\)((?s:.*))$', 1), '[ \t\r\n]+'))) AS token
+  FROM attack_events)
+WHERE token <> '' GROUP BY token"""

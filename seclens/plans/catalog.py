@@ -59,6 +59,10 @@ def encode_ordinal(spark: SparkSession, root: str) -> DataFrame:
     return encode.encode_ordinal(_events(spark, root))
 
 
+def labelled_code_shares(spark: SparkSession, root: str) -> DataFrame:
+    return encode.labelled_code_shares(_events(spark, root))
+
+
 def split_timestamp(spark: SparkSession, root: str) -> DataFrame:
     return encode.split_timestamp(_events(spark, root))
 
@@ -317,17 +321,24 @@ def packet_header_check(spark: SparkSession, root: str) -> DataFrame:
     return payload.packet_header_check(_events(spark, root))
 
 
+def payload_byte_audit(spark: SparkSession, root: str) -> DataFrame:
+    return payload.payload_byte_audit(_events(spark, root))
+
+
+def device_trailing_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return payload.device_trailing_tokens(_events(spark, root))
+
+
 def payload_headroom(spark: SparkSession, root: str) -> DataFrame:
     return payload.payload_headroom(_events(spark, root))
 
 
 def split_valid_packets(spark: SparkSession, root: str) -> DataFrame:
-    valid, invalid, counts = payload.split_valid_packets(_events(spark, root))
-    base = fresh_path(spark, "packets")
-    valid.write.mode("overwrite").parquet(f"{base}/valid")
-    invalid.write.mode("overwrite").parquet(f"{base}/invalid")
-    stored = spark.read.parquet(f"{base}/valid").unionByName(spark.read.parquet(f"{base}/invalid"))
-    return stored.groupBy("valid_headers").agg(F.count(F.lit(1)).alias("n"))
+    # One write puts the valid and the invalid events in folders of their own.
+    path = fresh_path(spark, "packets")
+    payload.valid_flag(_events(spark, root)).write.partitionBy("valid_headers").parquet(path)
+    flag = F.col("valid_headers").cast("boolean").alias("valid_headers")
+    return spark.read.parquet(path).groupBy(flag).agg(F.count(F.lit(1)).alias("n"))
 
 
 def payload_filler_flag(spark: SparkSession, root: str) -> DataFrame:

@@ -1,58 +1,45 @@
 """Keyed upsert of delivered events into a stored table.
 
-The stored table is partitioned by the day of an event's first stored delivery (the day
-of its parsed event time, or ``unparsed``). A later delivery may carry another event time;
-it still goes to the partition where its event lies, which two narrow columns of the stored
-table tell. So each event is stored once, and a batch rewrites only the partitions of its
-own events. Merging reads just those partitions, unions the batch and keeps, per
-``event_id``, the row with the latest ``received_at`` in one ``max_by`` aggregation. The
-merged partitions are staged first and then swapped in with dynamic partition overwrite,
-so the table is never overwritten while the merge reads it. The choice depends only on the
-rows, not on their order: re-applying a batch changes nothing and batch boundaries do not
-matter, so a batch interrupted half-way is repaired by running it again.
+The stored table is partitioned by a hash of the key, so an event always lies in the same bucket, whatever its deliveries say.
+Merging a batch reads and rewrites only the buckets of its own events. It unions the batch with these and keeps, per key, the row with the
+latest ``received_at`` in one ``max_by`` aggregation. The merged buckets are staged first and then swapped in with dynamic partition
+overwrite, so the table is never overwritten while the merge reads it. The choice depends only on the rows, not on their order:
+re-applying a batch changes nothing and batch boundaries do not matter, so a batch interrupted half-way is repaired by
+running it again.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seclens.functions.times import event_time
 from seclens.operators.delivery import latest_delivery
 from seclens.sources.storage import _fs, exists
 
-PARTITION = "event_day"
-UNPARSED = "unparsed"
+PARTITION = "key_bucket"
+BUCKETS = 64
 
 
-def event_day(ts: str = "ts") -> Column:
-    """Partition value: the event's day as yyyy-MM-dd, or 'unparsed'."""
-    return F.coalesce(F.date_format(event_time(ts), "yyyy-MM-dd"), F.lit(UNPARSED))
+def merge_batch(table_path: str, batch: DataFrame, key: str = "event_id", order: str = "received_at", buckets: int = BUCKETS) -> None:
+    """Merge ``batch`` into the keyed table at ``table_path`` (created if missing).
 
-
-def merge_batch(table_path: str, batch: DataFrame, key: str = "event_id", order: str = "received_at") -> None:
-    """Merge ``batch`` into the keyed table at ``table_path`` (created if missing)."""
+    ``buckets`` must be the same for all batches of a table; choose it so that a bucket is a small part of the table and still
+    fills a few files.
+    """
     spark = batch.sparkSession
-    incoming = latest_delivery(batch, key, order).withColumn(PARTITION, event_day())
-    schema = incoming.schema
+    incoming = latest_delivery(batch, key, order).withColumn(PARTITION, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     rows = incoming
     if exists(spark, table_path):
-        # The declared schema keeps the partition column as text ('unparsed' is not a date).
-        stored = spark.read.schema(schema).parquet(table_path)
-        homes = stored.select(key, F.col(PARTITION).alias("_home"))
-        incoming = (incoming.join(homes, key, "left").withColumn(PARTITION, F.coalesce("_home", PARTITION))
-                    .select(*schema.names))
-        # The partitions that the batch's events lie in: at most one for each day.
         touched = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
-        rows = stored.where(F.col(PARTITION).isin(touched)).unionByName(incoming)
+        rows = spark.read.schema(incoming.schema).parquet(table_path).where(F.col(PARTITION).isin(touched)).unionByName(incoming)
     merged = latest_delivery(rows, key, order)
     staging = f"{table_path}/_staging-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(staging)
-    # Rebalanced by day: few files for each, and more than one for a busy day.
-    staged = spark.read.schema(schema).parquet(staging).hint("rebalance", PARTITION)
+    # Rebalanced by bucket: few files for each, and more than one for a large bucket.
+    staged = spark.read.schema(incoming.schema).parquet(staging).hint("rebalance", PARTITION)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(table_path))
     fs, path = _fs(spark, staging)
@@ -64,6 +51,6 @@ def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     schema) keeps column types exactly as delivered."""
     reader = spark.read
     if schema is not None:
-        fields = [f for f in schema.fields if f.name != PARTITION] + [T.StructField(PARTITION, T.StringType())]
+        fields = [f for f in schema.fields if f.name != PARTITION] + [T.StructField(PARTITION, T.IntegerType())]
         reader = reader.schema(T.StructType(fields))
     return reader.parquet(table_path).drop(PARTITION)

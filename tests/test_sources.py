@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,15 @@ def test_upsert_is_idempotent_and_boundary_free(spark, scratch):
                       (2, dt.datetime(2024, 1, 2), "2024-01-02 00:00:00", "b"),
                       (3, dt.datetime(2024, 1, 6), "garbled", "c")]
     assert not [p for p in os.listdir(f"{scratch}/a") if p.startswith("_staging")]
+
+
+def test_small_batch_leaves_other_buckets_untouched(spark, scratch):
+    table = scratch + "/keyed"
+    schema = "event_id long, received_at timestamp_ntz, ts string"
+    merge_batch(table, spark.createDataFrame([(i, dt.datetime(2024, 1, 1), "a") for i in range(200)], schema))
+    before = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    merge_batch(table, spark.createDataFrame([(7, dt.datetime(2024, 1, 2), "b"), (7, dt.datetime(2023, 1, 2), "c")], schema))
+    kept = [p for p, t in before.items() if p.exists() and p.stat().st_mtime_ns == t]
+    assert len({p.parent for p in before}) - len({p.parent for p in kept}) == 1
+    found = {r["event_id"]: r["ts"] for r in read_table(spark, table).collect()}
+    assert found == {i: "b" if i == 7 else "a" for i in range(200)}
