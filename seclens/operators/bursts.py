@@ -9,43 +9,46 @@ from __future__ import annotations
 
 from math import log
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BURST_LEVEL = 2.0
 
 
-def burst_runs(counts: list[int], level: float = BURST_LEVEL) -> list[tuple[int, int]]:
-    """First and last position of each burst under the heaviest labelling; equal weights go to fewer burst dates."""
-    mean, cost = sum(counts) / len(counts), log(len(counts))
-    if not mean:
-        return []
-    # For each date, the best weight so far if it is calm or bursting, and whether the date before was bursting then.
-    calm, burst, came = 0.0, float("-inf"), []
-    for n in counts:
-        gain = n * log(level) - (level - 1) * mean
-        came.append((burst > calm, burst > calm - cost))
-        calm, burst = max(calm, burst), gain + max(burst, calm - cost)
-    runs, bursting = [], burst > calm
-    for day in reversed(range(len(counts))):
-        if bursting and (not runs or runs[-1][0] != day + 1):
-            runs.append((day, day))
-        elif bursting:
-            runs[-1] = (day, runs[-1][1])
-        bursting = came[day][bursting]
-    return runs[::-1]
-
-
-def attack_bursts(daily: DataFrame, by: str = "attack_type") -> DataFrame:
-    """One row per burst of each series: burst_start, burst_end and n, the events in it.
+def _burst_edges(counts: Column, mean: Column, level: float) -> Column:
+    """First and last position of each burst in turn, under the heaviest labelling; equal weights go to the calm side.
 
-    ``daily`` has one row per series and date of a gapless calendar. A task takes one series, a number a day.
+    For each date the state holds the best weight so far if it is calm and if it is bursting, and the edges of
+    the bursts that lead there.
     """
+    cost, size = F.log(F.size(counts)), F.size(counts)
+    none = F.array().cast("array<int>")
+
+    def state(calm: Column, calm_edges: Column, burst: Column, burst_edges: Column) -> Column:
+        return F.struct(calm.alias("calm"), calm_edges.alias("calm_edges"), burst.alias("burst"), burst_edges.alias("burst_edges"))
+
+    def step(before: Column, day: Column) -> Column:
+        calm, burst = before["calm"], before["burst"]
+        gain = day["n"] * log(level) - (level - 1) * mean
+        return state(F.greatest(calm, burst),
+                     F.when(burst > calm, F.concat(before["burst_edges"], F.array(day["at"] - 1))).otherwise(before["calm_edges"]),
+                     gain + F.greatest(burst, calm - cost),
+                     F.when(burst > calm - cost, before["burst_edges"]).otherwise(F.concat(before["calm_edges"], F.array(day["at"]))))
+
+    days = F.transform(counts, lambda n, at: F.struct(n.alias("n"), at.alias("at")))
+    return F.aggregate(days, state(F.lit(0.0), none, F.lit(float("-inf")), none), step, lambda end: F.when(
+        end["burst"] > end["calm"], F.concat(end["burst_edges"], F.array(size - 1))).otherwise(end["calm_edges"]))
 
-    def find(series: pd.DataFrame) -> pd.DataFrame:
-        ordered = series.sort_values("event_date").reset_index(drop=True)
-        found = [(ordered[by][a], ordered["event_date"][a], ordered["event_date"][b], ordered["n"][a:b + 1].sum())
-                 for a, b in burst_runs(ordered["n"].tolist())]
-        return pd.DataFrame(found, columns=[by, "burst_start", "burst_end", "n"])
 
-    return daily.select(by, "event_date", "n").groupBy(by).applyInPandas(find, f"{by} string, burst_start date, burst_end date, n bigint")
+def attack_bursts(daily: DataFrame, by: str = "attack_type", level: float = BURST_LEVEL) -> DataFrame:
+    """One row per burst of each series: burst_start, burst_end and n, the events in it.
+
+    ``daily`` has one row per series and date of a gapless calendar, so a series is one number a day, whatever the number of events.
+    """
+    series = daily.groupBy(by).agg(F.sort_array(F.collect_list(F.struct("event_date", "n"))).alias("days"), F.avg("n").alias("mean"))
+    found = series.withColumn("edges", _burst_edges(F.col("days.n"), F.col("mean"), level)).where(F.size("edges") > 0)
+    bursts = found.select(by, "days", "edges", F.explode(F.sequence(F.lit(0), F.size("edges") - 2, F.lit(2))).alias("k"))
+    first, last = F.get("edges", F.col("k")), F.get("edges", F.col("k") + 1)
+    inside = F.slice("days", first + 1, last - first + 1)
+    return bursts.select(by, F.get("days", first)["event_date"].alias("burst_start"), F.get("days", last)["event_date"].alias("burst_end"),
+                         F.aggregate(inside, F.lit(0).cast("long"), lambda total, day: total + day["n"]).alias("n"))

@@ -104,22 +104,25 @@ def test_forecasts_rest_on_counts_a_week_old(spark):
 
 
 def test_bursts_are_the_heaviest_labelling(spark):
-    draw = random.Random(6)
-    for _ in range(40):
-        counts = [draw.choice([0, 1, 2, 3, 9, 14]) for _ in range(draw.randint(1, 11))]
+    draw, first = random.Random(6), dt.date(2023, 1, 1)
+    made = {f"s{k}": [draw.choice([0, 1, 2, 3, 9, 14]) for _ in range(draw.randint(1, 11))] for k in range(60)}
+    made |= {"planted": [3] * 40 + [9] * 6 + [3] * 40, "none": [0] * 30}
+    found = {name: [] for name in made}
+    for r in bursts.attack_bursts(series(spark, made).orderBy(F.rand(1))).collect():
+        found[r["attack_type"]].append(((r["burst_start"] - first).days, (r["burst_end"] - first).days, r["n"]))
+    assert found["planted"] == [(40, 45, 54)] and not found["none"]
+    for name, counts in made.items():
+        assert all(n == sum(counts[a:b + 1]) for a, b, n in found[name])
+        if len(counts) > 11:
+            continue
         mean = sum(counts) / len(counts)
 
         def weight(labels, counts=counts, mean=mean):
             bursts_begun = sum(b and not a for a, b in zip((0, *labels), labels))
             return sum(b * (n * math.log(2) - mean) for b, n in zip(labels, counts)) - bursts_begun * math.log(len(counts))
 
-        runs = bursts.burst_runs(counts)
-        chosen = tuple(int(any(a <= i <= b for a, b in runs)) for i in range(len(counts)))
-        assert not sum(counts) and not runs or math.isclose(weight(chosen), max(map(weight, product((0, 1), repeat=len(counts)))), abs_tol=1e-9)
-    planted = [3] * 40 + [9] * 6 + [3] * 40
-    rows = series(spark, {"x": planted, "none": [0] * 30}).orderBy(F.rand(1))
-    first = dt.date(2023, 1, 1)
-    assert [tuple(r) for r in bursts.attack_bursts(rows).collect()] == [("x", first + dt.timedelta(40), first + dt.timedelta(45), 54)]
+        chosen = tuple(int(any(a <= i <= b for a, b, _ in found[name])) for i in range(len(counts)))
+        assert math.isclose(weight(chosen), max(map(weight, product((0, 1), repeat=len(counts)))), abs_tol=1e-9)
 
 
 def test_address_groups_around_a_hub(spark):
