@@ -1,290 +1,272 @@
-"""Score texts with an n-gram language model whose backoff automaton is kept as a table of weights.
+"""Score texts with a weighted backoff automaton over n-grams.
 
-In a backoff automaton, the states are the contexts that were seen continued. An arc for the next word
-carries its log probability; where there is none, a failure arc leads to the context without its first
-word and carries the backoff weight. Here the weights are moved along the arcs so that each n-gram has
-one of its own: what it adds to the path of any text that it occurs in. The weight of a text's path is then
-the sum over its n-grams, in any order, and no task needs the whole automaton.
+The states are the contexts seen in training. An arc reads the next word and carries its smoothed log
+probability; where a state has no arc for it, a failure arc leads to the context without its first word and
+carries the backoff weight. A text is read once, from left to right, and its score is the sum of the weights passed.
 
-Every word of the training texts is in the model, and every longer n-gram that occurs ``MIN_COUNT`` times or
-more, however large the corpus. N-grams that make up a fixed share of all training tokens go to every
-executor: there can be no more than one over that share of each length. The texts' other n-grams meet
-theirs in a join, and none in the table is frequent enough there to make a hot key.
+The automaton of a whole corpus fits no task, so each block of texts gets the part that its texts can pass. The
+blocks send the n-grams they hold, each once, with how often the block's own training texts have it. A slice of all n-grams sums
+these counts and sends them back. No n-gram is left out, however rare, and none is broadcast.
 
-N-grams are named by 64-bit hashes. Bit maps of bounded size tell which may be in a table, so that most others are
-not shuffled: where two share a bit, one is shuffled in vain, but none is lost.
+An n-gram seen n times in a context seen c times has the chance (n + PRIOR * lower) / (c + PRIOR), where
+lower is its chance in the shorter context. The backoff weight is therefore PRIOR / (c + PRIOR), and the chances of each context
+add up to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import islice, pairwise
+from functools import lru_cache, partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclens.llm.common import maybe_broadcast, stored
-from seclens.llm.words import words_of
+from seclens.llm.common import stored
 
-MIN_SHARE = 4e-6
-MIN_COUNT = 2
 ORDER = 3
-DISCOUNT = 0.5
-FILTER_BITS = 1 << 28
-SLICE_BITS = 1 << 20
-# Words that a task turns into n-grams at once, n-grams that it holds before it counts them, and hashes that it remembers.
-RUN_WORDS = 200_000
-HELD_GRAMS = 4_000_000
-HELD_HASHES = 400_000
-
-
-class WordHashes(dict):
-    """Hash of each word, remembered once it was asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-    def runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Whole texts in runs of about RUN_WORDS words: the words' hashes, an end token after each text, and the texts' lengths."""
-        hashes, lengths = [], []
-        for text in texts.cast(pa.binary()):
-            before = len(hashes)
-            hashes += map(self.__getitem__, words_of(text.as_py()))
-            hashes.append(self[b""])
-            lengths.append(len(hashes) - before)
-            if len(hashes) > RUN_WORDS:
-                yield np.array(hashes, np.uint64), np.array(lengths)
-                hashes, lengths = [], []
-            if len(self) > HELD_HASHES:
-                self.clear()
-        if lengths:
-            yield np.array(hashes, np.uint64), np.array(lengths)
-
-
-def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """Hash of each n-gram from those of its first and of its last n - 1 words."""
-    mixed = context * np.uint64(0x9E3779B97F4A7C15) + (suffix ^ (suffix >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def grams(words: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length up to ``order``, the n-grams inside the texts: where they end, hash, context and suffix."""
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    found, ends = words, np.arange(len(words))
-    yield ends, words, np.zeros_like(words), words
-    for size in range(2, order + 1):
-        context, suffix = found[:-1], found[1:]
-        found = joined(context, suffix)
-        ends = np.flatnonzero(place[size - 1:] >= size - 1)
-        yield ends + size - 1, found[ends], context[ends], suffix[ends]
-
-
-def bit_map(keys: DataFrame) -> np.ndarray:
-    """Bit map of the column key, of a power of two of bits."""
-    bits = min(FILTER_BITS, max(SLICE_BITS, 1 << (8 * keys.count()).bit_length()))
-    bit = F.pmod("key", F.lit(bits)) + 1
-    maps = (keys.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("map")))
-    found = np.zeros(bits // 8, np.uint8)
-    for bucket, part in maps.collect():
-        begin = (bucket - 1) * len(part)
-        found[begin:begin + len(part)] = np.frombuffer(bytes(part), np.uint8)
-    return found
-
-
-def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which keys have their bit set."""
-    bit = keys & np.uint64(8 * len(bits) - 1)
-    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def repeated_bits(training: DataFrame, order: int, tokens: int) -> np.ndarray:
-    """Bit map of the n-grams of two to ``order`` words that occur more than once, and of a few that share a bit.
-
-    Each task sends maps of the bits that it met once and more than once, in compressed slices.
-    """
-    bits = min(FILTER_BITS, max(SLICE_BITS, 1 << (8 * order * tokens).bit_length()))
+PRIOR = 4.0
+# Text that one automaton is built for, and n-grams that one slice counts, on average.
+BLOCK_BYTES = 3_000_000
+SLICE_GRAMS = 1_000_000
+# Longer n-grams get hashes of so many bits more than it takes to number them all: one in 2^24 shares its hash, at any size.
+SPARE_BITS = 24
+PIECE_BYTES = 1 << 20
 
-    def packed(places: np.ndarray) -> bytes:
-        flags = np.zeros(SLICE_BITS, bool)
-        flags[places] = True
-        return pa.compress(np.packbits(flags, bitorder="little"), "zstd", asbytes=True)
+# A factor for every byte: A-Z as a-z, and zero for white space. No UTF-8 text holds the byte 0xFF, which stands for a text's end.
+BYTE_VALUES = np.array([0 if bytes([b]).isspace() else xxhash.xxh64_intdigest(bytes([b]).lower()) | 1 for b in range(256)], np.uint64)
+END = b" \xff "
+BASE = 0x9E3779B97F4A7C15
 
-    def unpacked(part: bytes) -> np.ndarray:
-        return np.frombuffer(pa.decompress(part, SLICE_BITS // 8, "zstd", asbytes=True), np.uint8)
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held = WordHashes(), []
+@lru_cache(maxsize=2)
+def powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            found, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *held]), return_counts=True)
-            held.clear()
-            cuts = np.searchsorted(found, np.arange(0, bits + 1, SLICE_BITS))
-            for k, (a, b) in enumerate(pairwise(cuts.tolist())):
-                if a < b:
-                    places = found[a:b] % SLICE_BITS
-                    yield pa.RecordBatch.from_pydict({"slice": [k], "met": [packed(places)], "again": [packed(places[n[a:b] > 1])]})
 
-        for batch in batches:
-            for words, lengths in hashes.runs(batch.column(0)):
-                held += [(keys & np.uint64(bits - 1)).astype(np.uint32) for _, keys, *_ in islice(grams(words, lengths, order), 1, None)]
-                if sum(map(len, held)) > HELD_GRAMS:
-                    yield from rows()
-        yield from rows()
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for k, met, again in zip(*(c.to_pylist() for c in batch.columns)):
-                met, again = unpacked(met), unpacked(again)
-                before = maps.get(k, (np.zeros_like(met), np.zeros_like(met)))
-                maps[k] = before[0] | met, before[1] | again | (before[0] & met)
-        for k, (_, again) in maps.items():
-            yield pa.RecordBatch.from_pydict({"slice": [k], "again": [pa.compress(again, "zstd", asbytes=True)]})
-
-    found = np.zeros(bits // 8, np.uint8)
-    for k, again in (training.select("text").mapInArrow(meet, "slice bigint, met binary, again binary").repartition("slice")
-                     .mapInArrow(merge, "slice bigint, again binary").collect()):
-        found[k * SLICE_BITS // 8:(k + 1) * SLICE_BITS // 8] = unpacked(bytes(again))
-    return found
-
-
-def count_grams(training: DataFrame, least: int, order: int, bits: np.ndarray | None = None) -> DataFrame:
-    """How often each n-gram of ``least`` to ``order`` words occurs: context, suffix, size, n. Only those in ``bits``, if given."""
-    shared = None if bits is None else training.sparkSession.sparkContext.broadcast(bits)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        held: dict[int, list[tuple[np.ndarray, ...]]] = {size: [] for size in range(least, order + 1)}
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for size, parts in held.items():
-                if parts:
-                    keys, context, suffix = (np.concatenate(c) for c in zip(*parts))
-                    parts.clear()
-                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)),
-                         pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["context", "suffix", "size", "n"])
+def mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ (keys >> np.uint64(32))
 
-        for batch in batches:
-            for words, lengths in hashes.runs(batch.column(0)):
-                for size, (_, *found) in islice(enumerate(grams(words, lengths, order), 1), least - 1, None):
-                    fit = slice(None) if shared is None else marked(shared.value, found[0])
-                    held[size].append(tuple(c[fit] for c in found))
-                if sum(len(keys) for parts in held.values() for keys, *_ in parts) > HELD_GRAMS:
-                    yield from rows()
-        yield from rows()
 
-    return (training.select("text").mapInArrow(count, "context bigint, suffix bigint, size int, n bigint")
-            .groupBy("context", "suffix", "size").agg(F.sum("n").alias("n")))
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' words, with an end token after each text, and how many each text has."""
+    data, hashes, starts, begin = END.join([*texts, b""]), [], [], 0
+    while begin < len(data):
+        end = data.find(b" ", begin + PIECE_BYTES) + 1 or len(data)
+        values = BYTE_VALUES[np.frombuffer(data, np.uint8, end - begin, begin)]
+        first = np.flatnonzero(np.diff(values != 0, prepend=False) & (values != 0))
+        if len(first):
+            size = max(len(values), PIECE_BYTES * 2)
+            sums = np.add.reduceat(values * powers(BASE, size)[:len(values)], first)
+            hashes.append(mixed(sums * powers(pow(BASE, -1, 1 << 64), size)[first]))
+            starts.append(first + begin)
+        begin = end
+    ends = np.cumsum([len(text) + len(END) for text in texts]) - 2
+    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), ends), prepend=-1)
 
 
-def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the n-grams' own hashes to their contexts and suffixes."""
-    for batch in batches:
-        keys = joined(*(batch.column(k).to_numpy().view(np.uint64) for k in (0, 1)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], [*batch.schema.names, "key"])
+def planes(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on, which compresses better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
 
+def from_planes(packed: bytes, dtype: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
-def learn(training: DataFrame, order: int = ORDER) -> tuple[DataFrame, int, int]:
-    """The model of all training texts, their tokens, and how many of these differ.
 
-    The model has key, n, weight (what each occurrence adds to the log10 probability of a text) and word_weight (the same
-    if each word stands by itself; null for longer n-grams). An n-gram that is a context too has a second row with its backoff
-    weight. The weights of words lack the denominator of their add-one estimates. Longer n-grams have absolute discounting.
+def to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Whole texts in blocks of about ``block_bytes``: their different words' hashes in order, and every word as a place in these."""
+    ids, learned, texts, held = [], [], [], 0
+
+    def block() -> pa.RecordBatch:
+        hashes, lengths = hash_words(texts)
+        vocabulary, words = np.unique(hashes, return_inverse=True)
+        return pa.RecordBatch.from_pydict({
+            "ids": pa.array([ids], pa.list_(pa.int64())), "learned": pa.array([learned], pa.list_(pa.bool_())),
+            "lengths": pa.array([lengths], pa.list_(pa.int64())), "vocabulary": [planes(np.diff(vocabulary, prepend=np.uint64(0)))],
+            "words": [pa.compress(planes(words.astype(np.uint32)), "zstd", asbytes=True)]})
+
+    for batch in batches:
+        for doc_id, text, learn in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
+            ids.append(doc_id.as_py())
+            learned.append(learn.as_py())
+            texts.append(text.as_py() or b"")
+            held += len(texts[-1])
+            if held > block_bytes:
+                yield block()
+                ids, learned, texts, held = [], [], [], 0
+    if texts:
+        yield block()
+
+
+class Block(NamedTuple):
+    """A block's words, where each text begins, and its longer n-grams."""
+
+    ids: list[int | None]
+    learned: np.ndarray
+    lengths: np.ndarray
+    vocabulary: np.ndarray
+    words: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict) -> Block:
+        lengths = np.array(row["lengths"])
+        words = from_planes(pa.decompress(row["words"], 4 * int(lengths.sum()), "zstd", asbytes=True), np.uint32).astype(np.int64)
+        places = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        return cls(row["ids"], np.array(row["learned"]), lengths, np.cumsum(from_planes(row["vocabulary"], np.uint64), dtype=np.uint64),
+                   words, places)
+
+    def grams(self, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Where the n-grams of two to ``order`` words end, for each length, and the hashes of all of them in this order."""
+        found, ends, keys = self.vocabulary[self.words], [], []
+        for size in range(2, order + 1):
+            found = mixed(found[:-1] * np.uint64(BASE) + (found[1:] ^ (found[1:] >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F))
+            inside = np.flatnonzero(self.places[size - 1:] >= size - 1)
+            ends.append(inside + size - 1)
+            keys.append(found[inside] >> np.uint64(64 - bits))
+        return ends, np.concatenate([np.zeros(0, np.uint64), *keys])
+
+
+def slice_spans(keys: np.ndarray, width: int) -> tuple[np.ndarray, list[slice]]:
+    """The slices that sorted hashes fall into, all with equal bits from ``width`` up, and where these stand."""
+    numbers = keys >> np.uint64(width)
+    begins = np.flatnonzero(np.diff(numbers, prepend=~numbers[:1]))
+    return numbers[begins].astype(np.int64), [slice(*span) for span in pairwise([*begins.tolist(), len(keys)])]
+
+
+def count_everywhere(blocks: DataFrame, order: int, bits: int, slice_bits: int) -> DataFrame:
+    """For each block, how often the training texts of all blocks have its words (longer is false) and its longer n-grams.
+
+    Returns block, longer, slice, counts (in the order of the hashes), and once for each slice of words its different ones
+    and their occurrences in training.
     """
-    words = stored(count_grams(training, 1, 1).select(F.col("suffix").alias("key"), "n"), "words")
-    distinct, tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    alone, none = F.log10(F.col("n") + 1), F.lit(None).cast("double").alias("word_weight")
-    parts = [words.select("key", "n", alone.alias("weight"), alone.alias("word_weight"))]
-    counted = stored(count_grams(training, 2, order, repeated_bits(training, order, tokens)).filter(F.col("n") >= MIN_COUNT)
-                     .mapInArrow(with_keys, "context bigint, suffix bigint, size int, n bigint, key bigint"), "grams")
-    # The chance of an n-gram's last word after the others is top / bottom. Tops are whole or half numbers, so their sums are exact.
-    shorter = words.filter(F.col("n") >= MIN_COUNT).select(
-        "key", "n", (F.col("n") + 1.0).alias("top"), F.lit(tokens + distinct + 1.0).alias("bottom"))
-    followers = Window.partitionBy("context")
-    for size in range(2, order + 1):
-        known = maybe_broadcast(shorter, 32)
-        chances = (counted.filter(F.col("size") == size)
-                   .join(known.select(F.col("key").alias("suffix"), F.col("top").alias("low_top"), F.col("bottom").alias("low_bottom")), "suffix")
-                   .join(known.select(F.col("key").alias("context"), F.col("n").cast("double").alias("bottom")), "context")
-                   .withColumn("top", F.col("n") - DISCOUNT))
-        rest, low_rest = (1 - F.sum(top).over(followers) / F.col(bottom) for top, bottom in (("top", "bottom"), ("low_top", "low_bottom")))
-        gain = F.log10(F.col("top") / F.col("bottom") / (F.col("low_top") / F.col("low_bottom"))) - F.col("backoff")
-        level = stored(chances.withColumn("backoff", F.log10(rest / low_rest)).select(
-            "key", "context", "n", "top", "bottom", "backoff", gain.alias("weight")), f"chances-{size}")
-        backoff = stored(level.groupBy("context").agg(F.first("bottom").cast("long").alias("n"), F.first("backoff").alias("weight")),
-                         f"backoff-{size}")
-        parts += [level.select("key", "n", "weight", none), backoff.select(F.col("context").alias("key"), "n", "weight", none)]
-        shorter = level.select("key", "n", "top", "bottom")
-    return reduce(DataFrame.unionByName, parts), tokens, distinct
-
-
-def score(docs: DataFrame, learn_from: Column, min_share: float = MIN_SHARE, order: int = ORDER) -> DataFrame:
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block.read(row)
+                learned = np.repeat(block.learned, block.lengths)
+                ends, keys = block.grams(order, bits)
+                order_of_keys = np.argsort(keys)
+                keys, counted = keys[order_of_keys], learned[np.concatenate([np.zeros(0, np.int64), *ends])][order_of_keys]
+                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                counts = np.add.reduceat(counted.astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+                for longer, width, found, n in ((False, 64, block.vocabulary, np.bincount(block.words, learned).astype(np.int64)),
+                                                (True, bits, keys[first], counts)):
+                    numbers, spans = slice_spans(found, width - slice_bits)
+                    yield pa.RecordBatch.from_pydict({
+                        "block": np.full(len(spans), row["block"]), "longer": np.full(len(spans), longer), "slice": numbers,
+                        "keys": pa.array([planes(np.diff(found[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+                        "counts": pa.array([planes(n[s]) for s in spans], pa.binary())})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        keys = [np.cumsum(from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in group.column("keys")]
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([from_planes(n.as_py(), np.int64) for n in group.column("counts")])).astype(np.int64)
+        answers = np.split(counts[at], np.cumsum([len(k) for k in keys])[:-1])
+        once = np.arange(len(keys)) == 0
+        return pa.table({"block": group.column("block"), "longer": group.column("longer"), "slice": group.column("slice"),
+                         "counts": pa.array([planes(a) for a in answers], pa.binary()),
+                         "distinct": once * np.count_nonzero(counts), "total": once * counts.sum()})
+
+    return (blocks.mapInArrow(send, "block bigint, longer boolean, slice bigint, keys binary, counts binary")
+            .groupBy("longer", "slice").applyInArrow(
+                add_up, "block bigint, longer boolean, slice bigint, counts binary, distinct bigint, total bigint"))
+
+
+class Automaton:
+    """The states and arcs that a block's texts can pass. State 0 has no context; each further state is an n-gram."""
+
+    def __init__(self, block: Block, order: int, bits: int, word_counts: np.ndarray, gram_counts: np.ndarray, total: int):
+        ends, keys = block.grams(order, bits)
+        _, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        self.width = len(block.vocabulary)
+        # States of the n-grams that end at each place, by length; 0 where training has none. Every word is a state.
+        chances, states = (word_counts + 1) / total, 1 + block.words
+        arcs, weights, targets = [np.arange(self.width)], [chances], [(order > 1) * (1 + np.arange(self.width))]
+        failure, seen = [np.zeros(1 + self.width, np.int64)], [np.zeros(1), word_counts]
+        chance_here, seen_here, begin, count = chances[block.words], word_counts[block.words], 0, 1 + self.width
+        for size, places in enumerate(ends, 2):
+            known = at[begin:begin + len(places)]
+            here = np.flatnonzero((gram_counts[known] > 0) & (first[known] == np.arange(begin, begin + len(places))))
+            begin += len(places)
+            end, n = places[here], gram_counts[known[here]]
+            chance = (n + PRIOR * chance_here[end]) / (seen_here[end - 1] + PRIOR)
+            arcs.append(states[end - 1] * self.width + block.words[end])
+            weights.append(chance)
+            # The longest n-grams are no contexts: their arcs lead to the states of their last words.
+            targets.append(states[end] if size == order else count + np.arange(len(end)))
+            if size < order:
+                failure.append(states[end])
+                seen.append(n)
+                number, by_gram = np.zeros(len(gram_counts), np.int64), np.zeros((2, len(gram_counts)))
+                number[known[here]], by_gram[:, known[here]] = count + np.arange(len(end)), (chance, n)
+                longer_states, longer_chance, longer_seen = np.zeros_like(states), np.zeros(len(states)), np.zeros(len(states))
+                longer_states[places], longer_chance[places], longer_seen[places] = number[known], *by_gram[:, known]
+                states, chance_here, seen_here, count = longer_states, longer_chance, longer_seen, count + len(end)
+        self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(sum(map(len, arcs)))))
+        self.weights, self.targets = np.log10(np.concatenate(weights)).tolist(), np.concatenate(targets).tolist()
+        self.failure = np.concatenate(failure).tolist()
+        self.backoff = np.log10(PRIOR / (np.concatenate(seen) + PRIOR)).tolist()
+
+    def read(self, words: list[int]) -> float:
+        """Log10 probability of a text, in one pass from left to right."""
+        find, width, weights, targets, failure, backoff = (
+            self.arcs.get, self.width, self.weights, self.targets, self.failure, self.backoff)
+        state, score = 0, 0.0
+        for word in words:
+            arc = find(state * width + word)
+            while arc is None:
+                score += backoff[state]
+                state = failure[state]
+                arc = find(state * width + word)
+            score += weights[arc]
+            state = targets[arc]
+        return score
+
+
+def score(docs: DataFrame, learn_from: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Log10 probability of every whole text under a model learned from the rows where ``learn_from`` is true.
 
     Words are separated by ASCII white space, A-Z in lower case, and each text has one end token after its
     words; a null text is an empty one. Returns doc_id, learned (whether the row was learned from),
     n_tokens, n_known (tokens seen in training), train_tokens, base_score (add-one estimate of each token by
-    itself) and score. N-grams with at least ``min_share`` of all training tokens are looked up without a join; the
-    result does not depend on it. Reads doc_id and text and what ``learn_from`` reads; without training rows both scores give
-    each token the chance of one. An empty table gives an empty result.
+    itself) and score. Reads doc_id and text and what ``learn_from`` reads; repeated rows are scored and counted one by one. Without
+    training rows both scores give each token the chance of one. An empty table gives an empty result. A text is never
+    split, so a task's memory must hold the n-grams of the longest one.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
-    model, tokens, distinct = learn(rows.filter("learned"), order)
-    total = float(np.log10(tokens + distinct + 1))
-    frequent = (model.filter(F.col("n") >= min_share * tokens).toPandas()
-                .groupby("key", as_index=False)[["weight", "word_weight"]].sum())
-    seldom = model.filter(F.col("n") < min_share * tokens).select("key", "weight", "word_weight")
-    # The last key is a stop for the search and stands for no n-gram.
-    table = (np.r_[frequent["key"].to_numpy(np.int64), np.iinfo(np.int64).max],
-             *(np.r_[frequent[c].to_numpy(float), 0.0] for c in ("weight", "word_weight")))
-    shared = docs.sparkSession.sparkContext.broadcast((table, bit_map(seldom.select("key"))))
+    blocks = stored(rows.mapInArrow(partial(to_blocks, block_bytes=block_bytes),
+                                    "ids array<bigint>, learned array<boolean>, lengths array<bigint>, vocabulary binary, words binary")
+                    .withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    n_grams = order * (blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0)
+    bits, slice_bits = min(64, n_grams.bit_length() + SPARE_BITS), (n_grams // SLICE_GRAMS).bit_length()
+    counts = stored(count_everywhere(blocks, order, bits, slice_bits), "counts")
+    distinct, tokens = counts.filter("not longer").agg(
+        F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, weight, word_weight), bits = shared.value
-        hashes = WordHashes()
         for batch in batches:
-            done = 0
-            for words, lengths in hashes.runs(batch.column(1)):
-                text = np.repeat(np.arange(len(lengths)), lengths)
-                sums, others = np.zeros((3, len(lengths))), []
-                for size, (ends, keys, _, _) in enumerate(grams(words, lengths, order), 1):
-                    at = np.searchsorted(known, keys.view(np.int64))
-                    found, owner = known[at] == keys.view(np.int64), text[ends]
-                    sums[0] += np.bincount(owner, np.where(found, weight[at], 0), len(lengths))
-                    if size == 1:
-                        sums[1] += np.bincount(owner, np.where(found, word_weight[at], 0), len(lengths))
-                        sums[2] += np.bincount(owner, found, len(lengths))
-                    left = np.flatnonzero(~found)
-                    left = left[marked(bits, keys[left])]
-                    others.append((owner[left], keys[left].view(np.int64)))
-                owner, keys = (np.concatenate(c) for c in zip(*others))
-                keys = keys[np.argsort(owner, kind="stable")]
-                offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(lengths)))].astype(np.int32)
-                part = batch.slice(done, len(lengths))
-                done += len(lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(lengths), pa.array(sums[2].astype(np.int64)), pa.array(sums[1]),
-                     pa.array(sums[0]), pa.ListArray.from_arrays(offsets, pa.array(keys))],
-                    ["doc_id", "learned", "n_tokens", "n_frequent", "word_part", "walked", "others"])
-
-    walked = rows.select("doc_id", "text", "learned").mapInArrow(
-        walk, "doc_id bigint, learned boolean, n_tokens bigint, n_frequent bigint, word_part double, walked double, others array<bigint>")
-    walked = stored(walked.withColumn("row", F.monotonically_increasing_id()), "walked-texts")
-    looked_up = (walked.select("row", F.explode("others").alias("key")).join(maybe_broadcast(seldom, 24), "key").groupBy("row")
-                 .agg(F.count("word_weight").alias("n_seldom"), F.sum("word_weight").alias("seldom_word_part"),
-                      F.sum("weight").alias("seldom_part")))
-    zero, all_below = F.lit(0.0), F.col("n_tokens") * total
-    return walked.join(looked_up, "row", "left").select(
-        "doc_id", "learned", "n_tokens", (F.col("n_frequent") + F.coalesce("n_seldom", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("word_part") + F.coalesce("seldom_word_part", zero) - all_below).alias("base_score"),
-        (F.col("walked") + F.coalesce("seldom_part", zero) - all_below).alias("score"))
+            for row in batch.to_pylist():
+                block = Block.read(row)
+                word_counts, gram_counts = (np.concatenate([np.zeros(0, np.int64), *(
+                    from_planes(part["counts"], np.int64) for part in row["parts"] if part["longer"] == longer)]) for longer in (False, True))
+                automaton = Automaton(block, order, bits, word_counts, gram_counts, tokens + distinct + 1)
+                begins = np.cumsum(block.lengths) - block.lengths
+                known = word_counts[block.words]
+                base = np.add.reduceat(np.log10((known + 1) / (tokens + distinct + 1)), begins)
+                scores = [automaton.read(block.words[a:a + n].tolist()) for a, n in zip(begins.tolist(), block.lengths.tolist())]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(block.ids, pa.int64()), "learned": block.learned, "n_tokens": block.lengths,
+                    "n_known": np.add.reduceat((known > 0).astype(np.int64), begins), "train_tokens": np.full(len(begins), tokens),
+                    "base_score": base, "score": scores})
+
+    parts = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("longer", "slice", "counts"))).alias("parts"))
+    return blocks.join(parts, "block").mapInArrow(
+        walk, "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

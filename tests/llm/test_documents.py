@@ -194,7 +194,7 @@ def test_language_of_unseen_texts(spark):
 
 
 def test_language_model_scores(docs, texts):
-    found, counts = rows(language_model.score(docs, F.col("doc_id") % 4 != 2, min_share=1e-3)), Counter()
+    found, counts = rows(language_model.score(docs, F.col("doc_id") % 4 != 2)), Counter()
     tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t in texts.items()}
     for doc_id, words in tokens.items():
         if doc_id % 4 != 2:
@@ -246,14 +246,8 @@ def backoff_chance(counts, total, context, word):
     """Chance of a word after a context, by backing off one word at a time."""
     if not context:
         return (counts[(word,)] + 1) / total
-    follow = {g[-1]: n for g, n in counts.items() if g[:-1] == context and n > 1}
-    if word in follow:
-        return (follow[word] - 0.5) / counts[context]
-    lower = backoff_chance(counts, total, context[1:], word)
-    if not follow:
-        return lower
-    seen = sum(n - 0.5 for n in follow.values()) / counts[context]
-    return lower * (1 - seen) / (1 - sum(backoff_chance(counts, total, context[1:], w) for w in follow))
+    lower, prior = backoff_chance(counts, total, context[1:], word), language_model.PRIOR
+    return (counts[(*context, word)] + prior * lower) / (counts[context] + prior)
 
 
 @pytest.fixture(scope="module")
@@ -266,19 +260,22 @@ def small_talk(spark):
     counts = Counter()
     for _, text in made[:60]:
         words = (*text.split(), "")
-        counts.update(words[i:i + n] for n in (1, 2, 3) for i in range(len(words) - n + 1))
+        counts.update(words[i:i + n] for n in (1, 2, 3, 4) for i in range(len(words) - n + 1))
     singles = [n for g, n in counts.items() if len(g) == 1]
     return made, counts, sum(singles) + len(singles) + 1
 
 
-@pytest.mark.parametrize("min_share", [0, 0.02, 2])
-def test_language_model_uses_rare_and_frequent_pairs_alike(spark, small_talk, min_share):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+@pytest.mark.parametrize("block_bytes, slice_grams", [(3_000_000, 1_000_000), (40, 7)])
+def test_language_model_backs_off_across_blocks(spark, small_talk, monkeypatch, order, block_bytes, slice_grams):
+    monkeypatch.setattr(language_model, "SLICE_GRAMS", slice_grams)
     made, counts, total = small_talk
     df = spark.createDataFrame(made, "doc_id bigint, text string").repartition(3)
-    found = rows(language_model.score(df, F.col("doc_id") < 60, min_share=min_share))
+    found = rows(language_model.score(df, F.col("doc_id") < 60, order=order, block_bytes=block_bytes))
+    assert len(found) == len(made)
     for doc_id, text in made:
         words = (*text.split(), "")
-        wanted = sum(math.log10(backoff_chance(counts, total, words[max(i - 2, 0):i], w)) for i, w in enumerate(words))
+        wanted = sum(math.log10(backoff_chance(counts, total, words[max(i - order + 1, 0):i], w)) for i, w in enumerate(words))
         assert math.isclose(found[doc_id]["score"], wanted, rel_tol=1e-9)
 
 
