@@ -30,11 +30,13 @@ from seclens.llm.common import stored
 
 ORDER = 3
 PRIOR = 4.0
-# Text that one automaton is built for, and n-grams that one slice counts, on average.
-BLOCK_BYTES = 3_000_000
+# Text that is asked for together, and n-grams that one slice counts, on average.
+BLOCK_BYTES = 8_000_000
 SLICE_GRAMS = 1_000_000
-# Longer n-grams get hashes of so many bits more than it takes to number them all: one in 2^24 shares its hash, at any size.
-SPARE_BITS = 24
+# Longer n-grams get hashes of so many bits more than it takes to number them all: one in a million shares its hash, at any size.
+SPARE_BITS = 20
+# Words that one automaton is built for, in whole texts.
+RUN_WORDS = 100_000
 PIECE_BYTES = 1 << 20
 
 # A factor for every byte: A-Z as a-z, and zero for white space. No UTF-8 text holds the byte 0xFF, which stands for a text's end.
@@ -70,13 +72,28 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), ends), prepend=-1)
 
 
-def planes(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second bytes and so on, which compresses better."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers: all first bytes, then all second bytes and so on, after the size of the whole."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def from_planes(packed: bytes, dtype: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for k in range(len(batch)):
+            yield batch.slice(k, 1).to_pylist()[0]
 
 
 def to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -88,8 +105,8 @@ def to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
         vocabulary, words = np.unique(hashes, return_inverse=True)
         return pa.RecordBatch.from_pydict({
             "ids": pa.array([ids], pa.list_(pa.int64())), "learned": pa.array([learned], pa.list_(pa.bool_())),
-            "lengths": pa.array([lengths], pa.list_(pa.int64())), "vocabulary": [planes(np.diff(vocabulary, prepend=np.uint64(0)))],
-            "words": [pa.compress(planes(words.astype(np.uint32)), "zstd", asbytes=True)]})
+            "lengths": pa.array([lengths], pa.list_(pa.int64())), "vocabulary": [pack_sorted(vocabulary)],
+            "words": [pack(words.astype(np.uint32))]})
 
     for batch in batches:
         for doc_id, text, learn in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
@@ -117,10 +134,9 @@ class Block(NamedTuple):
     @classmethod
     def read(cls, row: dict) -> Block:
         lengths = np.array(row["lengths"])
-        words = from_planes(pa.decompress(row["words"], 4 * int(lengths.sum()), "zstd", asbytes=True), np.uint32).astype(np.int64)
+        words = unpack(row["words"], np.uint32).astype(np.int64)
         places = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        return cls(row["ids"], np.array(row["learned"]), lengths, np.cumsum(from_planes(row["vocabulary"], np.uint64), dtype=np.uint64),
-                   words, places)
+        return cls(row["ids"], np.array(row["learned"]), lengths, unpack_sorted(row["vocabulary"]), words, places)
 
     def grams(self, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
         """Where the n-grams of two to ``order`` words end, for each length, and the hashes of all of them in this order."""
@@ -132,6 +148,17 @@ class Block(NamedTuple):
             keys.append(found[inside] >> np.uint64(64 - bits))
         return ends, np.concatenate([np.zeros(0, np.uint64), *keys])
 
+    def look_up(self, order: int, bits: int, words: list[np.ndarray], grams: list[np.ndarray]) -> np.ndarray:
+        """For each length, the count of the n-gram that ends at each word, from those of all different ones in order."""
+        seen = np.zeros((order, len(self.words)), np.int64)
+        seen[0] = np.concatenate(words)[self.words]
+        ends, keys = self.grams(order, bits)
+        if len(keys):
+            counts = np.concatenate(grams)[np.unique(keys, return_inverse=True)[1]]
+            for size, (places, n) in enumerate(zip(ends, np.split(counts, np.cumsum([len(e) for e in ends])[:-1])), 1):
+                seen[size, places] = n
+        return seen
+
 
 def slice_spans(keys: np.ndarray, width: int) -> tuple[np.ndarray, list[slice]]:
     """The slices that sorted hashes fall into, all with equal bits from ``width`` up, and where these stand."""
@@ -148,31 +175,31 @@ def count_everywhere(blocks: DataFrame, order: int, bits: int, slice_bits: int)
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block.read(row)
-                learned = np.repeat(block.learned, block.lengths)
-                ends, keys = block.grams(order, bits)
-                order_of_keys = np.argsort(keys)
-                keys, counted = keys[order_of_keys], learned[np.concatenate([np.zeros(0, np.int64), *ends])][order_of_keys]
-                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-                counts = np.add.reduceat(counted.astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-                for longer, width, found, n in ((False, 64, block.vocabulary, np.bincount(block.words, learned).astype(np.int64)),
-                                                (True, bits, keys[first], counts)):
-                    numbers, spans = slice_spans(found, width - slice_bits)
-                    yield pa.RecordBatch.from_pydict({
-                        "block": np.full(len(spans), row["block"]), "longer": np.full(len(spans), longer), "slice": numbers,
-                        "keys": pa.array([planes(np.diff(found[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
-                        "counts": pa.array([planes(n[s]) for s in spans], pa.binary())})
+        for row in each_row(batches):
+            block = Block.read(row)
+            learned = np.repeat(block.learned, block.lengths)
+            ends, keys = block.grams(order, bits)
+            # The last bit says whether an occurrence is one in training.
+            marked = np.sort(keys << np.uint64(1) | learned[np.concatenate([np.zeros(0, np.int64), *ends])].astype(np.uint64))
+            keys = marked >> np.uint64(1)
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            counts = np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+            for longer, width, found, n in ((False, 64, block.vocabulary, np.bincount(block.words, learned).astype(np.int64)),
+                                            (True, bits, keys[first], counts)):
+                numbers, spans = slice_spans(found, width - slice_bits)
+                yield pa.RecordBatch.from_pydict({
+                    "block": np.full(len(spans), row["block"]), "longer": np.full(len(spans), longer), "slice": numbers,
+                    "keys": pa.array([pack_sorted(found[s]) for s in spans], pa.binary()),
+                    "counts": pa.array([pack(n[s]) for s in spans], pa.binary())})
 
     def add_up(group: pa.Table) -> pa.Table:
-        keys = [np.cumsum(from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in group.column("keys")]
+        keys = [unpack_sorted(k.as_py()) for k in group.column("keys")]
         found, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([from_planes(n.as_py(), np.int64) for n in group.column("counts")])).astype(np.int64)
+        counts = np.bincount(at, np.concatenate([unpack(n.as_py(), np.int64) for n in group.column("counts")])).astype(np.int64)
         answers = np.split(counts[at], np.cumsum([len(k) for k in keys])[:-1])
         once = np.arange(len(keys)) == 0
         return pa.table({"block": group.column("block"), "longer": group.column("longer"), "slice": group.column("slice"),
-                         "counts": pa.array([planes(a) for a in answers], pa.binary()),
+                         "counts": pa.array([pack(a) for a in answers], pa.binary()),
                          "distinct": once * np.count_nonzero(counts), "total": once * counts.sum()})
 
     return (blocks.mapInArrow(send, "block bigint, longer boolean, slice bigint, keys binary, counts binary")
@@ -181,39 +208,34 @@ def count_everywhere(blocks: DataFrame, order: int, bits: int, slice_bits: int)
 
 
 class Automaton:
-    """The states and arcs that a block's texts can pass. State 0 has no context; each further state is an n-gram."""
-
-    def __init__(self, block: Block, order: int, bits: int, word_counts: np.ndarray, gram_counts: np.ndarray, total: int):
-        ends, keys = block.grams(order, bits)
-        _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        self.width = len(block.vocabulary)
-        # States of the n-grams that end at each place, by length; 0 where training has none. Every word is a state.
-        chances, states = (word_counts + 1) / total, 1 + block.words
-        arcs, weights, targets = [np.arange(self.width)], [chances], [(order > 1) * (1 + np.arange(self.width))]
-        failure, seen = [np.zeros(1 + self.width, np.int64)], [np.zeros(1), word_counts]
-        chance_here, seen_here, begin, count = chances[block.words], word_counts[block.words], 0, 1 + self.width
-        for size, places in enumerate(ends, 2):
-            known = at[begin:begin + len(places)]
-            here = np.flatnonzero((gram_counts[known] > 0) & (first[known] == np.arange(begin, begin + len(places))))
-            begin += len(places)
-            end, n = places[here], gram_counts[known[here]]
-            chance = (n + PRIOR * chance_here[end]) / (seen_here[end - 1] + PRIOR)
-            arcs.append(states[end - 1] * self.width + block.words[end])
-            weights.append(chance)
-            # The longest n-grams are no contexts: their arcs lead to the states of their last words.
-            targets.append(states[end] if size == order else count + np.arange(len(end)))
-            if size < order:
-                failure.append(states[end])
-                seen.append(n)
-                number, by_gram = np.zeros(len(gram_counts), np.int64), np.zeros((2, len(gram_counts)))
-                number[known[here]], by_gram[:, known[here]] = count + np.arange(len(end)), (chance, n)
-                longer_states, longer_chance, longer_seen = np.zeros_like(states), np.zeros(len(states)), np.zeros(len(states))
-                longer_states[places], longer_chance[places], longer_seen[places] = number[known], *by_gram[:, known]
-                states, chance_here, seen_here, count = longer_states, longer_chance, longer_seen, count + len(end)
+    """The states and arcs that a run of texts can pass. State 0 has no context; each further state is an n-gram seen in training."""
+
+    def __init__(self, words: np.ndarray, places: np.ndarray, seen: np.ndarray, width: int, total: int):
+        """``seen`` tells for each length how often training has the n-gram that ends at each word; ``width`` is above all words."""
+        self.width = width
+        arcs, chances, targets, failure, contexts = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
+        # For the n-grams of the length before that end at each word: their states (0 where training has none) and chances.
+        states, chance, count = np.zeros(len(words), np.int64), np.zeros(len(words)), 1
+        for size, n in enumerate(seen, 1):
+            here = np.flatnonzero((places >= size - 1) & (n > 0)) if size > 1 else np.arange(len(words))
+            keys, first, at = np.unique(states[here - 1] * width + words[here], return_index=True, return_inverse=True)
+            first, numbers = here[first], count + np.arange(len(keys))
+            found = (n[first] + PRIOR * chance[first]) / (seen[size - 2][first - 1] + PRIOR) if size > 1 else (n[first] + 1) / total
+            arcs.append(keys)
+            chances.append(found)
+            if size == len(seen):
+                # The longest n-grams are no contexts: their arcs lead to the states of their last words.
+                targets.append(states[first])
+                break
+            targets.append(numbers)
+            failure.append(states[first])
+            contexts.append(n[first])
+            states, chance, count = np.zeros_like(states), np.zeros_like(chance), count + len(keys)
+            states[here], chance[here] = numbers[at], found[at]
         self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(sum(map(len, arcs)))))
-        self.weights, self.targets = np.log10(np.concatenate(weights)).tolist(), np.concatenate(targets).tolist()
+        self.weights, self.targets = np.log10(np.concatenate(chances)).tolist(), np.concatenate(targets).tolist()
         self.failure = np.concatenate(failure).tolist()
-        self.backoff = np.log10(PRIOR / (np.concatenate(seen) + PRIOR)).tolist()
+        self.backoff = np.log10(PRIOR / (np.concatenate(contexts) + PRIOR)).tolist()
 
     def read(self, words: list[int]) -> float:
         """Log10 probability of a text, in one pass from left to right."""
@@ -246,26 +268,30 @@ def score(docs: DataFrame, learn_from: Column, order: int = ORDER, block_bytes:
                                     "ids array<bigint>, learned array<boolean>, lengths array<bigint>, vocabulary binary, words binary")
                     .withColumn("block", F.monotonically_increasing_id()), "text-blocks")
     n_grams = order * (blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0)
-    bits, slice_bits = min(64, n_grams.bit_length() + SPARE_BITS), (n_grams // SLICE_GRAMS).bit_length()
+    bits, slice_bits = min(63, n_grams.bit_length() + SPARE_BITS), (n_grams // SLICE_GRAMS).bit_length()
     counts = stored(count_everywhere(blocks, order, bits, slice_bits), "counts")
     distinct, tokens = counts.filter("not longer").agg(
         F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
 
+    total = tokens + distinct + 1
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block.read(row)
-                word_counts, gram_counts = (np.concatenate([np.zeros(0, np.int64), *(
-                    from_planes(part["counts"], np.int64) for part in row["parts"] if part["longer"] == longer)]) for longer in (False, True))
-                automaton = Automaton(block, order, bits, word_counts, gram_counts, tokens + distinct + 1)
-                begins = np.cumsum(block.lengths) - block.lengths
-                known = word_counts[block.words]
-                base = np.add.reduceat(np.log10((known + 1) / (tokens + distinct + 1)), begins)
-                scores = [automaton.read(block.words[a:a + n].tolist()) for a, n in zip(begins.tolist(), block.lengths.tolist())]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(block.ids, pa.int64()), "learned": block.learned, "n_tokens": block.lengths,
-                    "n_known": np.add.reduceat((known > 0).astype(np.int64), begins), "train_tokens": np.full(len(begins), tokens),
-                    "base_score": base, "score": scores})
+        for row in each_row(batches):
+            block = Block.read(row)
+            seen = block.look_up(order, bits, *([unpack(part["counts"], np.int64) for part in row["parts"] if part["longer"] == longer]
+                                                for longer in (False, True)))
+            ends = np.cumsum(block.lengths)
+            begins, scores, first = ends - block.lengths, [], 0
+            while first < len(ends):
+                last = max(first + 1, int(np.searchsorted(ends, begins[first] + RUN_WORDS)))
+                run = slice(begins[first], ends[last - 1])
+                automaton = Automaton(block.words[run], block.places[run], seen[:, run], len(block.vocabulary), total)
+                scores += [automaton.read(block.words[a:b].tolist()) for a, b in zip(begins[first:last], ends[first:last])]
+                first = last
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(block.ids, pa.int64()), "learned": block.learned, "n_tokens": block.lengths,
+                "n_known": np.add.reduceat((seen[0] > 0).astype(np.int64), begins), "train_tokens": np.full(len(begins), tokens),
+                "base_score": np.add.reduceat(np.log10((seen[0] + 1) / total), begins), "score": scores})
 
     parts = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("longer", "slice", "counts"))).alias("parts"))
     return blocks.join(parts, "block").mapInArrow(
