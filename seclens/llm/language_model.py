@@ -36,7 +36,7 @@ SLICE_GRAMS = 1_000_000
 # Longer n-grams get hashes of so many bits more than it takes to number them all: one in a million shares its hash, at any size.
 SPARE_BITS = 20
 # Words that one automaton is built for, in whole texts.
-RUN_WORDS = 100_000
+RUN_WORDS = 30_000
 PIECE_BYTES = 1 << 20
 
 # A factor for every byte: A-Z as a-z, and zero for white space. No UTF-8 text holds the byte 0xFF, which stands for a text's end.
