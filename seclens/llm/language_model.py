@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from seclens.llm.common import stored
 
 ORDER = 3
-PRIOR = 4.0
+# Chosen on held-out texts: lower values trust contexts that were seen only a few times too much.
+PRIOR = 128.0
 # Text that is asked for together, and n-grams that one slice counts, on average.
 BLOCK_BYTES = 8_000_000
 SLICE_GRAMS = 1_000_000
