@@ -1,6 +1,7 @@
 """Streaming jobs on hand-built arrival files, with a restart between deliveries."""
 
 import datetime as dt
+from pathlib import Path
 
 from seclens.operators.sessions import attack_sessions
 from seclens.streaming import counts, ingest, sessions
@@ -77,3 +78,14 @@ def test_sessions_follow_late_events_and_restarts(spark, scratch):
         found = sessions.read_sessions(spark, path)
         expected = attack_sessions(spark.read.schema(schema).parquet(landing)).select(found.columns)
         assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_session_batches_are_written_in_few_files(spark, scratch):
+    """Events of many days make a file a month, not one for each task and day."""
+    schema = "event_id long, received_at timestamp_ntz, ts string, src_ip string, dst_ip string"
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=7 * i + 1), str(start + dt.timedelta(hours=7 * i)), f"s{i % 5}", "x") for i in range(200)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in")
+    sessions.start_sessions(spark.readStream.schema(schema).parquet(f"{scratch}/in"), f"{scratch}/sessions", f"{scratch}/ckpt").awaitTermination()
+    assert len(list(Path(scratch, "sessions", "events").rglob("*.parquet"))) == 2
+    assert sessions.read_sessions(spark, f"{scratch}/sessions").count() == 200
