@@ -106,3 +106,15 @@ def test_small_batch_leaves_other_buckets_untouched(spark, scratch):
     assert len({p.parent for p in before}) - len({p.parent for p in kept}) == 1
     found = {r["event_id"]: r["ts"] for r in read_table(spark, table).collect()}
     assert found == {i: "b" if i == 7 else "a" for i in range(200)}
+
+
+def test_merge_without_news_rewrites_nothing(spark, scratch):
+    table = scratch + "/keyed"
+    schema = "event_id long, received_at timestamp_ntz, ts string"
+    batch = spark.createDataFrame([(i % 90, dt.datetime(2024, 1, 1 + i // 90), str(i)) for i in range(180)], schema)
+    merge_batch(table, batch)
+    before = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    merge_batch(table, batch)
+    merge_batch(table, batch.where("received_at < '2024-01-02'"))
+    assert {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")} == before
+    assert {r["event_id"]: r["ts"] for r in read_table(spark, table).collect()} == {i: str(i + 90) for i in range(90)}
