@@ -3,9 +3,9 @@
 Training is a Spark aggregation: trigram counts per language from labelled text.
 Scoring explodes each payload into its trigrams, joins the model (broadcast under a
 checked size, salted beyond it, since common trigrams are hot keys) and sums
-log-probabilities per row; the per-row sums are reduced inside each
-task by partial aggregation, so only one small row per event and language crosses
-the shuffle.
+log-probabilities per row. The sums are reduced inside each task by a hash
+aggregation: the row's other columns are grouping keys, since text among the aggregates would
+make Spark sort all exploded trigrams. One small row per event crosses the shuffle.
 """
 
 from __future__ import annotations
@@ -72,8 +72,7 @@ def predict(df: DataFrame, model: TrigramModel, text: str, keep: list[str]) -> D
                        F.explode_outer(trigrams("_text")).alias("tri"))
     scored = join_lookup(grams, model_table, lambda g, m: g["tri"] == m["_tri"])
     k = len(model.langs)
-    sums = scored.groupBy("_rid").agg(
-        *[F.first(c).alias(c) for c in keep], F.first("_empty").alias("_empty"),
+    sums = scored.groupBy("_rid", *keep, "_empty").agg(
         F.count("lp0").alias("_matched"),
         *[F.sum(f"lp{i}").alias(f"s{i}") for i in range(k)])
     best = F.array_max(F.array(*[

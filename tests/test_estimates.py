@@ -66,3 +66,12 @@ def test_language_null_empty_unknown(spark):
     got = {r["event_id"]: (r["lang"], r["is_latin"]) for r in language.payload_language(df, model).collect()}
     assert got == {1: (None, None), 2: (None, None), 3: ("unknown", False), 4: ("la", True),
                    5: ("unknown", False)}
+
+
+def test_language_scores_are_summed_without_sorting_trigrams(spark):
+    samples = spark.createDataFrame([("the cat sat", "en"), ("le chat noir", "fr")], "text string, lang string")
+    events = spark.createDataFrame([("DDoS", "the cat"), ("DDoS", "the cat"), ("Malware", "le chat"), (None, "le chat"), ("Malware", None)],
+                                   "attack_type string, payload string")
+    counted = language.language_by_attack(events, language.train(samples))
+    assert "SortAggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counted.collect())) == [("DDoS", "en", 2), ("Malware", "fr", 1)]
